@@ -64,3 +64,44 @@ def with_global_running_sum(df: DataFrame, order: Sequence[str | Column], value:
     return (local.join(F.broadcast(offsets), "_rk_pid")
             .withColumn(out, (F.col("_rk_off") + F.col("_rk_loc")).cast("long"))
             .drop("_rk_pid", "_rk_v", "_rk_loc", "_rk_off"))
+
+
+def with_running(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: Column,
+                 out: str, how: str = "sum", exclusive: bool = False,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: a running ``sum`` or ``max`` of ``value`` per ``group`` along ``order``.
+
+    A segmented prefix scan: rows are range-partitioned on (group, order), so
+    a group larger than one task is split across several.  Each range
+    partition aggregates locally; the tail of every group is carried into
+    later partitions through a summary table with one row per (partition,
+    group present), at most partitions + groups rows.  ``exclusive`` leaves
+    the current row out (NULL for the first row of a group).
+    """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
+    n = _partitions(df, num_partitions)
+    group = list(group)
+    keys = [*group, *order]
+    staged = df.withColumn("_rk_v", value)
+    ranged = materialize(staged.repartitionByRange(n, *keys).withColumn("_rk_pid", F.spark_partition_id()))
+    upto = -1 if exclusive else 0
+    w = Window.partitionBy("_rk_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    local = ranged.withColumn("_rk_loc", agg("_rk_v").over(w))
+    tails = ranged.groupBy("_rk_pid", *group).agg(agg("_rk_v").alias("_rk_tail"))
+    before = Window.partitionBy(*group).orderBy("_rk_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select("_rk_pid", *group, agg("_rk_tail").over(before).alias("_rk_carry"))
+    from lograft.operators.joins import broadcast_if_small
+
+    carry_side = broadcast_if_small(carry)
+    cond = [local["_rk_pid"] == carry_side["_rk_pid"]] + [local[g].eqNullSafe(carry_side[g]) for g in group]
+    joined = local.join(carry_side, cond, "left").drop(carry_side["_rk_pid"])
+    for g in group:
+        joined = joined.drop(carry_side[g])
+    if how == "sum":
+        result = F.when(F.col("_rk_loc").isNull() & F.col("_rk_carry").isNull(), F.lit(None)).otherwise(
+            F.coalesce(F.col("_rk_carry"), F.lit(0)) + F.coalesce(F.col("_rk_loc"), F.lit(0)))
+    else:
+        result = F.greatest(F.col("_rk_carry"), F.col("_rk_loc"))
+    return joined.withColumn(out, result).drop("_rk_pid", "_rk_v", "_rk_loc", "_rk_carry")
