@@ -17,8 +17,16 @@ WHITESPACE_CLASS = (
     "\\t-\\r\\x1c-\\x20\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}"
     "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
 )
+# The same set as a string of the characters themselves, by code point.
+_WHITESPACE_CODE_POINTS = (
+    list(range(0x09, 0x0E)) + list(range(0x1C, 0x21)) + [0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+WHITESPACE_CHARS = "".join(chr(c) for c in _WHITESPACE_CODE_POINTS)
 # A token is a maximal run of non-white-space characters.
 TOKEN_PATTERN = "[^" + WHITESPACE_CLASS + "]+"
+# The message of a line: the text after the first ': ', trailing white space removed.
+_MESSAGE_PATTERN = "(?s)^.*?: (.*?)[" + WHITESPACE_CLASS + "]*\\z"
 _TRAILING_WS = "[" + WHITESPACE_CLASS + "]+\\z"
 # Four ASCII digits, '-', two digits, '-', two digits: no anchors, no calendar check.
 DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -31,8 +39,14 @@ def _col(c: Column | str) -> Column:
 
 
 def tokens(c: Column | str) -> Column:
-    """Array of white-space separated tokens; NULL input gives NULL."""
-    return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
+    """Array of white-space separated tokens; NULL input gives NULL.
+
+    Every white-space character is mapped to a plain space, the text is split
+    on that single character and empty pieces are dropped: the same tokens as
+    a regex over ``TOKEN_PATTERN``, at a fraction of the cost.
+    """
+    spaced = F.translate(_col(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.filter(F.split(spaced, " "), lambda t: t != "")
 
 
 def rstrip_ws(c: Column | str) -> Column:
@@ -42,12 +56,12 @@ def rstrip_ws(c: Column | str) -> Column:
 
 def strip_log_header(c: Column | str) -> Column:
     """Message of a log line: trailing white space removed, then the text
-    after the first ': '.  A line without the separator gives ''."""
-    s = rstrip_ws(c)
-    at = F.instr(s, HEADER_SEPARATOR)
-    return (F.when(_col(c).isNull(), F.lit(None).cast("string"))
-            .when(at > 0, s.substr(at + 2, F.length(s)))
-            .otherwise(F.lit("")))
+    after the first ': '.  A line without the separator gives ''.
+
+    One regex pass: the first ': ' can never lie inside the trailing white
+    space, so cutting first and trimming after gives the same text.
+    """
+    return F.regexp_extract(_col(c), _MESSAGE_PATTERN, 1)
 
 
 def mask_dates(c: Column | str) -> Column:

@@ -126,9 +126,10 @@ def with_routes(df: DataFrame, seq: str, message: str, group: Sequence[str] = ()
     first tokens by first appearance.  ``row_number() <= k`` becomes a
     partial top-k before the shuffle, so only k candidates per map task move.
     """
-    toks = tokens(F.coalesce(F.col(message), F.lit("")))
-    staged = (df.withColumn("n_tokens", F.size(toks).cast("int"))
-              .withColumn("_first", F.when(F.col("n_tokens") > 0, toks.getItem(0))))
+    staged = (df.withColumn("_toks", tokens(F.coalesce(F.col(message), F.lit(""))))
+              .withColumn("n_tokens", F.size("_toks").cast("int"))
+              .withColumn("_first", F.get(F.col("_toks"), 0))
+              .drop("_toks"))
     eligible = (F.col("n_tokens") > 0) & ~F.col("_first").rlike("[0-9]") & (F.col("_first") != WILDCARD)
     keys = [*group, "n_tokens"]
     firsts = (staged.filter(eligible).groupBy(*keys, "_first")
