@@ -66,6 +66,23 @@ class LeafMiner:
         t = config.threshold()
         self.num, self.den = t.numerator, t.denominator
 
+    @classmethod
+    def restore(cls, config: MinerConfig, keys, templates, sizes) -> "LeafMiner":
+        """Rebuild a leaf from stored clusters (oldest first)."""
+        leaf = cls(config)
+        for key, tpl, size in zip(keys, templates, sizes):
+            tpl = list(tpl)
+            leaf.keys.append(int(key))
+            leaf.templates.append(tpl)
+            leaf.sizes.append(int(size))
+            leaf.joined.append(" ".join(tpl))
+            if tpl and WILDCARD not in tpl:
+                leaf.literal.append(tuple(tpl))
+                leaf.exact[leaf.literal[-1]] = len(leaf.keys) - 1
+            else:
+                leaf.literal.append(None)
+        return leaf
+
     def add(self, seq: int, toks: list[str]) -> tuple[str, int, int, str]:
         """Mine one message; returns (change_type, cluster_key, size, template)."""
         n = len(toks)
@@ -118,6 +135,31 @@ RESULT_FIELDS = [
 ]
 
 
+class RouteTable:
+    """Literal first-token routes admitted per token count, in admission order."""
+
+    def __init__(self, config: MinerConfig = MinerConfig(), admitted: dict[int, list[str]] | None = None):
+        self.config = config
+        self.admitted: dict[int, list[str]] = {n: list(v) for n, v in (admitted or {}).items()}
+        self._sets = {n: set(v) for n, v in self.admitted.items()}
+
+    def route(self, toks: list[str]) -> str:
+        n = len(toks)
+        if n == 0:
+            return ""
+        first = toks[0]
+        if first == WILDCARD or any("0" <= ch <= "9" for ch in first):
+            return WILDCARD
+        known = self._sets.setdefault(n, set())
+        if first in known:
+            return first
+        if len(known) < self.config.max_routes:
+            known.add(first)
+            self.admitted.setdefault(n, []).append(first)
+            return first
+        return WILDCARD
+
+
 def with_routes(df: DataFrame, seq: str, message: str, group: Sequence[str] = (),
                 config: MinerConfig = MinerConfig()) -> DataFrame:
     """Add ``n_tokens`` and ``route`` (the leaf) to a table of messages.

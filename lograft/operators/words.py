@@ -32,22 +32,28 @@ def word_count(df: DataFrame, text: str | Column) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def changelog(counts: DataFrame, word: str = "word", count: str = "count") -> DataFrame:
+def changelog(counts: DataFrame, word: str = "word", count: str = "count",
+              previous: str | None = None) -> DataFrame:
     """Every change a running count passes through on its way to ``count``.
 
     A word counted n times yields 2n-1 rows: step 1 is ``+I`` 1; for
     k = 2..n, step 2k-2 is ``-U`` k-1 and step 2k-1 is ``+U`` k.  The set of
-    rows depends only on the final counts, so it is built from them.  Steps
-    are expanded in chunks so one frequent word does not land in one task.
+    rows depends only on the final counts, so it is built from them.  With
+    ``previous`` (the count already emitted, NULL or 0 for none) only the
+    steps after it are produced.  Steps are expanded in chunks so one
+    frequent word does not land in one task.
     """
     last = F.col(count) * 2 - 1
-    chunks = counts.select(
+    prev = F.coalesce(F.col(previous), F.lit(0)) if previous else F.lit(0)
+    first = F.greatest(prev * 2, F.lit(1)).cast("long")
+    chunks = counts.filter(F.col(count) > prev).select(
         F.col(word).alias("word"),
+        first.alias("_first"),
         last.alias("_last"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((last - 1) / CHANGELOG_CHUNK).cast("long")))
-        .alias("_chunk"),
+        F.explode(F.sequence(F.floor((first - 1) / CHANGELOG_CHUNK).cast("long"),
+                             F.floor((last - 1) / CHANGELOG_CHUNK).cast("long"))).alias("_chunk"),
     )
-    lo = F.col("_chunk") * CHANGELOG_CHUNK + 1
+    lo = F.greatest(F.col("_chunk") * CHANGELOG_CHUNK + 1, F.col("_first"))
     hi = F.least(F.col("_chunk") * CHANGELOG_CHUNK + CHANGELOG_CHUNK, F.col("_last"))
     steps = chunks.select("word", F.explode(F.sequence(lo, hi)).alias("step"))
     op = (F.when(F.col("step") == 1, F.lit("+I"))
