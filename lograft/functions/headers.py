@@ -27,34 +27,61 @@ KV_PATTERN = (
     "(?s)^ts=([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z) "
     "level=([^ ]+) logger=([^ ]+) msg=\"(.*)$"
 )
+# The same forms up to where the message starts: rlike finds a prefix, so
+# validating a line never scans its message.
+_BRACKET_PREFIX = (
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} "
+    "[^ ]+ \\[[^\\]]*\\] [^ ]+:(?: |\\z)"
+)
+_KV_PREFIX = "^ts=[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z level=[^ ]+ logger=[^ ]+ msg=\""
 _BRACKET_TS_FORMAT = "yyyy-MM-dd HH:mm:ss,SSSX"
 _KV_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 HEADER_FIELDS = ("format", "ts", "level", "thread", "logger", "message")
 
 
-def parse_header(c: Column | str) -> Column:
-    """Struct<format, ts, level, thread, logger, message> of one log line."""
-    s = rstrip_ws(_col(c))
-    is_bracket = s.rlike(BRACKET_PATTERN)
-    is_kv = ~is_bracket & s.rlike(KV_PATTERN)
+def _after(s: Column, n: Column) -> Column:
+    """Text of ``s`` from 1-based position ``n`` to the end."""
+    return s.substr(n, F.lit(2147483647))
 
-    def br(i: int) -> Column:
-        return F.regexp_extract(s, BRACKET_PATTERN, i)
 
-    def kv(i: int) -> Column:
-        return F.regexp_extract(s, KV_PATTERN, i)
+def parse_header(c: Column | str) -> Column:
+    """Struct<format, ts, level, thread, logger, message> of one log line.
 
+    Each form is recognized by one anchored prefix match; the fields are then
+    cut out with plain string functions, since a recognized line has a fixed
+    layout: single spaces between fields, no spaces in level and logger.
+    """
+    s = rstrip_ws(_col(c))
+    is_bracket = s.rlike(_BRACKET_PREFIX)
+    is_kv = ~is_bracket & s.rlike(_KV_PREFIX)
     null_s = F.lit(None).cast("string")
-    kv_msg = kv(4)
-    kv_msg = F.when(kv_msg.endswith('"'), kv_msg.substr(F.lit(1), F.length(kv_msg) - 1)).otherwise(kv_msg)
+
+    # bracket: 'YYYY-MM-DD HH:MM:SS,mmm LEVEL [THREAD] LOGGER: MESSAGE'
+    b_rest = _after(s, F.lit(25))
+    b_level = F.substring_index(b_rest, " ", 1)
+    b_tail = _after(b_rest, F.length(b_level) + 3)
+    b_thread = F.substring_index(b_tail, "]", 1)
+    b_y = _after(b_tail, F.length(b_thread) + 3)
+    b_tok = F.substring_index(b_y, " ", 1)
+    b_logger = b_tok.substr(F.lit(1), F.length(b_tok) - 1)
+    b_message = _after(b_y, F.length(b_tok) + 2)
+
+    # kv: 'ts=YYYY-MM-DDTHH:MM:SS.mmmZ level=L logger=G msg="M"'
+    k_rest = _after(s, F.lit(29))
+    k_level = F.substring_index(_after(k_rest, F.lit(7)), " ", 1)
+    k_after = _after(k_rest, F.length(k_level) + 8)
+    k_logger = F.substring_index(_after(k_after, F.lit(8)), " ", 1)
+    k_msg = _after(k_after, F.length(k_logger) + 14)
+    k_msg = F.when(k_msg.endswith('"'), k_msg.substr(F.lit(1), F.length(k_msg) - 1)).otherwise(k_msg)
+
     fmt = F.when(is_bracket, F.lit("bracket")).when(is_kv, F.lit("kv"))
-    ts = (F.when(is_bracket, F.try_to_timestamp(F.concat(br(1), F.lit("Z")), F.lit(_BRACKET_TS_FORMAT)))
-          .when(is_kv, F.try_to_timestamp(kv(1), F.lit(_KV_TS_FORMAT))))
-    level = F.when(is_bracket, br(2)).when(is_kv, F.upper(kv(2)))
-    thread = F.when(is_bracket, br(3)).otherwise(null_s)
-    logger = F.when(is_bracket, br(4)).when(is_kv, kv(3))
-    message = F.when(is_bracket, br(5)).when(is_kv, kv_msg)
+    ts = (F.when(is_bracket, F.try_to_timestamp(F.concat(s.substr(1, 23), F.lit("Z")), F.lit(_BRACKET_TS_FORMAT)))
+          .when(is_kv, F.try_to_timestamp(s.substr(4, 24), F.lit(_KV_TS_FORMAT))))
+    level = F.when(is_bracket, b_level).when(is_kv, F.upper(k_level))
+    thread = F.when(is_bracket, b_thread).otherwise(null_s)
+    logger = F.when(is_bracket, b_logger).when(is_kv, k_logger)
+    message = F.when(is_bracket, b_message).when(is_kv, k_msg)
     return F.struct(fmt.alias("format"), ts.alias("ts"), level.alias("level"),
                     thread.alias("thread"), logger.alias("logger"), message.alias("message"))
 

@@ -67,3 +67,22 @@ def mine(messages, seqs=None, similarity=0.4, max_routes=100, groups=None):
                     "cluster_size": c["size"], "template": " ".join(c["tpl"]),
                     "n_tokens": n, "route": route, "group": g})
     return out
+
+
+_BRACKET = re.compile(r"(?s)([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) "
+                      r"([^ ]+) \[([^\]]*)\] ([^ ]+):(?: (.*))?\Z")
+_KV = re.compile(r"(?s)ts=([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z) "
+                 r"level=([^ ]+) logger=([^ ]+) msg=\"(.*)\Z")
+
+
+def parse_header(line):
+    """(format, level, thread, logger, message) by full regex matches."""
+    s = line.rstrip()
+    m = _BRACKET.match(s)
+    if m:
+        return ("bracket", m.group(2), m.group(3), m.group(4), m.group(5) or "")
+    m = _KV.match(s)
+    if m:
+        msg = m.group(4)
+        return ("kv", m.group(2).upper(), None, m.group(3), msg[:-1] if msg.endswith('"') else msg)
+    return (None, None, None, None, None)
