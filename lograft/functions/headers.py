@@ -52,9 +52,19 @@ def parse_header(c: Column | str) -> Column:
     cut out with plain string functions, since a recognized line has a fixed
     layout: single spaces between fields, no spaces in level and logger.
     """
-    s = rstrip_ws(_col(c))
-    is_bracket = s.rlike(_BRACKET_PREFIX)
-    is_kv = ~is_bracket & s.rlike(_KV_PREFIX)
+    # The stripped line is bound once through a lambda so the optimizer does
+    # not repeat the strip inside every field.
+    return F.get(F.transform(F.array(rstrip_ws(_col(c))), _parse_stripped), 0)
+
+
+def _parse_stripped(s: Column) -> Column:
+    kind = F.when(s.rlike(_BRACKET_PREFIX), F.lit(1)).when(s.rlike(_KV_PREFIX), F.lit(2)).otherwise(F.lit(0))
+    return F.get(F.transform(F.array(kind), lambda k: _fields(s, k)), 0)
+
+
+def _fields(s: Column, kind: Column) -> Column:
+    is_bracket = kind == 1
+    is_kv = kind == 2
     null_s = F.lit(None).cast("string")
 
     # bracket: 'YYYY-MM-DD HH:MM:SS,mmm LEVEL [THREAD] LOGGER: MESSAGE'

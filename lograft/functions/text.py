@@ -27,7 +27,6 @@ WHITESPACE_CHARS = "".join(chr(c) for c in _WHITESPACE_CODE_POINTS)
 TOKEN_PATTERN = "[^" + WHITESPACE_CLASS + "]+"
 # The message of a line: the text after the first ': ', trailing white space removed.
 _MESSAGE_PATTERN = "(?s)^.*?: (.*?)[" + WHITESPACE_CLASS + "]*\\z"
-_TRAILING_WS = "[" + WHITESPACE_CLASS + "]+\\z"
 # Four ASCII digits, '-', two digits, '-', two digits: no anchors, no calendar check.
 DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DATE_PLACEHOLDER = "<DATETIME>"
@@ -51,7 +50,7 @@ def tokens(c: Column | str) -> Column:
 
 def rstrip_ws(c: Column | str) -> Column:
     """Drop trailing white space, carriage returns and newlines included."""
-    return F.regexp_replace(_col(c), _TRAILING_WS, "")
+    return F.rtrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def strip_log_header(c: Column | str) -> Column:
