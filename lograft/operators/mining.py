@@ -13,9 +13,9 @@ differ become ``<*>``.  Otherwise the message founds a new cluster.
 Distribution: a message only ever meets clusters of its own leaf, so leaves
 are independent.  Route admission is the only cross-leaf state and depends
 only on the first appearance of each first token per length, so it is
-computed relationally first.  Leaves are then range-partitioned (a hot leaf
-gets a task of its own), sorted by ``seq`` and mined by a small state
-machine that carries its state across Arrow batches.
+computed relationally first.  Leaves are then hash-partitioned, sorted by
+``seq`` and mined by a small state machine that carries its state across
+Arrow batches.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from lograft.functions.text import tokens
 from lograft.operators.joins import broadcast_if_small
-from lograft.session import ship_package
+from lograft.session import materialize, ship_package
 
 WILDCARD = "<*>"
 CREATED = "cluster_created"
@@ -180,6 +180,9 @@ def with_routes(df: DataFrame, seq: str, message: str, group: Sequence[str] = ()
     admitted = (firsts.withColumn("_rn", F.row_number().over(w))
                 .filter(F.col("_rn") <= config.max_routes)
                 .select(*keys, "_first", F.lit(True).alias("_admitted")))
+    # At most max_routes rows per (group, length): stored once so the size
+    # check and the broadcast do not recompute the messages.
+    admitted = materialize(admitted)
     routed = staged.join(broadcast_if_small(admitted), [*keys, "_first"], "left")
     route = (F.when(F.col("n_tokens") == 0, F.lit(""))
              .when(F.col("_admitted"), F.col("_first"))
@@ -240,8 +243,7 @@ def mine_templates(df: DataFrame, seq: str = "seq", message: str = "message",
     routed = with_routes(df.select(*inputs), seq, message, group, config)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     leaf = [*group, "n_tokens", "route"]
-    sharded = (routed.repartitionByRange(n, *leaf)
-               .sortWithinPartitions(*leaf, seq))
+    sharded = routed.repartition(n, *leaf).sortWithinPartitions(*leaf, seq)
     in_schema = routed.schema
     fields = [in_schema[c] for c in [*group, seq, *carry]]
     out_schema = T.StructType(

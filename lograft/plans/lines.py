@@ -24,7 +24,8 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with ``seq``, the 1-based rank of (path, line_no), stored once."""
     return stored(spark, ("numbered_lines", data_dir), lambda: with_global_rank(
-        log_lines(spark, data_dir).select("path", "line_no", "line"), ["path", "line_no"], "seq"))
+        log_lines(spark, data_dir).select("path", "line_no", "line"), ["path", "line_no"], "seq"),
+        checkpoint=False)
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,17 @@ from lograft.session import materialize
 _STORED: dict[tuple, DataFrame] = {}
 
 
-def stored(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
-    """Return the stored table for ``key``, building and checkpointing it once."""
+def stored(spark: SparkSession, key: tuple, build: Callable[[], DataFrame],
+           checkpoint: bool = True) -> DataFrame:
+    """Return the stored table for ``key``, building it once.
+
+    ``checkpoint`` writes the result; pass False when ``build`` already
+    returns a cheap plan over checkpointed rows.
+    """
     full = (spark.sparkContext.applicationId, *key)
     if full not in _STORED:
-        _STORED[full] = materialize(build())
+        df = build()
+        _STORED[full] = materialize(df) if checkpoint else df
     return _STORED[full]
 
 
