@@ -45,6 +45,12 @@ class MinerConfig:
 
     similarity: float = 0.4
     max_routes: int = 100
+    # A leaf holding more lines than both of these is mined in parallel
+    # chunks (see lograft.operators.hot_leaves); fair share is the line count
+    # divided by the number of partitions.
+    hot_leaf_min_lines: int = 2_000_000
+    chunk_lines: int = 500_000
+    max_rounds: int = 4
 
     def threshold(self) -> Fraction:
         return Fraction(str(self.similarity))
@@ -249,4 +255,26 @@ def mine_templates(df: DataFrame, seq: str = "seq", message: str = "message",
     out_schema = T.StructType(
         fields + [T.StructField("n_tokens", T.IntegerType()), T.StructField("route", T.StringType())]
         + RESULT_FIELDS)
-    return sharded.mapInPandas(_miner_udf(group, seq, message, carry, config), out_schema)
+    hot = _hot_leaves(routed, leaf, config, n)
+    if hot is None:
+        return sharded.mapInPandas(_miner_udf(group, seq, message, carry, config), out_schema)
+    from lograft.operators.hot_leaves import mine_hot_leaves
+
+    routed = materialize(routed)
+    is_hot = routed.join(F.broadcast(hot), leaf, "left").withColumn("_hot", F.col("_hot").isNotNull())
+    cold = (is_hot.filter(~F.col("_hot")).drop("_hot").repartition(n, *leaf).sortWithinPartitions(*leaf, seq)
+            .mapInPandas(_miner_udf(group, seq, message, carry, config), out_schema))
+    mined_hot = mine_hot_leaves(is_hot.filter(F.col("_hot")).drop("_hot"), group, seq, message, carry, config, n)
+    return cold.unionByName(mined_hot.select(*out_schema.fieldNames()))
+
+
+def _hot_leaves(routed: DataFrame, leaf: list[str], config: MinerConfig, partitions: int) -> DataFrame | None:
+    """Leaves larger than both ``hot_leaf_min_lines`` and the fair share of a
+    partition, or None when there are none (one row per hot leaf)."""
+    sizes = routed.groupBy(*leaf).agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.agg(F.sum("_n")).first()[0] or 0
+    bound = max(config.hot_leaf_min_lines, total // max(partitions, 1))
+    hot = sizes.filter(F.col("_n") > bound).select(*leaf, F.lit(True).alias("_hot"))
+    if hot.limit(1).count() == 0:
+        return None
+    return materialize(hot)

@@ -125,3 +125,34 @@ def test_changes_report_running_cluster_count(spark, sf001):
                 "cluster_count": sum(1 for f in founders if f <= w["seq"])}
     got = {r["line_no"]: json.loads(r["result"]) for r in mining.template_changes(spark, sf001).collect()}
     assert got == expect
+
+
+@pytest.mark.parametrize("chunk,rounds", [(7, 3), (25, 1), (40, 6)])
+def test_hot_leaf_chunks_equal_serial(spark, chunk, rounds):
+    # Made-up messages: one big leaf whose templates keep changing late, plus small leaves.
+    msgs = []
+    for i in range(300):
+        if i % 37 == 0:
+            msgs.append(f"job {i % 5} ended code {i % 3} now")
+        elif i % 11 == 0:
+            msgs.append("disk full")
+        else:
+            msgs.append(f"job alpha ended code {i % 4 if i > 150 else 0} now")
+    cfg = MinerConfig(hot_leaf_min_lines=20, chunk_lines=chunk, max_rounds=rounds)
+    got = _mine_rows(spark, msgs, config=cfg, partitions=4)
+    want = mine(msgs)
+    assert [(r["seq"], r["change_type"], r["cluster_key"], r["cluster_size"], r["template"]) for r in got] == [
+        (w["seq"], w["change_type"], w["cluster_key"], w["cluster_size"], w["template"]) for w in want]
+
+
+def test_hot_leaves_on_log_lines_equal_serial(spark, sf001):
+    from lograft.functions.text import strip_log_header
+    from lograft.plans.lines import numbered_lines
+
+    rows = _log_rows(sf001)
+    want = mine([strip_header(r[2]) for r in rows])
+    lines = numbered_lines(spark, sf001).withColumn("message", strip_log_header("line"))
+    cfg = MinerConfig(hot_leaf_min_lines=30, chunk_lines=20, max_rounds=3)
+    got = mine_templates(lines, "seq", "message", config=cfg, num_partitions=4).orderBy("seq").collect()
+    assert [(g["seq"], g["change_type"], g["cluster_key"], g["cluster_size"], g["template"]) for g in got] == [
+        (w["seq"], w["change_type"], w["cluster_key"], w["cluster_size"], w["template"]) for w in want]
