@@ -21,6 +21,25 @@ def csv_word_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_word_records(word_csv(spark, data_dir)).select("path", "row_no", "word", "error")
 
 
+class MalformedRecordError(ValueError):
+    """A word record that is not exactly one CSV field, in strict mode."""
+
+
+def validate_word_records(spark: SparkSession, data_dir: str, quarantine_dir: str, strict: bool = False) -> DataFrame:
+    """Write rejected records (path, row_no, record, error) to ``quarantine_dir``
+    and return the valid ones.  ``strict`` fails on the first rejected record
+    (in (path, row_no) order) instead of passing the valid ones on."""
+    records = parse_word_records(word_csv(spark, data_dir))
+    bad = quarantine(records)
+    if strict:
+        first = bad.orderBy("path", "row_no").limit(1).collect()
+        if first:
+            r = first[0]
+            raise MalformedRecordError(f"{r['path']} record {r['row_no']}: {r['error']}")
+    bad.write.mode("overwrite").parquet(quarantine_dir)
+    return records.filter(F.col("error").isNull()).select("path", "row_no", "word")
+
+
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, count) over the tokens of every valid record."""
     return words.word_count(valid_words(word_csv(spark, data_dir)), "word")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from lograft.functions.text import utf8_lenient
+from lograft.functions.text import utf8_lenient, utf8_or_null
 from lograft.operators import topics as t
 from lograft.session import ship_package
 
@@ -48,3 +48,26 @@ def running_counts(topic_rows: DataFrame, topic: str | None = "app_logs") -> Dat
     rows = t.of_topic(topic_rows, topic).select(t.topic_seq().alias("seq"), utf8_lenient("key").alias("service"))
     return rows.groupBy("service").applyInPandasWithState(
         _count_rows, "seq long, service string, n long", "n long", "append", GroupStateTimeout.NoTimeout)
+
+
+def error_bursts(topic_rows: DataFrame, threshold: int = 3, delay: str = "6 hours") -> DataFrame:
+    """Services with at least ``threshold`` error records in a sliding ten-minute
+    window (every minute), emitted once the watermark closes the window."""
+    from lograft.plans.topics import is_error
+
+    rows = t.dedupe_positions(topic_rows.filter(F.col("key").isNotNull() & F.col("value").isNotNull()))
+    errors = (rows.select(utf8_lenient("key").alias("service"), "timestamp",
+                          utf8_or_null("value").alias("text"))
+              .filter(F.col("text").isNotNull() & is_error(F.col("text"))))
+    return (errors.withWatermark("timestamp", delay)
+            .groupBy("service", F.window("timestamp", "10 minutes", "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("errors"))
+            .filter(F.col("errors") >= threshold)
+            .select("service", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "errors"))
+
+
+def tail(topic_rows: DataFrame, topic: str | None = "app_logs") -> DataFrame:
+    """(seq, message, error) per delivered record; run with a checkpoint, a
+    restart resumes after the last committed position."""
+    return t.tail_lines(t.of_topic(topic_rows, topic))

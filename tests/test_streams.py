@@ -156,3 +156,35 @@ def test_topic_sink_folder_round_trip(spark, sf001, scratch):
     assert per_key == 0
     decoded = back.select(F.col("value").cast("string").alias("line"))
     assert decoded.exceptAll(spark.read.parquet(f"{sf001}/log_lines.parquet").select("line")).count() == 0
+
+
+def test_error_bursts_stream_equals_batch(spark, sf001, topic_files, scratch):
+    schema = _topic_schema(spark, sf001)
+    alerts = topic_streams.error_bursts(_stream(spark, topic_files, schema), threshold=1)
+    start(alerts, f"{scratch}/ckpt", path=f"{scratch}/alerts").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect())
+    errors = topics.usable_records(spark, sf001).filter(topics.is_error(F.col("text")))
+    closed = errors.agg(F.max("timestamp") - F.expr("INTERVAL 6 HOURS")).first()[0]
+    batch = topics.error_burst_alerts(spark, sf001, threshold=1).filter(F.col("window_end") <= F.lit(closed))
+    assert got == sorted(tuple(r) for r in batch.collect()) and got
+
+
+def test_tail_resumes_after_restart(spark, sf001, scratch):
+    schema = _topic_schema(spark, sf001)
+    inbox = f"{scratch}/inbox"
+    _stage_topic(spark, sf001, inbox, range(1))
+    start(topic_streams.tail(_stream(spark, inbox, schema)), f"{scratch}/ckpt", path=f"{scratch}/out").awaitTermination()
+    _stage_topic(spark, sf001, inbox, range(1, PIECES))
+    start(topic_streams.tail(_stream(spark, inbox, schema)), f"{scratch}/ckpt", path=f"{scratch}/out").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == sorted(tuple(r) for r in topics.topic_tail(spark, sf001).collect())
+
+
+def test_strict_word_validation_and_quarantine(spark, sf001, scratch):
+    good = word_files.validate_word_records(spark, sf001, f"{scratch}/q")
+    bad = spark.read.parquet(f"{scratch}/q")
+    assert bad.count() > 0 and set(r[0] for r in bad.select("error").distinct().collect()) <= {
+        "wrong field count", "malformed quote"}
+    assert good.count() + bad.count() == word_files.csv_word_validation(spark, sf001).count()
+    with pytest.raises(word_files.MalformedRecordError):
+        word_files.validate_word_records(spark, sf001, f"{scratch}/q2", strict=True)
