@@ -1,0 +1,30 @@
+"""Publishing and reading protobuf log records on topics."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lograft.plans.records import RECORD_FIELDS, log_data
+from lograft.sources import protobuf_records as pb
+
+
+def protobuf_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Structured records as topic rows: key the service, value the protobuf record.
+
+    Append them with :func:`lograft.sinks.topics.write_topic`.
+    """
+    df = log_data(spark, data_dir).withColumn("key", F.encode("service", "UTF-8"))
+    return pb.encode(df, F.struct(*RECORD_FIELDS), pb.log_record_descriptor(), pb.LOG_RECORD_MESSAGE, ["key"])
+
+
+def read_protobuf_topic(topic_rows: DataFrame, descriptor_set: bytes | None = None,
+                        message: str = pb.LOG_RECORD_MESSAGE) -> DataFrame:
+    """A topic of protobuf log records as a typed nested table.
+
+    Columns: topic, partition, offset, the record's fields, and ``error`` for
+    values that could not be decoded (their fields are NULL).
+    """
+    decoded = pb.decode(topic_rows, "value", descriptor_set or pb.log_record_descriptor(), message,
+                        pb.LOG_RECORD_SCHEMA, ["topic", "partition", "offset"])
+    return decoded.select("topic", "partition", "offset", "record.*", "error")

@@ -1,0 +1,189 @@
+"""Protobuf log records on topics.
+
+Spark's own ``to_protobuf`` / ``from_protobuf`` are used when the
+``spark-protobuf`` package is on the classpath.  Otherwise records are
+encoded and decoded with the protobuf runtime inside Arrow-batched pandas
+stages, driven by the caller's descriptor set.  :func:`log_record_descriptor`
+describes the nested log record used here; its field numbers are this
+library's own.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lograft.session import ship_package
+
+LOG_RECORD_MESSAGE = "lograft.logs.LogData"
+LOG_RECORD_SCHEMA = T.StructType([
+    T.StructField("timestamp", T.LongType()), T.StructField("service", T.StringType()),
+    T.StructField("serviceInstance", T.StringType()), T.StructField("endpoint", T.StringType()),
+    T.StructField("body", T.StructType([
+        T.StructField("type", T.StringType()),
+        T.StructField("text", T.StructType([T.StructField("text", T.StringType())]))])),
+    T.StructField("traceContext", T.StructType([
+        T.StructField("traceId", T.StringType()), T.StructField("traceSegmentId", T.StringType()),
+        T.StructField("spanId", T.IntegerType())])),
+    T.StructField("tags", T.StructType([T.StructField("data", T.ArrayType(T.StructType([
+        T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])))])),
+    T.StructField("layer", T.StringType()),
+])
+
+# Messages of the log record: (name, [(field, number, type, label, message type)]).
+_MESSAGES = [
+    ("KeyStringValuePair", [("key", 1, "string", "optional", None), ("value", 2, "string", "optional", None)]),
+    ("LogTags", [("data", 1, "message", "repeated", "KeyStringValuePair")]),
+    ("TextLog", [("text", 1, "string", "optional", None)]),
+    ("LogDataBody", [("type", 1, "string", "optional", None), ("text", 2, "message", "optional", "TextLog")]),
+    ("TraceContext", [("traceId", 1, "string", "optional", None), ("traceSegmentId", 2, "string", "optional", None),
+                      ("spanId", 3, "int32", "optional", None)]),
+    ("LogData", [("timestamp", 1, "int64", "optional", None), ("service", 2, "string", "optional", None),
+                 ("serviceInstance", 3, "string", "optional", None), ("endpoint", 4, "string", "optional", None),
+                 ("body", 5, "message", "optional", "LogDataBody"),
+                 ("traceContext", 6, "message", "optional", "TraceContext"),
+                 ("tags", 7, "message", "optional", "LogTags"), ("layer", 8, "string", "optional", None)]),
+]
+
+
+def log_record_descriptor() -> bytes:
+    """A serialized FileDescriptorSet describing ``lograft.logs.LogData``."""
+    from google.protobuf import descriptor_pb2 as d
+
+    f = d.FileDescriptorProto(name="lograft_logs.proto", package="lograft.logs", syntax="proto2")
+    types = {"string": d.FieldDescriptorProto.TYPE_STRING, "int64": d.FieldDescriptorProto.TYPE_INT64,
+             "int32": d.FieldDescriptorProto.TYPE_INT32, "message": d.FieldDescriptorProto.TYPE_MESSAGE}
+    labels = {"optional": d.FieldDescriptorProto.LABEL_OPTIONAL, "repeated": d.FieldDescriptorProto.LABEL_REPEATED}
+    for name, fields in _MESSAGES:
+        m = f.message_type.add(name=name)
+        for fname, number, ftype, label, mtype in fields:
+            fd = m.field.add(name=fname, number=number, type=types[ftype], label=labels[label])
+            if mtype:
+                fd.type_name = f".lograft.logs.{mtype}"
+    return d.FileDescriptorSet(file=[f]).SerializeToString()
+
+
+def _message_class(descriptor_set: bytes, message: str):
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+
+    pool = descriptor_pool.DescriptorPool()
+    for fdp in descriptor_pb2.FileDescriptorSet.FromString(descriptor_set).file:
+        pool.Add(fdp)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName(message))
+
+
+def _repeated(field) -> bool:
+    if hasattr(field, "is_repeated"):
+        return bool(field.is_repeated)
+    return field.label == field.LABEL_REPEATED
+
+
+def _to_dict(msg) -> dict:
+    out = {}
+    for field, value in msg.ListFields():
+        if field.message_type is not None:
+            out[field.name] = [_to_dict(v) for v in value] if _repeated(field) else _to_dict(value)
+        else:
+            out[field.name] = list(value) if _repeated(field) else value
+    return out
+
+
+def _fill(msg, values: dict) -> None:
+    for name, value in values.items():
+        if value is None:
+            continue
+        field = msg.DESCRIPTOR.fields_by_name[name]
+        if field.message_type is not None:
+            if _repeated(field):
+                for item in value:
+                    if item is not None:
+                        _fill(getattr(msg, name).add(), item)
+            else:
+                _fill(getattr(msg, name), value)
+        elif _repeated(field):
+            getattr(msg, name).extend(v for v in value if v is not None)
+        else:
+            setattr(msg, name, value)
+
+
+def _spark_protobuf_available(spark: SparkSession) -> bool:
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.protobuf.ProtobufDataToCatalyst")
+        return True
+    except Exception:
+        return False
+
+
+def encode(df: DataFrame, record: Column, descriptor_set: bytes, message: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``value``: ``record`` (a struct) as protobuf bytes."""
+    spark = df.sparkSession
+    if _spark_protobuf_available(spark):
+        from pyspark.sql.protobuf.functions import to_protobuf
+
+        return df.select(*keep, to_protobuf(record, message, binaryDescriptorSet=descriptor_set).alias("value"))
+    ship_package(spark)
+    staged = df.select(*keep, F.to_json(record).alias("_json"))
+    schema = T.StructType([staged.schema[c] for c in keep] + [T.StructField("value", T.BinaryType())])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cls = _message_class(descriptor_set, message)
+        for pdf in batches:
+            out = pdf[keep].copy()
+            values = []
+            for text in pdf["_json"].tolist():
+                if text is None:
+                    values.append(None)
+                    continue
+                msg = cls()
+                _fill(msg, json.loads(text))
+                values.append(msg.SerializeToString())
+            out["value"] = values
+            yield out
+
+    return staged.mapInPandas(run, schema)
+
+
+def decode(df: DataFrame, value: str, descriptor_set: bytes, message: str, schema: T.StructType,
+           keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``record`` (typed by ``schema``) and ``error``
+    (why the bytes could not be decoded, else NULL)."""
+    spark = df.sparkSession
+    if _spark_protobuf_available(spark):
+        from pyspark.sql.protobuf.functions import from_protobuf
+
+        rec = from_protobuf(F.col(value), message, {"mode": "PERMISSIVE"}, binaryDescriptorSet=descriptor_set)
+        return df.select(*keep, rec.alias("record"),
+                         F.when(rec.isNull(), F.lit("not a valid record")).alias("error"))
+    ship_package(spark)
+    staged = df.select(*keep, F.col(value).alias("_bytes"))
+    mid = T.StructType([staged.schema[c] for c in keep]
+                       + [T.StructField("_json", T.StringType()), T.StructField("error", T.StringType())])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cls = _message_class(descriptor_set, message)
+        for pdf in batches:
+            out = pdf[keep].copy()
+            texts, errors = [], []
+            for raw in pdf["_bytes"].tolist():
+                if raw is None:
+                    texts.append(None)
+                    errors.append("null value")
+                    continue
+                try:
+                    msg = cls.FromString(bytes(raw))
+                    texts.append(json.dumps(_to_dict(msg)))
+                    errors.append(None)
+                except Exception as exc:
+                    texts.append(None)
+                    errors.append(f"not a valid record: {type(exc).__name__}")
+            out["_json"] = texts
+            out["error"] = errors
+            yield out
+
+    return (staged.mapInPandas(run, mid)
+            .select(*keep, F.from_json("_json", schema).alias("record"), "error"))

@@ -1,0 +1,37 @@
+"""Protobuf log records: encoding and decoding give the records back."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from lograft.plans import protobuf
+from lograft.plans.records import RECORD_FIELDS, log_data
+from lograft.sources import protobuf_records as pb
+
+from tests.compare import norm
+
+
+def test_log_data_round_trip(spark, odd_dir):
+    published = protobuf.protobuf_publish(spark, odd_dir)
+    topic = published.select("key", "value", F.lit("pb").alias("topic"), F.lit(0).alias("partition"),
+                             F.monotonically_increasing_id().alias("offset"))
+    back = protobuf.read_protobuf_topic(topic)
+    assert back.filter(F.col("error").isNotNull()).count() == 0
+    got = Counter(norm(tuple(r)) for r in back.select(*RECORD_FIELDS).collect())
+    want = Counter(norm(tuple(r)) for r in log_data(spark, odd_dir).select(*RECORD_FIELDS).collect())
+    assert got == want
+
+
+def test_undecodable_values_are_flagged(spark):
+    # Made-up bytes that are not a protobuf record.
+    df = spark.createDataFrame([("t", 0, 1, bytearray(b"\xff\xff\xff")), ("t", 0, 2, None)],
+                               "topic string, partition int, offset long, value binary")
+    rows = {r["offset"]: r["error"] for r in protobuf.read_protobuf_topic(df).collect()}
+    assert rows[2] == "null value" and rows[1].startswith("not a valid record")
+
+
+def test_descriptor_names_the_record():
+    cls = pb._message_class(pb.log_record_descriptor(), pb.LOG_RECORD_MESSAGE)
+    assert [f.name for f in cls.DESCRIPTOR.fields] == RECORD_FIELDS
