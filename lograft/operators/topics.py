@@ -36,6 +36,16 @@ def dedupe_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
+def distinct_positions(df: DataFrame, *columns: Column) -> DataFrame:
+    """One row per topic position holding only ``columns`` (plus the position).
+
+    Copies of a position are identical rows, so columns derived from one row
+    are computed before the dedupe: the shuffle then carries these few
+    columns instead of whole record values.
+    """
+    return df.select(*[F.col(c) for c in POSITION], *columns).dropDuplicates(POSITION)
+
+
 def problem(df: DataFrame) -> Column:
     """Why a record cannot be used: 'null value', 'invalid utf-8', 'null key' or NULL."""
     return (F.when(F.col("value").isNull(), F.lit("null value"))

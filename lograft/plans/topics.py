@@ -44,11 +44,14 @@ def dedupe_topic_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct positions whose record lacks a value, is not UTF-8 or lacks a key.
 
-    :func:`clean_topic_records` passes the others on.
+    :func:`clean_topic_records` passes the others on.  Records are checked
+    before replays are removed, so only failing records carry their bytes
+    through the shuffle.
     """
-    df = t.dedupe_positions(log_topic(spark, data_dir))
-    return (df.withColumn("reason", t.problem(df)).filter(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason", F.col("value").alias("raw")))
+    df = log_topic(spark, data_dir)
+    checked = df.withColumn("reason", t.problem(df)).filter(F.col("reason").isNotNull())
+    return t.distinct_positions(checked, F.col("reason"), F.col("value").alias("raw")).select(
+        "topic", "partition", "offset", "reason", "raw")
 
 
 def clean_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +95,13 @@ def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("text").isNotNull())
 
 
+def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with a key and a valid UTF-8 value (replays not yet removed),
+    with ``service`` and ``text`` decoded."""
+    df = log_topic(spark, data_dir).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+    return t.decoded(df).filter(F.col("text").isNotNull())
+
+
 def is_error(text: Column) -> Column:
     """True when a decoded value is a bracket line of level ERROR or a kv
     line of level error (any case)."""
@@ -103,7 +113,8 @@ def is_error(text: Column) -> Column:
 
 def error_rate_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of error records per service in five-minute windows."""
-    df = usable_records(spark, data_dir).select("service", "timestamp", is_error(F.col("text")).alias("_err"))
+    df = t.distinct_positions(_usable(spark, data_dir), F.col("service"), F.col("timestamp"),
+                              is_error(F.col("text")).alias("_err"))
     return (df.groupBy("service", F.window("timestamp", "5 minutes").alias("w"))
             .agg(F.count(F.lit(1)).alias("records"), F.count_if("_err").alias("errors"))
             .select("service", F.col("w.start").alias("window_start"), "records", "errors",
@@ -112,7 +123,8 @@ def error_rate_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
     """Services with at least ``threshold`` errors in a sliding ten-minute window."""
-    df = usable_records(spark, data_dir).filter(is_error(F.col("text"))).select("service", "timestamp")
+    errors = _usable(spark, data_dir).filter(is_error(F.col("text")))
+    df = t.distinct_positions(errors, F.col("service"), F.col("timestamp"))
     return (df.groupBy("service", F.window("timestamp", "10 minutes", "1 minute").alias("w"))
             .agg(F.count(F.lit(1)).alias("errors"))
             .filter(F.col("errors") >= threshold)
@@ -122,10 +134,10 @@ def error_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = 3) -
 
 def record_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, how far record times lag or lead the times in the lines."""
-    df = usable_records(spark, data_dir).select(
-        "service", "timestamp", parse_header(first_line("text")).getField("ts").alias("_ts"))
+    rows = _usable(spark, data_dir).withColumn("_ts", parse_header(first_line("text")).getField("ts"))
     delay = F.floor((F.unix_micros("timestamp") - F.unix_micros("_ts")) / 1000).cast("long")
-    return (df.filter(F.col("_ts").isNotNull()).select("service", delay.alias("d"))
+    df = t.distinct_positions(rows.filter(F.col("_ts").isNotNull()), F.col("service"), delay.alias("d"))
+    return (df.select("service", "d")
             .groupBy("service")
             .agg(F.count(F.lit(1)).alias("records"), F.min("d").alias("min_delay_ms"),
                  F.max("d").alias("max_delay_ms"), F.avg("d").cast("double").alias("avg_delay_ms"),
