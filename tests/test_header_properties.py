@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from lograft.functions.headers import parse_header
 
-from tests.brute import parse_header as reference
+from tests.brute import parse_header as regex_reading
 
 _piece = st.sampled_from(["INFO", "WARN", "a.B", "x:y", "", " ", "  ", ":", ": ", "]", "[", "[t]", "[a b]",
                           "\t", "\n", "msg", '"', 'msg="', "level=", "logger=", "é", "　"])
@@ -28,4 +28,4 @@ def test_parse_header_matches_regex_reading(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "s string")
     got = [tuple(r) for r in df.select(parse_header("s").alias("h")).select(
         "h.format", "h.level", "h.thread", "h.logger", "h.message").collect()]
-    assert got == [reference(x) for x in lines]
+    assert got == [regex_reading(x) for x in lines]
