@@ -92,8 +92,9 @@ def _fields(s: Column, kind: Column) -> Column:
     thread = F.when(is_bracket, b_thread).otherwise(null_s)
     logger = F.when(is_bracket, b_logger).when(is_kv, k_logger)
     message = F.when(is_bracket, b_message).when(is_kv, k_msg)
-    return F.struct(fmt.alias("format"), ts.alias("ts"), level.alias("level"),
-                    thread.alias("thread"), logger.alias("logger"), message.alias("message"))
+    # named_struct keeps the field names inside the lambda.
+    return F.named_struct(F.lit("format"), fmt, F.lit("ts"), ts, F.lit("level"), level,
+                          F.lit("thread"), thread, F.lit("logger"), logger, F.lit("message"), message)
 
 
 def first_line(c: Column | str) -> Column:

@@ -69,3 +69,9 @@ def test_parse_header_forms(spark):
     assert got[5]["format"] == "bracket" and got[5]["ts"] is None and got[5]["level"] == "INFO"
     for r in got[6:]:
         assert all(r[k] is None for k in ("format", "ts", "level", "thread", "logger", "message"))
+
+
+def test_parse_header_field_names(spark):
+    df = spark.createDataFrame([("2024-03-01 00:01:19,567 INFO [t] a.B: m",)], "s string")
+    out = df.select(parse_header("s").alias("h")).select("h.*", F.col("h.ts").alias("again"))
+    assert out.columns == ["format", "ts", "level", "thread", "logger", "message", "again"]
