@@ -61,13 +61,14 @@ def _block_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_anomaly_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Scores held-out labelled blocks with a model trained on the others.
 
-    Features are template-cluster counts per block; a class-weighted logistic
-    regression is trained on blocks whose id mod 5 is not 0 and saved to
-    ``model_dir`` for scoring new blocks.
+    Features are template-cluster counts per block, hashed into a fixed-size
+    vector so no vocabulary is gathered on the driver and no cluster is left
+    out; a class-weighted logistic regression is trained on blocks whose id
+    mod 5 is not 0 and saved to ``model_dir`` for scoring new blocks.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import CountVectorizer
+    from pyspark.ml.feature import HashingTF
     from pyspark.ml.functions import vector_to_array
 
     from lograft.session import work_dir
@@ -80,7 +81,7 @@ def block_anomaly_classifier(spark: SparkSession, data_dir: str, model_dir: str
     p = min(max(rates["p"] or 0.5, 1e-6), 1 - 1e-6)
     weighted = train.withColumn("w", F.when(F.col("y") == 1, 0.5 / p).otherwise(0.5 / (1 - p)))
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 18),
         LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", maxIter=100, regParam=0.01),
     ])
     model = pipeline.fit(weighted)
