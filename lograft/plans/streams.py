@@ -95,7 +95,8 @@ def topic_template_mining_job(spark: SparkSession, data_dir: str) -> DataFrame:
         value = F.to_json(F.struct("seq", "change_type", "cluster_key", "cluster_size", "template"),
                           {"ignoreNullFields": "false"})
         out = batch.select(F.encode("service", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"), "seq")
-        write_topic(out, "mined_templates", folder=f"{root}/output_topic/batch={epoch}", order="seq")
+        write_topic(out, "mined_templates", folder=f"{root}/output_topic/batch={epoch}", order="seq",
+                    mode="overwrite")
         batch.unpersist()
 
     errors = (t.dedupe_positions(t.of_topic(src, APP_TOPIC))

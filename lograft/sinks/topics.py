@@ -23,11 +23,13 @@ PUBLISH_PRODUCER_OPTIONS = {"linger.ms": "100", "acks": "1", "batch.size": "1000
 
 def write_topic(df: DataFrame, topic: str, *, bootstrap_servers: str | None = None,
                 folder: str | None = None, partitions: int = 10, order: str | None = None,
-                producer_options: Mapping[str, str] | None = None) -> None:
+                producer_options: Mapping[str, str] | None = None, mode: str = "append") -> None:
     """Append ``df``'s ``key`` and ``value`` columns to ``topic``.
 
     Records with the same key go to the same partition, so each key keeps its
-    order (``order`` names the column giving it) within its partition.
+    order (``order`` names the column giving it) within its partition.  For
+    the folder transport, ``mode="overwrite"`` on a folder per micro-batch
+    makes a retried batch replace its own output instead of adding to it.
     """
     records = df.select("key", "value", *([order] if order else []))
     if bootstrap_servers:
@@ -49,4 +51,4 @@ def write_topic(df: DataFrame, topic: str, *, bootstrap_servers: str | None = No
     (numbered.select("key", "value", F.lit(topic).alias("topic"), "partition",
                      (F.col("_n") - 1).alias("offset"), F.current_timestamp().alias("timestamp"),
                      F.lit(1).alias("timestampType"))
-     .write.mode("append").parquet(folder))
+     .write.mode(mode).parquet(folder))

@@ -145,24 +145,44 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(buf, columns=["archive", "member", "line_no", "line"])
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """One archive per task where possible: archives are few and large."""
+def read_archive_files(spark, pattern: str, max_bytes_per_task: int = 64 << 20) -> DataFrame:
+    """Archive files as (path, modificationTime, length, content) rows.
+
+    Files are read where they lie, at most ``max_bytes_per_task`` of files per
+    task (one large archive per task), so no archive bytes are shuffled.
+    Pass the result to the functions below with ``spread=False``.  A single
+    file is limited to 2 GiB by the binary-file source.
+    """
+    return (spark.read.format("binaryFile")
+            .option("maxPartitionBytes", str(max_bytes_per_task))
+            .load(pattern))
+
+
+def _spread(archives: DataFrame, spread: bool = True) -> DataFrame:
+    """One archive per task where possible: archives are few and large.
+
+    A table that packs many archives into few files is spread by path (the
+    archive bytes move once); file listings already read one archive per
+    task and are used as they are.
+    """
     ship_package(archives.sparkSession)
     src = archives.select("path", "content")
-    n = max(1, src.rdd.getNumPartitions())
-    return src.repartition(max(n, int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))), "path")
+    if not spread:
+        return src
+    n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    return src.repartition(n, "path")
 
 
-def archive_formats(archives: DataFrame) -> DataFrame:
+def archive_formats(archives: DataFrame, spread: bool = True) -> DataFrame:
     """(path, format, readable, reason) per archive."""
-    return _spread(archives).mapInPandas(_formats, FORMAT_SCHEMA)
+    return _spread(archives, spread).mapInPandas(_formats, FORMAT_SCHEMA)
 
 
-def archive_members(archives: DataFrame) -> DataFrame:
+def archive_members(archives: DataFrame, spread: bool = True) -> DataFrame:
     """(archive, format, member, bytes, lines) per regular-file member of readable archives."""
-    return _spread(archives).mapInPandas(_members, MEMBER_SCHEMA)
+    return _spread(archives, spread).mapInPandas(_members, MEMBER_SCHEMA)
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
+def archive_lines(archives: DataFrame, spread: bool = True) -> DataFrame:
     """(archive, member, line_no, line) for every line of every readable archive."""
-    return _spread(archives).mapInPandas(_lines, LINE_SCHEMA)
+    return _spread(archives, spread).mapInPandas(_lines, LINE_SCHEMA)

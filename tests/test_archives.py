@@ -60,3 +60,16 @@ def test_lines_and_members(spark):
     assert members[("ok.tar", "logs/c/empty.log")] == (0, 0)
     assert members[("ok.tgz", "logs/b/app.log.1")] == (10, 2)
     assert sum(v[1] for v in members.values()) == len(lines)
+
+
+def test_archive_files_read_in_place(spark, scratch):
+    import os
+
+    for name, data in [("a.tgz", _tar(True)), ("b.zip", _zip()), ("c.bin", b"junk" * 100)]:
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(data)
+    files = arc.read_archive_files(spark, f"{scratch}/*")
+    got = {os.path.basename(r["path"]): (r["format"], r["readable"])
+           for r in arc.archive_formats(files, spread=False).collect()}
+    assert got == {"a.tgz": ("tar.gz", True), "b.zip": ("zip", True), "c.bin": ("unknown", False)}
+    assert arc.archive_lines(files, spread=False).count() == 2 * (4 + 3000)
