@@ -179,9 +179,10 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
         states = materialize(ends.join(offsets, key, "left")
                              .withColumn("cluster_size", F.col("cluster_size") + F.coalesce("_plus", F.lit(0)))
                              .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl"))
+        # A filter of the stored chunked lines against one row per leaf:
+        # cheap to recompute, so the remaining lines are never rewritten.
         left = remaining.join(F.broadcast(cut), leaf_cols, "left")
-        remaining = materialize(left.filter(F.col("_upto").isNull() | (F.col("_chunk") > F.col("_upto")))
-                                .drop("_upto"))
+        remaining = left.filter(F.col("_upto").isNull() | (F.col("_chunk") > F.col("_upto"))).drop("_upto")
     if remaining.limit(1).count():
         serial = mine(remaining.withColumn("_chunk", F.lit(0).cast("long")), states)
         accepted.append(serial.filter(F.col("_kind") == _LINE).select(*result_cols))
