@@ -52,3 +52,22 @@ def write_topic(df: DataFrame, topic: str, *, bootstrap_servers: str | None = No
                      (F.col("_n") - 1).alias("offset"), F.current_timestamp().alias("timestamp"),
                      F.lit(1).alias("timestampType"))
      .write.mode(mode).parquet(folder))
+
+
+def start_topic_sink(stream: DataFrame, topic: str, checkpoint: str, *, bootstrap_servers: str | None = None,
+                     folder: str | None = None, order: str | None = None, trigger: dict | None = None):
+    """Append a stream of (key, value) records to ``topic`` as it runs.
+
+    Kafka's sink is at-least-once; the folder transport writes one folder per
+    micro-batch and replaces it when the batch is retried.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(
+        **(trigger or {"availableNow": True}))
+    if bootstrap_servers:
+        return (writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("topic", topic).start())
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        write_topic(batch, topic, folder=f"{folder}/batch={epoch}", order=order, mode="overwrite")
+
+    return writer.foreachBatch(sink).start()

@@ -40,3 +40,8 @@ def merge_updates(table: MergedTable) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, epoch: int) -> None:
         table.merge(batch.withColumn("_batch", F.lit(str(epoch))), "_batch")
     return sink
+
+
+def monotonic_watermark(df: DataFrame, ts: str) -> DataFrame:
+    """A watermark for event times that only rise: no allowed lateness."""
+    return df.withWatermark(ts, "0 seconds")
