@@ -110,9 +110,15 @@ def _chunk_udf(leaf_cols: list[str], seq: str, message: str, out_cols: list[str]
 
 
 def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str, carry: Sequence[str],
-                    config: MinerConfig, num_partitions: int) -> DataFrame:
+                    config: MinerConfig, num_partitions: int, initial_states: DataFrame | None = None,
+                    return_states: bool = False):
     """Mine the lines of very large leaves (columns: group, n_tokens, route,
-    seq, message, carry) and return what the serial miner returns."""
+    seq, message, carry) and return what the serial miner returns.
+
+    ``initial_states`` (leaf columns, cluster_key, cluster_size, _tpl) gives
+    leaves clusters to start from; with ``return_states`` the final clusters
+    of every mined leaf are returned as well, in the same shape.
+    """
     leaf_cols = [*group, "n_tokens", "route"]
     carry = [c for c in carry if c != message]
     ranked = with_running(hot, leaf_cols, [seq], F.lit(1).cast("long"), "_rank")
@@ -147,7 +153,8 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
                            .drop("_order").mapInPandas(fn, out_schema))
 
     accepted: list[DataFrame] = []
-    remaining, states = lines, None
+    finals: list[DataFrame] = []
+    remaining, states = lines, initial_states
     for round_no in range(config.max_rounds):
         if remaining.limit(1).count() == 0:
             break
@@ -179,6 +186,7 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
         states = materialize(ends.join(offsets, key, "left")
                              .withColumn("cluster_size", F.col("cluster_size") + F.coalesce("_plus", F.lit(0)))
                              .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl"))
+        finals.append(states.withColumn("_round", F.lit(round_no)))
         # A filter of the stored chunked lines against one row per leaf:
         # cheap to recompute, so the remaining lines are never rewritten.
         left = remaining.join(F.broadcast(cut), leaf_cols, "left")
@@ -186,7 +194,58 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
     if remaining.limit(1).count():
         serial = mine(remaining.withColumn("_chunk", F.lit(0).cast("long")), states)
         accepted.append(serial.filter(F.col("_kind") == _LINE).select(*result_cols))
+        finals.append(serial.filter(F.col("_kind") == _STATE)
+                      .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl")
+                      .withColumn("_round", F.lit(config.max_rounds)))
     out = accepted[0]
     for df in accepted[1:]:
         out = out.unionByName(df)
-    return out
+    if not return_states:
+        return out
+    every = finals[0]
+    for df in finals[1:]:
+        every = every.unionByName(df)
+    last = every.groupBy(*leaf_cols).agg(F.max("_round").alias("_last"))
+    final = (every.join(last, leaf_cols).filter(F.col("_round") == F.col("_last"))
+             .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl"))
+    return out, final
+
+
+def mine_with_states(rows: DataFrame, group: Sequence[str], seq: str, message: str, carry: Sequence[str],
+                     config: MinerConfig, num_partitions: int,
+                     initial_states: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Mine whole leaves in one pass, each starting from its stored clusters.
+
+    Returns (mined lines, final clusters per mined leaf); the shapes are
+    those of :func:`mine_hot_leaves`.  Meant for leaves of ordinary size.
+    """
+    leaf_cols = [*group, "n_tokens", "route"]
+    carry = [c for c in carry if c != message]
+    lines = (rows.select(*leaf_cols, seq, message, *carry)
+             .withColumn("_chunk", F.lit(0).cast("long")).withColumn("_kind", F.lit(_LINE))
+             .withColumn("cluster_key", F.lit(None).cast("long"))
+             .withColumn("cluster_size", F.lit(None).cast("long"))
+             .withColumn("_tpl", F.lit(None).cast("array<string>")))
+    base = [T.StructField(f.name, f.dataType, True) for f in lines.schema.fields]
+    out_schema = T.StructType(
+        [f for f in base if f.name not in ("cluster_key", "cluster_size")]
+        + [T.StructField("change_type", T.StringType()), T.StructField("cluster_key", T.LongType()),
+           T.StructField("cluster_size", T.LongType()), T.StructField("template", T.StringType()),
+           T.StructField("_changed", T.BooleanType())])
+    fn = _chunk_udf(leaf_cols, seq, message, out_schema.fieldNames(), config)
+    staged = lines.withColumn("_order", F.lit(1))
+    if initial_states is not None:
+        targets = lines.select(*leaf_cols).distinct()
+        copies = initial_states.join(targets, leaf_cols, "left_semi").select(
+            *leaf_cols, F.lit(0).cast("long").alias("_chunk"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in base
+              if f.name not in (*leaf_cols, "_chunk", "_kind", "cluster_key", "cluster_size", "_tpl")],
+            F.lit(_STATE).alias("_kind"), "cluster_key", "cluster_size", "_tpl", F.lit(0).alias("_order"))
+        staged = staged.unionByName(copies)
+    mined = materialize(staged.repartition(num_partitions, *leaf_cols)
+                        .sortWithinPartitions(*leaf_cols, "_order", "cluster_key", seq)
+                        .drop("_order").mapInPandas(fn, out_schema))
+    result_cols = [*leaf_cols, seq, *carry, message, *[f.name for f in RESULT_FIELDS]]
+    out = mined.filter(F.col("_kind") == _LINE).select(*result_cols)
+    final = mined.filter(F.col("_kind") == _STATE).select(*leaf_cols, "cluster_key", "cluster_size", "_tpl")
+    return out, final

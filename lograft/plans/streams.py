@@ -20,6 +20,7 @@ from lograft.sinks import rolling_text
 from lograft.sinks.topics import write_topic
 from lograft.sources.tables import read_table, stream_table
 from lograft.streaming import mining as mining_stream
+from lograft.streaming import mining_batches
 from lograft.streaming import topic_streams, word_counts
 from lograft.streaming.common import start
 
@@ -74,12 +75,15 @@ def minute_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_templates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header-stripped templates mined online from the app topic with one model."""
+    """Header-stripped templates mined online from the app topic with one model.
+
+    Leaves are mined in parallel in every micro-batch; the model lives in
+    stored tables next to the query checkpoint.
+    """
     root = work_dir(spark, "mine-stream")
     msgs = mining_stream.topic_messages(stream_table(spark, data_dir, "log_topic"), APP_TOPIC)
-    mined = mining_stream.mine_stream(msgs)
-    _run(start(mined, f"{root}/checkpoint", path=f"{root}/out"))
-    return spark.read.schema(mined.schema).parquet(f"{root}/out").select(*MINED_COLUMNS)
+    _run(mining_batches.start_mine_stream(msgs.drop("n_tokens"), root, f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/results").select(*MINED_COLUMNS)
 
 
 def topic_template_mining_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,25 +91,23 @@ def topic_template_mining_job(spark: SparkSession, data_dir: str) -> DataFrame:
     published as JSON; undecodable records go to an error folder."""
     root = work_dir(spark, "topic-mining-job")
     src = stream_table(spark, data_dir, "log_topic")
-    mined = mining_stream.mine_stream(mining_stream.topic_messages(src, APP_TOPIC, strip_header=False))
+    msgs = mining_stream.topic_messages(src, APP_TOPIC, strip_header=False).drop("n_tokens")
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{root}/results/batch={epoch}")
+    def publish(results: DataFrame, batch_id: str) -> None:
         value = F.to_json(F.struct("seq", "change_type", "cluster_key", "cluster_size", "template"),
                           {"ignoreNullFields": "false"})
-        out = batch.select(F.encode("service", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"), "seq")
-        write_topic(out, "mined_templates", folder=f"{root}/output_topic/batch={epoch}", order="seq",
+        out = results.select(F.encode("service", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"),
+                             "seq")
+        write_topic(out, "mined_templates", folder=f"{root}/output_topic/batch={batch_id}", order="seq",
                     mode="overwrite")
-        batch.unpersist()
 
     errors = (t.dedupe_positions(t.of_topic(src, APP_TOPIC))
               .withColumn("error", t.problem(src))
               .filter(F.col("error").isin("null value", "invalid utf-8"))
               .select(*t.POSITION, "value", "error"))
     _run(start(errors, f"{root}/errors_checkpoint", path=f"{root}/errors"))
-    _run(start(mined, f"{root}/checkpoint", sink=publish))
-    return (spark.read.schema(mined.schema).parquet(f"{root}/results")
+    _run(mining_batches.start_mine_stream(msgs, root, f"{root}/checkpoint", carry=["service"], on_batch=publish))
+    return (spark.read.parquet(f"{root}/results")
             .select("seq", "service", "change_type", "cluster_key", "cluster_size", "template"))
 
 

@@ -188,3 +188,30 @@ def test_strict_word_validation_and_quarantine(spark, sf001, scratch):
     assert good.count() + bad.count() == word_files.csv_word_validation(spark, sf001).count()
     with pytest.raises(word_files.MalformedRecordError):
         word_files.validate_word_records(spark, sf001, f"{scratch}/q2", strict=True)
+
+
+@pytest.mark.parametrize("cfg", [None, "chunked"])
+def test_leaf_parallel_stream_miner_with_restart_equals_serial(spark, sf001, scratch, cfg):
+    from lograft.operators.mining import MinerConfig
+    from lograft.streaming import mining_batches
+
+    config = MinerConfig(hot_leaf_min_lines=10, chunk_lines=15, max_rounds=2) if cfg else None
+    schema = _topic_schema(spark, sf001)
+    inbox = f"{scratch}/inbox"
+    _stage_topic(spark, sf001, inbox, range(2))
+    msgs = mining_stream.topic_messages(_stream(spark, inbox, schema)).drop("n_tokens")
+    mining_batches.start_mine_stream(msgs, f"{scratch}/out", f"{scratch}/ckpt", config=config).awaitTermination()
+    _stage_topic(spark, sf001, inbox, range(2, PIECES))
+    msgs = mining_stream.topic_messages(_stream(spark, inbox, schema)).drop("n_tokens")
+    mining_batches.start_mine_stream(msgs, f"{scratch}/out", f"{scratch}/ckpt", config=config).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out/results").select(
+        "seq", "change_type", "cluster_key", "cluster_size", "template").collect())
+    import duckdb
+
+    rows = duckdb.sql(f"""SELECT DISTINCT "offset" * 65536 + partition AS seq, try(decode(value)) AS v
+                          FROM '{sf001}/log_topic.parquet' WHERE topic = 'app_logs' AND value IS NOT NULL
+                          ORDER BY seq""").fetchall()
+    rows = [r for r in rows if r[1] is not None]
+    want = mine([strip_header(v) for _, v in rows], seqs=[s for s, _ in rows])
+    assert got == sorted((w["seq"], w["change_type"], w["cluster_key"], w["cluster_size"], w["template"])
+                         for w in want)
