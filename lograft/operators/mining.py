@@ -166,29 +166,53 @@ class RouteTable:
         return WILDCARD
 
 
-def with_routes(df: DataFrame, seq: str, message: str, group: Sequence[str] = (),
-                config: MinerConfig = MinerConfig()) -> DataFrame:
-    """Add ``n_tokens`` and ``route`` (the leaf) to a table of messages.
-
-    Literal routes per (group, length) are the first ``max_routes`` eligible
-    first tokens by first appearance.  ``row_number() <= k`` becomes a
-    partial top-k before the shuffle, so only k candidates per map task move.
+def _route_plan(df: DataFrame, seq: str, message: str, group: Sequence[str], config: MinerConfig):
+    """(staged lines, admitted routes, leaf sizes).
+
+    First tokens are bucketed per (group, length): eligible tokens as
+    themselves, others as ``<*>``, empty messages as ``''``.  One partial
+    aggregation over the lines gives, per bucket, the first appearance and
+    the line count; admission ranks the eligible buckets (a partial top-k)
+    and leaf sizes sum the buckets.  Both results are small and stored, so
+    neither a size check nor a broadcast recomputes the messages.
     """
     staged = (df.withColumn("_toks", tokens(F.coalesce(F.col(message), F.lit(""))))
               .withColumn("n_tokens", F.size("_toks").cast("int"))
               .withColumn("_first", F.get(F.col("_toks"), 0))
               .drop("_toks"))
     eligible = (F.col("n_tokens") > 0) & ~F.col("_first").rlike("[0-9]") & (F.col("_first") != WILDCARD)
+    bucket = (F.when(F.col("n_tokens") == 0, F.lit(""))
+              .when(eligible, F.col("_first")).otherwise(F.lit(WILDCARD)))
+    keys = [*group, "n_tokens"]
+    buckets = materialize(staged.groupBy(*keys, bucket.alias("_bucket"))
+                          .agg(F.min(seq).alias("_first_seq"), F.count(F.lit(1)).alias("_lines")))
+    candidates = buckets.filter((F.col("n_tokens") > 0) & (F.col("_bucket") != WILDCARD))
+    w = Window.partitionBy(*keys).orderBy("_first_seq", "_bucket")
+    admitted = materialize(candidates.withColumn("_rn", F.row_number().over(w))
+                           .filter(F.col("_rn") <= config.max_routes)
+                           .select(*keys, F.col("_bucket").alias("_first"), F.lit(True).alias("_admitted")))
+    leaves = (buckets.join(admitted.withColumnRenamed("_first", "_bucket"), [*keys, "_bucket"], "left")
+              .select(*keys,
+                      F.when(F.col("_admitted"), F.col("_bucket"))
+                      .when(F.col("n_tokens") == 0, F.lit("")).otherwise(F.lit(WILDCARD)).alias("route"),
+                      "_lines")
+              .groupBy(*keys, "route").agg(F.sum("_lines").alias("_lines")))
+    return staged, admitted, leaves
+
+
+def with_routes(df: DataFrame, seq: str, message: str, group: Sequence[str] = (),
+                config: MinerConfig = MinerConfig()) -> DataFrame:
+    """Add ``n_tokens`` and ``route`` (the leaf) to a table of messages.
+
+    Literal routes per (group, length) are the first ``max_routes`` eligible
+    first tokens by first appearance.
+    """
+    staged, admitted, _ = _route_plan(df, seq, message, group, config)
+    return _apply_routes(staged, admitted, group)
+
+
+def _apply_routes(staged: DataFrame, admitted: DataFrame, group: Sequence[str]) -> DataFrame:
     keys = [*group, "n_tokens"]
-    firsts = (staged.filter(eligible).groupBy(*keys, "_first")
-              .agg(F.min(seq).alias("_first_seq")))
-    w = Window.partitionBy(*keys).orderBy("_first_seq", "_first")
-    admitted = (firsts.withColumn("_rn", F.row_number().over(w))
-                .filter(F.col("_rn") <= config.max_routes)
-                .select(*keys, "_first", F.lit(True).alias("_admitted")))
-    # At most max_routes rows per (group, length): stored once so the size
-    # check and the broadcast do not recompute the messages.
-    admitted = materialize(admitted)
     routed = staged.join(broadcast_if_small(admitted), [*keys, "_first"], "left")
     route = (F.when(F.col("n_tokens") == 0, F.lit(""))
              .when(F.col("_admitted"), F.col("_first"))
@@ -246,7 +270,8 @@ def mine_templates(df: DataFrame, seq: str = "seq", message: str = "message",
     group = list(group)
     carry = [c for c in carry if c not in (seq, *group)]
     inputs = [*group, seq, message, *[c for c in carry if c != message]]
-    routed = with_routes(df.select(*inputs), seq, message, group, config)
+    staged, admitted, leaf_sizes = _route_plan(df.select(*inputs), seq, message, group, config)
+    routed = _apply_routes(staged, admitted, group)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     leaf = [*group, "n_tokens", "route"]
     sharded = routed.repartition(n, *leaf).sortWithinPartitions(*leaf, seq)
@@ -255,7 +280,7 @@ def mine_templates(df: DataFrame, seq: str = "seq", message: str = "message",
     out_schema = T.StructType(
         fields + [T.StructField("n_tokens", T.IntegerType()), T.StructField("route", T.StringType())]
         + RESULT_FIELDS)
-    hot = _hot_leaves(routed, leaf, config, n)
+    hot = _hot_leaves(leaf_sizes, leaf, config, n)
     if hot is None:
         return sharded.mapInPandas(_miner_udf(group, seq, message, carry, config), out_schema)
     from lograft.operators.hot_leaves import mine_hot_leaves
@@ -268,13 +293,15 @@ def mine_templates(df: DataFrame, seq: str = "seq", message: str = "message",
     return cold.unionByName(mined_hot.select(*out_schema.fieldNames()))
 
 
-def _hot_leaves(routed: DataFrame, leaf: list[str], config: MinerConfig, partitions: int) -> DataFrame | None:
+def _hot_leaves(sizes: DataFrame, leaf: list[str], config: MinerConfig, partitions: int) -> DataFrame | None:
     """Leaves larger than both ``hot_leaf_min_lines`` and the fair share of a
-    partition, or None when there are none (one row per hot leaf)."""
-    sizes = routed.groupBy(*leaf).agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n")).first()[0] or 0
+    partition, or None when there are none (one row per hot leaf).
+
+    ``sizes`` holds one stored row per leaf with its line count ``_lines``.
+    """
+    total = sizes.agg(F.sum("_lines")).first()[0] or 0
     bound = max(config.hot_leaf_min_lines, total // max(partitions, 1))
-    hot = sizes.filter(F.col("_n") > bound).select(*leaf, F.lit(True).alias("_hot"))
+    hot = sizes.filter(F.col("_lines") > bound).select(*leaf, F.lit(True).alias("_hot"))
     if hot.limit(1).count() == 0:
         return None
     return materialize(hot)
