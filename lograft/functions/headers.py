@@ -34,6 +34,12 @@ _BRACKET_PREFIX = (
     "[^ ]+ \\[[^\\]]*\\] [^ ]+:(?: |\\z)"
 )
 _KV_PREFIX = "^ts=[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z level=[^ ]+ logger=[^ ]+ msg=\""
+# The prefixes again, capturing the level.
+_BRACKET_LEVEL = (
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} "
+    "([^ ]+) \\[[^\\]]*\\] [^ ]+:(?: |\\z)"
+)
+_KV_LEVEL = "^ts=[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z level=([^ ]+) logger=[^ ]+ msg=\""
 _BRACKET_TS_FORMAT = "yyyy-MM-dd HH:mm:ss,SSSX"
 _KV_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
@@ -97,6 +103,31 @@ def _fields(s: Column, kind: Column) -> Column:
                           F.lit("thread"), thread, F.lit("logger"), logger, F.lit("message"), message)
 
 
+def header_level(c: Column | str) -> Column:
+    """Level of a log line as :func:`parse_header` gives it (NULL for lines of
+    neither form), from one prefix match per form: cheaper when only the
+    level is needed."""
+    s = rstrip_ws(_col(c))
+    bracket = F.regexp_extract(s, _BRACKET_LEVEL, 1)
+    kv = F.regexp_extract(s, _KV_LEVEL, 1)
+    return F.when(bracket != "", bracket).when(kv != "", F.upper(kv))
+
+
+def header_format(c: Column | str) -> Column:
+    """'bracket', 'kv' or NULL, as :func:`parse_header` gives it."""
+    s = rstrip_ws(_col(c))
+    return F.when(s.rlike(_BRACKET_PREFIX), F.lit("bracket")).when(s.rlike(_KV_PREFIX), F.lit("kv"))
+
+
+def header_ts(c: Column | str) -> Column:
+    """Log time of a line as :func:`parse_header` gives it (NULL when the line
+    has neither form or an impossible time)."""
+    s = rstrip_ws(_col(c))
+    return (F.when(s.rlike(_BRACKET_PREFIX),
+                   F.try_to_timestamp(F.concat(s.substr(1, 23), F.lit("Z")), F.lit(_BRACKET_TS_FORMAT)))
+            .when(s.rlike(_KV_PREFIX), F.try_to_timestamp(s.substr(4, 24), F.lit(_KV_TS_FORMAT))))
+
+
 def first_line(c: Column | str) -> Column:
     """Text before the first newline (the whole text when there is none)."""
     return F.substring_index(_col(c), "\n", 1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions.blocks import block_ids
-from lograft.functions.headers import hour_start, parse_header
+from lograft.functions.headers import header_format, header_ts, hour_start, parse_header
 from lograft.functions.text import mask_dates as mask_dates_col
 from lograft.functions.text import service_of_path, strip_log_header as strip_header_col
 from lograft.functions.text import host_of_path, tokens
@@ -103,7 +103,7 @@ def join_stack_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = log_lines(spark, data_dir).select(
         "path", "line_no", "line",
-        parse_header("line").getField("format").isNotNull().alias("_starts"))
+        header_format("line").isNotNull().alias("_starts"))
     numbered = with_global_running_sum(
         lines, ["path", "line_no"], F.col("_starts").cast("long"), "_entry")
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
@@ -166,7 +166,7 @@ def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_distinct_blocks_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct storage blocks mentioned per UTC hour of log time."""
     lines = log_lines(spark, data_dir).select(
-        hour_start(parse_header("line").getField("ts")).alias("hour"),
+        hour_start(header_ts("line")).alias("hour"),
         F.explode(block_ids("line")).alias("block_id"))
     return (lines.filter(F.col("hour").isNotNull()).groupBy("hour")
             .agg(F.approx_count_distinct("block_id", 0.01).cast("long").alias("distinct_blocks")))

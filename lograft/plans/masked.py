@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lograft.functions.headers import day_start, parse_header
+from lograft.functions.headers import day_start, header_ts
 from lograft.functions.text import service_of_path
 from lograft.operators.upserts import MergedTable
 from lograft.plans.lines import masked_messages
@@ -27,7 +27,7 @@ def masked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with a log time: path, line_no, service, ts and template (the masked message)."""
     return (masked_messages(spark, data_dir)
             .select("path", "line_no", service_of_path("path").alias("service"),
-                    parse_header("line").getField("ts").alias("ts"), F.col("masked").alias("template"))
+                    header_ts("line").alias("ts"), F.col("masked").alias("template"))
             .filter(F.col("ts").isNotNull()))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lograft.functions.headers import hour_start, parse_header
+from lograft.functions.headers import header_level, header_ts, hour_start
 from lograft.functions.text import service_of_path, strip_log_header, tokens
 from lograft.operators.joins import broadcast_if_small
 from lograft.operators.masking import apply_rules, load_rules
@@ -190,7 +190,7 @@ def template_counts_per_service_hour(spark: SparkSession, data_dir: str) -> Data
     """Mined lines per service, UTC hour of log time and cluster."""
     rows = mined_lines(spark, data_dir).select(
         service_of_path("path").alias("service"),
-        hour_start(parse_header("line").getField("ts")).alias("hour"), "cluster_key")
+        hour_start(header_ts("line")).alias("hour"), "cluster_key")
     return rows.groupBy("service", "hour", "cluster_key").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -210,7 +210,7 @@ def service_template_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_templates_per_service(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per service, the k clusters holding most of its ERROR lines."""
     errors = (mined_lines(spark, data_dir)
-              .filter(parse_header("line").getField("level") == "ERROR")
+              .filter(header_level("line") == "ERROR")
               .groupBy(service_of_path("path").alias("service"), "cluster_key")
               .agg(F.count(F.lit(1)).alias("errors")))
     w = Window.partitionBy("service").orderBy(F.desc("errors"), F.asc("cluster_key"))

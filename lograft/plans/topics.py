@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.functions.headers import first_line, parse_header
+from lograft.functions.headers import first_line, header_level, header_ts
 from lograft.functions.text import tokens, utf8_lenient, utf8_or_null
 from lograft.operators import topics as t
 from lograft.operators.ranking import with_running
@@ -105,10 +105,9 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
 def is_error(text: Column) -> Column:
     """True when a decoded value is a bracket line of level ERROR or a kv
     line of level error (any case)."""
-    h = parse_header(text)
-    return F.coalesce(
-        ((h.getField("format") == "bracket") | (h.getField("format") == "kv"))
-        & (h.getField("level") == "ERROR"), F.lit(False))
+    # The level is NULL unless the text has one of the two forms (kv levels
+    # are upper-cased), so the level alone decides.
+    return F.coalesce(header_level(text) == "ERROR", F.lit(False))
 
 
 def error_rate_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +133,7 @@ def error_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = 3) -
 
 def record_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, how far record times lag or lead the times in the lines."""
-    rows = _usable(spark, data_dir).withColumn("_ts", parse_header(first_line("text")).getField("ts"))
+    rows = _usable(spark, data_dir).withColumn("_ts", header_ts(first_line("text")))
     delay = F.floor((F.unix_micros("timestamp") - F.unix_micros("_ts")) / 1000).cast("long")
     df = t.distinct_positions(rows.filter(F.col("_ts").isNotNull()), F.col("service"), delay.alias("d"))
     return (df.select("service", "d")

@@ -29,3 +29,24 @@ def test_parse_header_matches_regex_reading(spark, lines):
     got = [tuple(r) for r in df.select(parse_header("s").alias("h")).select(
         "h.format", "h.level", "h.thread", "h.logger", "h.message").collect()]
     assert got == [regex_reading(x) for x in lines]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_line, min_size=1, max_size=40))
+def test_header_level_matches_parse(spark, lines):
+    from lograft.functions.headers import header_level
+
+    df = spark.createDataFrame([(x,) for x in lines], "s string")
+    got = [tuple(r) for r in df.select(header_level("s"), parse_header("s").getField("level")).collect()]
+    assert all(a == b for a, b in got)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_line, min_size=1, max_size=40))
+def test_header_format_and_time_match_parse(spark, lines):
+    from lograft.functions.headers import header_format, header_ts
+
+    df = spark.createDataFrame([(x,) for x in lines], "s string")
+    h = parse_header("s")
+    rows = df.select(header_format("s"), h.getField("format"), header_ts("s"), h.getField("ts")).collect()
+    assert all(r[0] == r[1] and r[2] == r[3] for r in rows)
