@@ -45,7 +45,7 @@ def tokens(c: Column | str) -> Column:
     a regex over ``TOKEN_PATTERN``, at a fraction of the cost.
     """
     spaced = F.translate(_col(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
-    return F.filter(F.split(spaced, " "), lambda t: t != "")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def rstrip_ws(c: Column | str) -> Column:

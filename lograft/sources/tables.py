@@ -9,9 +9,37 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+# Inputs smaller than this are never spread: the shuffle would cost more
+# than the parallelism gains.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table; Catalyst prunes columns and pushes filters into the scan.
+
+    A table stored as a few unsplittable files (one row group each) scans in
+    fewer tasks than the cluster has cores; when it is also larger than
+    ``SPREAD_MIN_BYTES`` it is spread round-robin over the default
+    parallelism once, right after the scan.  Large tables already scan in
+    many tasks and are left as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if not spread:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or _input_bytes(spark, df) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
