@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from lograft.operators.joins import broadcast_if_small
 from lograft.operators.mining import RESULT_FIELDS, UNCHANGED, LeafMiner, MinerConfig
 from lograft.operators.ranking import with_running
-from lograft.session import materialize
+from lograft.session import materialize, ship_package
 
 _LINE, _STATE, _CHUNK = "line", "state", "chunk"
 
@@ -119,6 +119,7 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
     leaves clusters to start from; with ``return_states`` the final clusters
     of every mined leaf are returned as well, in the same shape.
     """
+    ship_package(hot.sparkSession)
     leaf_cols = [*group, "n_tokens", "route"]
     carry = [c for c in carry if c != message]
     ranked = with_running(hot, leaf_cols, [seq], F.lit(1).cast("long"), "_rank")
@@ -219,6 +220,7 @@ def mine_with_states(rows: DataFrame, group: Sequence[str], seq: str, message: s
     Returns (mined lines, final clusters per mined leaf); the shapes are
     those of :func:`mine_hot_leaves`.  Meant for leaves of ordinary size.
     """
+    ship_package(rows.sparkSession)
     leaf_cols = [*group, "n_tokens", "route"]
     carry = [c for c in carry if c != message]
     lines = (rows.select(*leaf_cols, seq, message, *carry)
