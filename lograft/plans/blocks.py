@@ -107,3 +107,24 @@ def block_anomaly_unsupervised(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n_events"), F.max("rarity").alias("_r")))
     return scored.select("block_id", "n_events",
                          F.when(top > 0, F.col("_r") / top).otherwise(F.lit(0.0)).alias("score"))
+
+
+def block_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mentioned block: first and last mention time, how long it lived,
+    its mentions, and the templates of its first and last mention (by log
+    time, ties by line order).  Mentions in lines without a log time count
+    but carry no time.
+    """
+    from lograft.functions.headers import header_ts
+
+    mined = mined_lines(spark, data_dir).select("seq", "line", "cluster_key")
+    ev = mined.select("seq", "cluster_key", header_ts("line").alias("ts"),
+                      F.posexplode(block_ids("line")).alias("pos", "block_id"))
+    timed = F.when(F.col("ts").isNotNull(), F.struct("ts", "seq", "pos", "cluster_key"))
+    per = ev.groupBy("block_id").agg(F.count(F.lit(1)).alias("mentions"),
+                                     F.min(timed).alias("_first"), F.max(timed).alias("_last"))
+    return per.select(
+        "block_id", "mentions", F.col("_first.ts").alias("first_ts"), F.col("_last.ts").alias("last_ts"),
+        ((F.unix_micros("_last.ts") - F.unix_micros("_first.ts")) / 1000).cast("long").alias("duration_ms"),
+        F.col("_first.cluster_key").alias("first_cluster_key"),
+        F.col("_last.cluster_key").alias("last_cluster_key"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lograft.functions.headers import header_level, header_ts, hour_start
+from lograft.functions.headers import day_start, header_level, header_ts, hour_start
 from lograft.functions.text import service_of_path, strip_log_header, tokens
 from lograft.operators.joins import broadcast_if_small
 from lograft.operators.masking import apply_rules, load_rules
@@ -236,3 +236,26 @@ def mine_masked_templates(spark: SparkSession, data_dir: str) -> DataFrame:
         "masked", apply_rules(strip_log_header("line"), rules))
     mined = mine_templates(lines, "seq", "masked", carry=["masked"])
     return mined.select("seq", "masked", "change_type", "cluster_key", "cluster_size", "template")
+
+
+def template_drift_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's daily share of its service's lines, and the change from
+    the cluster's previous day with lines, to spot message kinds that surge
+    or fade.
+
+    Columns: service, day (UTC), cluster_key, lines, share, previous_share
+    (NULL on the cluster's first day) and change (share - previous_share).
+    Lines without a log time are left out.
+    """
+    rows = (mined_lines(spark, data_dir)
+            .select(service_of_path("path").alias("service"),
+                    F.to_date(day_start(header_ts("line"))).alias("day"), "cluster_key")
+            .filter(F.col("day").isNotNull()))
+    per = rows.groupBy("service", "day", "cluster_key").agg(F.count(F.lit(1)).alias("lines"))
+    totals = per.groupBy("service", "day").agg(F.sum("lines").alias("_total"))
+    shares = per.join(totals, ["service", "day"]).withColumn("share", F.col("lines") / F.col("_total"))
+    w = Window.partitionBy("service", "cluster_key").orderBy("day")
+    prev = F.lag("share").over(w)
+    return shares.select("service", "day", "cluster_key", "lines", F.col("share").cast("double"),
+                         prev.cast("double").alias("previous_share"),
+                         (F.col("share") - prev).cast("double").alias("change"))

@@ -53,3 +53,20 @@ def test_unsupervised_scores_every_mentioned_block(spark, sf001):
     mentioned = lines.block_mentions(spark, sf001).select("block_id").distinct().count()
     assert scores.count() == mentioned
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_block_lifecycle(spark, sf001):
+    life = blocks.block_lifecycle_durations(spark, sf001).collect()
+    seqs = {r["block_id"]: r["n_events"] for r in blocks.block_event_sequences(spark, sf001).collect()}
+    assert {r["block_id"]: r["mentions"] for r in life} == seqs
+    for r in life:
+        if r["first_ts"] is not None:
+            assert r["duration_ms"] >= 0 and r["last_ts"] >= r["first_ts"]
+
+
+def test_template_drift_shares(spark, sf001):
+    drift = mining.template_drift_per_day(spark, sf001)
+    sums = drift.groupBy("service", "day").agg(F.sum("share").alias("s")).collect()
+    assert sums and all(abs(r["s"] - 1.0) < 1e-9 for r in sums)
+    firsts = drift.filter(F.col("previous_share").isNull()).count()
+    assert firsts == drift.select("service", "cluster_key").distinct().count()
