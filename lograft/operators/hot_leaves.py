@@ -64,13 +64,12 @@ def _chunk_udf(leaf_cols: list[str], seq: str, message: str, out_cols: list[str]
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = [pdf[c].tolist() for c in [*leaf_cols, "_chunk"]]
+            group_keys = list(zip(*[pdf[c].tolist() for c in [*leaf_cols, "_chunk"]]))
             kinds = pdf["_kind"].tolist()
             seqs, msgs = pdf[seq].tolist(), pdf[message].tolist()
             ckeys, tpls, sizes = pdf["cluster_key"].tolist(), pdf["_tpl"].tolist(), pdf["cluster_size"].tolist()
             keep, res = [], []
-            for i in range(len(kinds)):
-                k = tuple(col[i] for col in keys)
+            for i, k in enumerate(group_keys):
                 if k != current:
                     if current is not None:
                         close(current)

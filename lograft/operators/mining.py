@@ -231,12 +231,11 @@ def _miner_udf(group: Sequence[str], seq: str, message: str, carry: Sequence[str
         for pdf in batches:
             if pdf.empty:
                 continue
-            leaf_cols = [pdf[c].tolist() for c in [*group, "n_tokens", "route"]]
+            leaf_keys = list(zip(*[pdf[c].tolist() for c in [*group, "n_tokens", "route"]]))
             seqs = pdf[seq].tolist()
             msgs = pdf[message].tolist()
             change, key, size, tmpl = [], [], [], []
-            for i, (s, msg) in enumerate(zip(seqs, msgs)):
-                k = tuple(col[i] for col in leaf_cols)
+            for k, s, msg in zip(leaf_keys, seqs, msgs):
                 if k != leaf:
                     leaf = k
                     miner = LeafMiner(config)
