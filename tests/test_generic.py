@@ -49,3 +49,23 @@ def test_table_and_stateful_functions(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", "x"), ("a", "y"), ("a", "z")]
     counts = apply_stateful_function(df, "k", "s", lambda: 0, lambda st, v: (st + 1, str(st + 1)), "text")
     assert sorted(tuple(r) for r in counts.collect()) == [("a", 1, "1"), ("a", 2, "2"), ("b", 1, "1")]
+
+
+def test_stateful_function_on_a_stream_with_restart(spark, scratch):
+    from lograft.streaming.common import start
+
+    rows = [("a", i, f"v{i}") for i in range(1, 7)] + [("b", i, f"w{i}") for i in range(1, 4)]
+    schema = "k string, s long, text string"
+    for i, part in enumerate([rows[:4], rows[4:7], rows[7:]]):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{scratch}/in/p{i}")
+
+    def run():
+        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/p*")
+        out = apply_stateful_function(src, "k", "s", lambda: 0, lambda st, v: (st + 1, str(st + 1)), "text")
+        start(out, f"{scratch}/ckpt", path=f"{scratch}/out").awaitTermination()
+
+    run()
+    spark.createDataFrame([("a", 7, "v7")], schema).coalesce(1).write.parquet(f"{scratch}/in/p3")
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == sorted([("a", i, str(i)) for i in range(1, 8)] + [("b", i, str(i)) for i in range(1, 4)])
