@@ -8,7 +8,7 @@ valid UTF-8.
 from lograft.plans.lines_sql import _BRACKET, _KV, WS
 
 DEDUPE_TOPIC_REPLAYS_SQL = """
-SELECT key, value, topic, partition, "offset", timestamp, timestampType
+SELECT key, value, topic, partition, "offset", timezone('UTC', timestamp) AS timestamp, timestampType
 FROM (SELECT DISTINCT * FROM log_topic)
 """
 
