@@ -49,26 +49,51 @@ def block_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(summary["mentions"], F.lit(0)).alias("mentions")))
 
 
+FEATURE_SIZE = 1 << 18
+
+
+def _sparse(size: int):
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    @F.udf(VectorUDT())
+    def build(pairs):
+        pairs = pairs or []
+        return SparseVector(size, [p["idx"] for p in pairs], [float(p["n"]) for p in pairs])
+
+    return build
+
+
 def _block_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per labelled block: its label and the cluster keys of its events (as terms)."""
+    """Per labelled block: its label and a sparse vector of how often each
+    template cluster occurs among its events (clusters hashed into
+    ``FEATURE_SIZE`` slots).
+
+    Counts per (block, slot) are merged before the shuffle, so a block with a
+    huge number of mentions still yields one row per slot it uses; only those
+    rows are gathered per block.
+    """
+    from lograft.session import ship_package
+
+    ship_package(spark)
     labels = read_table(spark, data_dir, "block_labels").select("block_id", "label")
-    ev = (block_events(spark, data_dir)
-          .groupBy("block_id").agg(F.collect_list(F.col("cluster_key").cast("string")).alias("terms")))
-    return (labels.join(ev, "block_id", "left")
-            .withColumn("terms", F.coalesce("terms", F.array().cast("array<string>"))))
+    slot = F.pmod(F.xxhash64("cluster_key"), F.lit(FEATURE_SIZE)).cast("int")
+    counts = (block_events(spark, data_dir).groupBy("block_id", slot.alias("idx"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    pairs = counts.groupBy("block_id").agg(F.array_sort(F.collect_list(F.struct("idx", "n"))).alias("pairs"))
+    return (labels.join(pairs, "block_id", "left")
+            .withColumn("features", _sparse(FEATURE_SIZE)(F.col("pairs"))).drop("pairs"))
 
 
 def block_anomaly_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Scores held-out labelled blocks with a model trained on the others.
 
     Features are template-cluster counts per block, hashed into a fixed-size
-    vector so no vocabulary is gathered on the driver and no cluster is left
-    out; a class-weighted logistic regression is trained on blocks whose id
-    mod 5 is not 0 and saved to ``model_dir`` for scoring new blocks.
+    sparse vector (no vocabulary gathered on the driver, no cluster left
+    out); a class-weighted logistic regression is trained on blocks whose id
+    mod 5 is not 0 and saved to ``model_dir`` for scoring new blocks built
+    with the same features.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF
     from pyspark.ml.functions import vector_to_array
 
     from lograft.session import work_dir
@@ -80,11 +105,8 @@ def block_anomaly_classifier(spark: SparkSession, data_dir: str, model_dir: str
     rates = train.agg(F.avg("y").alias("p")).first()
     p = min(max(rates["p"] or 0.5, 1e-6), 1 - 1e-6)
     weighted = train.withColumn("w", F.when(F.col("y") == 1, 0.5 / p).otherwise(0.5 / (1 - p)))
-    pipeline = Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 18),
-        LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", maxIter=100, regParam=0.01),
-    ])
-    model = pipeline.fit(weighted)
+    model = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", maxIter=100,
+                               regParam=0.01).fit(weighted)
     model.write().overwrite().save(model_dir or work_dir(spark, "block-anomaly-model"))
     scored = model.transform(held).withColumn("score", vector_to_array("probability")[1])
     return scored.select("block_id", "label", F.col("score").cast("double"),
