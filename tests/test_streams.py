@@ -32,6 +32,16 @@ def _stage_topic(spark, sf001, folder, pieces):
          .write.parquet(f"{folder}/piece-{i}"))
 
 
+def _stage_topic_in_time_order(spark, sf001, folder, pieces):
+    """Write the given thirds of the topic split by record time."""
+    rows = spark.read.parquet(f"{sf001}/log_topic.parquet")
+    bounds = rows.select(F.unix_micros("timestamp").alias("t")).approxQuantile("t", [1 / 3, 2 / 3], 0.0)
+    t = F.unix_micros("timestamp")
+    staged = rows.withColumn("_piece", F.when(t <= bounds[0], 0).when(t <= bounds[1], 1).otherwise(2))
+    for i in pieces:
+        staged.filter(F.col("_piece") == i).drop("_piece").coalesce(1).write.parquet(f"{folder}/piece-{i}")
+
+
 @pytest.fixture(scope="module")
 def topic_files(spark, sf001, tmp_path_factory):
     """The topic split by seq into files that arrive one per micro-batch."""
@@ -215,3 +225,69 @@ def test_leaf_parallel_stream_miner_with_restart_equals_serial(spark, sf001, scr
     want = mine([strip_header(v) for _, v in rows], seqs=[s for s, _ in rows])
     assert got == sorted((w["seq"], w["change_type"], w["cluster_key"], w["cluster_size"], w["template"])
                          for w in want)
+
+
+@pytest.mark.parametrize("job", ["dedupe", "minutes", "words", "counter"])
+def test_stream_state_survives_restart(spark, sf001, scratch, job):
+    schema = _topic_schema(spark, sf001)
+    inbox = f"{scratch}/inbox"
+
+    def run():
+        src = _stream(spark, inbox, schema)
+        if job == "words":
+            word_counts.start_word_count(word_counts.topic_word_updates(src), f"{scratch}/table",
+                                         f"{scratch}/ckpt").awaitTermination()
+            return
+        df = {"dedupe": topic_streams.dedupe_stream, "minutes": topic_streams.minute_counts,
+              "counter": topic_streams.running_counts}[job](src)
+        start(df, f"{scratch}/ckpt", path=f"{scratch}/out").awaitTermination()
+
+    # Staged in time order, no record reaches the query after the watermark
+    # passed it, so open windows must carry over the restart unchanged.
+    stage = _stage_topic_in_time_order if job == "minutes" else _stage_topic
+    stage(spark, sf001, inbox, range(1))
+    run()
+    stage(spark, sf001, inbox, range(1, PIECES))
+    run()
+    if job == "words":
+        got = sorted(tuple(r) for r in word_counts.count_table(spark, f"{scratch}/table").table().collect())
+        want = sorted(tuple(r) for r in word_counts.topic_word_updates(
+            spark.read.parquet(f"{sf001}/log_topic.parquet")).collect())
+        assert got == want
+        return
+    got = spark.read.parquet(f"{scratch}/out")
+    if job == "dedupe":
+        assert got.count() == topics.dedupe_topic_replays(spark, sf001).count()
+        assert got.groupBy("topic", "partition", "offset").count().filter("count > 1").count() == 0
+    elif job == "counter":
+        from collections import Counter
+
+        want = Counter(tuple(r) for r in topics.running_count_per_service(spark, sf001).collect())
+        assert Counter(tuple(r) for r in got.select("seq", "service", "n").collect()) == want
+    else:
+        rows = got.groupBy("service", "window_start").count()
+        assert rows.filter("count > 1").count() == 0
+        app = spark.read.parquet(f"{sf001}/log_topic.parquet").filter("topic = 'app_logs'")
+        closed = app.agg(F.max("timestamp") - F.expr("INTERVAL 6 HOURS")).first()[0]
+        want = (app.groupBy(F.col("key").cast("string").alias("service"), F.window("timestamp", "1 minute").alias("w"))
+                .count().filter(F.col("w.end") <= F.lit(closed)))
+        from collections import Counter
+
+        assert Counter((r[0], r[1], r[2]) for r in got.collect()) == Counter(
+            (r["service"], r["w"]["start"], r["count"]) for r in want.collect())
+
+
+def test_changelog_job_writes_events_and_quarantine(spark, sf001, scratch):
+    import json
+
+    word_files.write_word_count_changelog(spark, sf001, f"{scratch}/events", f"{scratch}/quarantine")
+    events = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/events").collect()]
+    log = word_files.word_count_changelog_job(spark, sf001)
+    assert len(events) == log.count()
+    net = {}
+    for e in events:
+        w = e["data"][0]["word"]
+        net[w] = net.get(w, 0) + (1 if e["type"] == "INSERT" else -1)
+    assert set(net.values()) == {1}
+    q = spark.read.parquet(f"{scratch}/quarantine")
+    assert q.columns == ["path", "row_no", "record", "error"] and q.count() > 0
