@@ -298,9 +298,9 @@ def _hot_leaves(sizes: DataFrame, leaf: list[str], config: MinerConfig, partitio
 
     ``sizes`` holds one stored row per leaf with its line count ``_lines``.
     """
-    total = sizes.agg(F.sum("_lines")).first()[0] or 0
+    stats = sizes.agg(F.sum("_lines").alias("total"), F.max("_lines").alias("largest")).first()
+    total, largest = stats["total"] or 0, stats["largest"] or 0
     bound = max(config.hot_leaf_min_lines, total // max(partitions, 1))
-    hot = sizes.filter(F.col("_lines") > bound).select(*leaf, F.lit(True).alias("_hot"))
-    if hot.limit(1).count() == 0:
+    if largest <= bound:
         return None
-    return materialize(hot)
+    return materialize(sizes.filter(F.col("_lines") > bound).select(*leaf, F.lit(True).alias("_hot")))
