@@ -94,3 +94,20 @@ FROM (SELECT service, word, count,
             GROUP BY service, word))
 WHERE rank <= 10
 """
+
+LOG_FILE_PUBLISH_SQL = """
+SELECT row_number() OVER (ORDER BY path, line_no) AS seq, path, line_no,
+       encode(regexp_extract(path, '/var/log/([^/]+)', 1)) AS key, encode(line) AS value
+FROM log_lines
+"""
+
+BLOCK_LABEL_COVERAGE_SQL = f"""
+WITH m AS (SELECT block_id, count(*) AS mentions FROM ({BLOCK_MENTIONS_SQL}) GROUP BY block_id),
+     j AS (SELECT l.label, m.mentions FROM block_labels l FULL OUTER JOIN m USING (block_id)),
+     s AS (SELECT label, count(*) AS blocks, count(mentions) AS mentioned, coalesce(sum(mentions), 0) AS mentions
+           FROM j GROUP BY label),
+     k AS (SELECT DISTINCT label FROM block_labels UNION ALL SELECT NULL)
+SELECT k.label, coalesce(s.blocks, 0) AS blocks, coalesce(s.mentioned, 0) AS mentioned,
+       CAST(coalesce(s.mentions, 0) AS BIGINT) AS mentions
+FROM k LEFT JOIN s ON k.label IS NOT DISTINCT FROM s.label
+"""

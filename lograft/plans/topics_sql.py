@@ -102,3 +102,12 @@ WITH t AS (SELECT unnest(regexp_extract_all(try(decode(value)), '[^{WS}]+')) AS
      c AS (SELECT word, count(*) AS count_estimate FROM t GROUP BY word)
 SELECT word, count_estimate FROM c WHERE count_estimate >= 0.001 * (SELECT sum(count_estimate) FROM c)
 """
+
+TOPIC_TAIL_SQL = """
+SELECT "offset" * 65536 + partition AS seq,
+       CASE WHEN value IS NOT NULL AND try(decode(value)) IS NOT NULL
+            THEN 'Received message: ' || decode(value) END AS message,
+       CASE WHEN value IS NULL THEN 'null value'
+            WHEN try(decode(value)) IS NULL THEN 'invalid utf-8' END AS error
+FROM log_topic WHERE topic = 'app_logs'
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lograft.plans import lines, lines_sql
+from lograft.plans import blocks, lines, lines_sql, topics, topics_sql, word_files, word_files_sql
 
 from tests.compare import same_rows
 
@@ -18,6 +18,10 @@ CHECKS = [
     (lines.parse_log_header, lines_sql.PARSE_LOG_HEADER_SQL),
     (lines.log_volume_per_file, lines_sql.LOG_VOLUME_PER_FILE_SQL),
     (lines.top_words_per_service, lines_sql.TOP_WORDS_PER_SERVICE_SQL),
+    (lines.log_file_publish, lines_sql.LOG_FILE_PUBLISH_SQL),
+    (blocks.block_label_coverage, lines_sql.BLOCK_LABEL_COVERAGE_SQL),
+    (topics.topic_tail, topics_sql.TOPIC_TAIL_SQL),
+    (word_files.csv_word_validation, word_files_sql.CSV_WORD_VALIDATION_SQL),
 ]
 
 
