@@ -111,3 +111,14 @@ SELECT k.label, coalesce(s.blocks, 0) AS blocks, coalesce(s.mentioned, 0) AS men
        CAST(coalesce(s.mentions, 0) AS BIGINT) AS mentions
 FROM k LEFT JOIN s ON k.label IS NOT DISTINCT FROM s.label
 """
+
+JOIN_STACK_TRACES_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL}),
+     e AS (SELECT path, line_no, line,
+                  sum(CASE WHEN format IS NOT NULL THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY path ORDER BY line_no) AS entry
+           FROM p)
+SELECT path, min(line_no) AS first_line_no, max(line_no) AS last_line_no, count(*) AS n_lines,
+       string_agg(line, chr(10) ORDER BY line_no) AS text
+FROM e GROUP BY path, entry
+"""

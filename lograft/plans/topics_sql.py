@@ -111,3 +111,11 @@ SELECT "offset" * 65536 + partition AS seq,
             WHEN try(decode(value)) IS NULL THEN 'invalid utf-8' END AS error
 FROM log_topic WHERE topic = 'app_logs'
 """
+
+TOPIC_TOKENIZE_JOB_SQL = f"""
+SELECT seq, CAST(pos AS INTEGER) AS pos, token
+FROM (SELECT seq, unnest(t) AS token, unnest(generate_series(1, len(t))) AS pos
+      FROM (SELECT DISTINCT "offset" * 65536 + partition AS seq,
+                   regexp_extract_all(try(decode(value)), '[^{WS}]+') AS t
+            FROM log_topic WHERE topic = 'app_logs' AND value IS NOT NULL))
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lograft.plans import blocks, lines, lines_sql, topics, topics_sql, word_files, word_files_sql
+from lograft.plans import blocks, lines, lines_sql, streams, topics, topics_sql, word_files, word_files_sql
 
 from tests.compare import same_rows
 
@@ -22,6 +22,8 @@ CHECKS = [
     (blocks.block_label_coverage, lines_sql.BLOCK_LABEL_COVERAGE_SQL),
     (topics.topic_tail, topics_sql.TOPIC_TAIL_SQL),
     (word_files.csv_word_validation, word_files_sql.CSV_WORD_VALIDATION_SQL),
+    (lines.join_stack_traces, lines_sql.JOIN_STACK_TRACES_SQL),
+    (streams.topic_tokenize_job, topics_sql.TOPIC_TOKENIZE_JOB_SQL),
 ]
 
 
