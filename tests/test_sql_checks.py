@@ -24,6 +24,10 @@ CHECKS = [
     (word_files.csv_word_validation, word_files_sql.CSV_WORD_VALIDATION_SQL),
     (lines.join_stack_traces, lines_sql.JOIN_STACK_TRACES_SQL),
     (streams.topic_tokenize_job, topics_sql.TOPIC_TOKENIZE_JOB_SQL),
+    (word_files.word_count_changelog_job, word_files_sql.WORD_COUNT_CHANGELOG_SQL),
+    (word_files.word_count_print_lines, word_files_sql.WORD_COUNT_PRINT_LINES_SQL),
+    (word_files.word_count_upsert, word_files_sql.WORD_COUNT_UPSERT_SQL),
+    (streams.word_count_stream, word_files_sql.WORD_COUNTS_SQL),
 ]
 
 
