@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,20 +192,25 @@ class LanguageScorer:
                 for t, k, c in zip(texts, best, chance)]
 
 
+# The scorer of this worker process, kept from task to task.
+_SCORERS: dict[str, LanguageScorer] = {}
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """struct(lang, score): the likeliest language and its probability among those learned.
 
     Texts that are NULL or have no letter are ``und`` with score 0.
     """
-    scorers: list[LanguageScorer] = []
+    key = xxhash.xxh64_hexdigest(model.table.tobytes())
 
     @F.pandas_udf("lang string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         if not model.languages:
             return pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0})
-        if not scorers:
-            scorers.append(LanguageScorer(model))
-        found = chain.from_iterable(scorers[0](texts[i:i + 500].tolist()) for i in range(0, len(texts), 500))
+        if key not in _SCORERS:
+            _SCORERS.clear()
+            _SCORERS[key] = LanguageScorer(model)
+        found = chain.from_iterable(_SCORERS[key](texts[i:i + 500].tolist()) for i in range(0, len(texts), 500))
         return pd.DataFrame(list(found), columns=["lang", "score"])
 
     return identify(text)

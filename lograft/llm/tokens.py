@@ -8,7 +8,7 @@ words go through the ``tokenizers`` library.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -16,12 +16,13 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the TOKENIZER_DIR variable."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+MARKS = (".", ",")
 
 
 class WordCache:
@@ -41,7 +42,7 @@ class WordCache:
             self.values.clear()
             new = set(chain.from_iterable(texts))
         words = list(new)
-        self.values.update(zip(words, self.compute(words)))
+        self.values.update(list(zip(words, self.compute(words))))
         return self.values.__getitem__
 
 
@@ -51,12 +52,24 @@ def word_encoder(tokenizer_json: str, dtype: str) -> WordCache:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def encode(words: list[str]) -> Iterable[bytes]:
+    def plain(words: list[str]) -> Iterator[bytes]:
         for i in range(0, len(words), 10_000):
             for e in tokenizer.encode_batch_fast(words[i:i + 10_000], add_special_tokens=False):
                 yield np.array(e.ids, dtype).tobytes()
 
-    return WordCache(encode)
+    marks = dict(zip(MARKS, plain(list(MARKS))))
+
+    def encode(words: list[str]) -> Iterable[bytes]:
+        # Letters never share a piece with the mark after them, so "word," is "word" and ",".
+        stems = [w[:-1] if w[-1:] in marks and w[:-1].isalpha() else w for w in words]
+        new = list(set(stems).difference(cache.values))
+        known = dict(zip(new, plain(new)))
+        for word, stem in zip(words, stems):
+            ids = known[stem] if stem in known else cache.values[stem]
+            yield ids if stem is word else ids + marks[word[-1]]
+
+    cache = WordCache(encode)
+    return cache
 
 
 def space_parts(text: str | None) -> list[str]:
