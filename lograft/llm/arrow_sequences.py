@@ -119,19 +119,12 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_path: str, length: i
     end = np.array([end_id], dtype).tobytes()
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(tokenizer_json, dtype)
-
-        def encoded() -> Iterator[tuple[int | None, bytes]]:
-            for frame in frames:
-                for i in range(0, len(frame), 500):
-                    parts = [space_parts(t) for t in frame.text[i:i + 500]]
-                    ids = encoder.load(parts)
-                    for doc_id, words in zip(frame.doc_id[i:i + 500], parts):
-                        yield None if pd.isna(doc_id) else int(doc_id), b"".join(map(ids, words)) + end
-
+        ids = shared_encoder(tokenizer_json, dtype).__getitem__
+        encoded = ((None if pd.isna(doc_id) else int(doc_id), b"".join(map(ids, space_parts(text))) + end)
+                   for frame in frames for doc_id, text in zip(frame.doc_id, frame.text))
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
-        count, total = write_stream(encoded(), path, dtype, length, end_id)
+        count, total = write_stream(encoded, path, dtype, length, end_id)
         yield pd.DataFrame({"path": [path], "part": part, "n_documents": count, "n_tokens": total})
 
     store, target = _open(folder)

@@ -8,8 +8,7 @@ words go through the ``tokenizers`` library.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -25,69 +24,58 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 MARKS = (".", ",")
 
 
-class WordCache:
-    """Values of words, computed in bulk when first met.
+class WordIds(dict):
+    """Words to their subword ids, packed as ``dtype`` (2 or 4 bytes, unsigned).
 
-    When more than ``limit`` words would be held, all are forgotten and the
-    common ones soon come back.
+    A word is encoded when first looked up.  At ``limit`` words all are
+    forgotten; the common ones soon come back.  The tokenizer must drop white
+    space and split letters from other characters.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = CACHED_WORDS):
-        self.compute, self.limit, self.values = compute, limit, {}
-
-    def load(self, texts: list[list[str]]) -> Callable:
-        """Make sure that every word of ``texts`` is known; returns the lookup."""
-        new = set(chain.from_iterable(texts)).difference(self.values)
-        if len(self.values) + len(new) > self.limit:
-            self.values.clear()
-            new = set(chain.from_iterable(texts))
-        words = list(new)
-        self.values.update(list(zip(words, self.compute(words))))
-        return self.values.__getitem__
-
-
-def word_encoder(tokenizer_json: str, dtype: str) -> WordCache:
-    """Words to their subword ids, packed as ``dtype``."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def plain(words: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(words), 10_000):
-            for e in tokenizer.encode_batch_fast(words[i:i + 10_000], add_special_tokens=False):
-                yield np.array(e.ids, dtype).tobytes()
-
-    marks = dict(zip(MARKS, plain(list(MARKS))))
-
-    def encode(words: list[str]) -> Iterable[bytes]:
+    def __init__(self, tokenizer_json: str, dtype: str, limit: int = CACHED_WORDS):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), limit
+        self.code = {2: "H", 4: "I"}[np.dtype(dtype).itemsize]
+        self.lowers = self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.marks = {m: self.encode(m) for m in MARKS}
+
+    def encode(self, word: str) -> bytes:
+        if word.isalpha() and word.isascii():  # nothing to normalise or split
+            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower() if self.lowers else word)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array(self.code, ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
         # Letters never share a piece with the mark after them, so "word," is "word" and ",".
-        stems = [w[:-1] if w[-1:] in marks and w[:-1].isalpha() else w for w in words]
-        new = list(set(stems).difference(cache.values))
-        known = dict(zip(new, plain(new)))
-        for word, stem in zip(words, stems):
-            ids = known[stem] if stem in known else cache.values[stem]
-            yield ids if stem is word else ids + marks[word[-1]]
-
-    cache = WordCache(encode)
-    return cache
-
+        if word[-1:] in self.marks and word[:-1].isalpha():
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        else:
+            ids = self.encode(word)
+        self[word] = ids
+        return ids
 
-def space_parts(text: str | None) -> list[str]:
-    """The parts of a text between spaces and line feeds; none for NULL."""
-    return text.replace("\n", " ").split(" ") if text else []
 
+_ENCODERS: dict[tuple[int, str], WordIds] = {}
 
-_ENCODERS: dict[tuple[int, str], WordCache] = {}
 
-
-def shared_encoder(tokenizer_json: str, dtype: str = "<u4") -> WordCache:
+def shared_encoder(tokenizer_json: str, dtype: str = "<u4") -> WordIds:
     """The encoder of this worker process, kept from task to task."""
     key = (hash(tokenizer_json), dtype)
     if key not in _ENCODERS:
-        _ENCODERS[key] = word_encoder(tokenizer_json, dtype)
+        _ENCODERS[key] = WordIds(tokenizer_json, dtype)
     return _ENCODERS[key]
 
 
+def space_parts(text: str | None) -> list[str]:
+    """The parts of a text between spaces and line feeds; none for NULL."""
+    return text.replace("\n", " ").split(" ") if text else []
+
+
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """Number of subword ids of each text; 0 for NULL."""
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -95,12 +83,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        words = shared_encoder(tokenizer_json)
-        sizes = []
-        for i in range(0, len(texts), 500):
-            parts = [space_parts(t) for t in texts[i:i + 500]]
-            ids = words.load(parts)
-            sizes += [sum(map(len, map(ids, p))) // 4 for p in parts]
-        return pd.Series(sizes, dtype="int64")
+        ids = shared_encoder(tokenizer_json).__getitem__
+        return pd.Series([sum(map(len, map(ids, space_parts(t)))) // 4 for t in texts], dtype="int64")
 
     return count(text)
