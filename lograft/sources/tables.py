@@ -9,50 +9,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs smaller than this are never spread: the shuffle would cost more
-# than the parallelism gains.
-SPREAD_MIN_BYTES = 1 << 20
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table; Catalyst prunes columns and pushes filters into the scan."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
-def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one table; Catalyst prunes columns and pushes filters into the scan.
-
-    A table stored as a few unsplittable files (one row group each) scans in
-    fewer tasks than the cluster has cores; when it is also larger than
-    ``SPREAD_MIN_BYTES`` it is spread round-robin over the default
-    parallelism once, right after the scan.  Large tables already scan in
-    many tasks and are left as they are.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if not spread:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _input_bytes(spark, df) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores)
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream.
 
-    A file stream watches a folder, so the folder is read with a glob filter
-    that admits only this table's file(s).  The schema is taken from the
-    batch reader, as file streams do not infer it.
+    A file stream watches a folder.  A table stored as a folder of part files is
+    watched itself; for a table that is a single file, the data folder is watched
+    with a filter that admits only that file.  The schema is taken from the batch
+    reader, as file streams do not infer it.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
