@@ -52,7 +52,7 @@ def changelog(counts: DataFrame, word: str = "word", count: str = "count",
         last.alias("_last"),
         F.explode(F.sequence(F.floor((first - 1) / CHANGELOG_CHUNK).cast("long"),
                              F.floor((last - 1) / CHANGELOG_CHUNK).cast("long"))).alias("_chunk"),
-    )
+    ).repartition("word", "_chunk")
     lo = F.greatest(F.col("_chunk") * CHANGELOG_CHUNK + 1, F.col("_first"))
     hi = F.least(F.col("_chunk") * CHANGELOG_CHUNK + CHANGELOG_CHUNK, F.col("_last"))
     steps = chunks.select("word", F.explode(F.sequence(lo, hi)).alias("step"))

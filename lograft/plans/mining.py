@@ -249,7 +249,8 @@ def template_drift_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = (mined_lines(spark, data_dir)
             .select(service_of_path("path").alias("service"),
-                    F.to_date(day_start(header_ts("line"))).alias("day"), "cluster_key")
+                    F.date_from_unix_date(F.floor(F.unix_seconds(day_start(header_ts("line"))) / 86400).cast("int"))
+                    .alias("day"), "cluster_key")
             .filter(F.col("day").isNotNull()))
     per = rows.groupBy("service", "day", "cluster_key").agg(F.count(F.lit(1)).alias("lines"))
     totals = per.groupBy("service", "day").agg(F.sum("lines").alias("_total"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.operators.ranking import with_running
@@ -21,21 +21,32 @@ from lograft.operators.ranking import with_running
 PUBLISH_PRODUCER_OPTIONS = {"linger.ms": "100", "acks": "1", "batch.size": "100000"}
 
 
+def _stored(spark: SparkSession, folder: str, topic: str) -> DataFrame | None:
+    """Records of ``topic`` already in ``folder``; None if there is no such folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.parquet(folder).where(F.col("topic") == topic)
+
+
 def write_topic(df: DataFrame, topic: str, *, bootstrap_servers: str | None = None,
                 folder: str | None = None, partitions: int = 10, order: str | None = None,
-                producer_options: Mapping[str, str] | None = None, mode: str = "append") -> None:
+                producer_options: Mapping[str, str] = PUBLISH_PRODUCER_OPTIONS, mode: str = "append",
+                after: DataFrame | None = None) -> None:
     """Append ``df``'s ``key`` and ``value`` columns to ``topic``.
 
     Records with the same key go to the same partition, so each key keeps its
     order (``order`` names the column giving it) within its partition.  For
     the folder transport, ``mode="overwrite"`` on a folder per micro-batch
     makes a retried batch replace its own output instead of adding to it.
+    Offsets continue per partition after the records in ``after``, by default
+    those in the folder that is appended to.
     """
     records = df.select("key", "value", *([order] if order else []))
     if bootstrap_servers:
         writer = (records.select("key", "value").write.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
-        for k, v in (producer_options or {}).items():
+        for k, v in producer_options.items():
             writer = writer.option(f"kafka.{k}", v)
         writer.save()
         return
@@ -48,8 +59,16 @@ def write_topic(df: DataFrame, topic: str, *, bootstrap_servers: str | None = No
         staged = staged.withColumn("_order", by[0])
         order = "_order"
     numbered = with_running(staged, ["partition"], [order], F.lit(1).cast("long"), "_n")
+    if after is None and mode == "append":
+        after = _stored(df.sparkSession, folder, topic)
+    start = F.lit(0)
+    if after is not None:
+        # One row per topic partition.
+        taken = {r.partition: r.last + 1 for r in after.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+        for number, first in taken.items():
+            start = F.when(F.col("partition") == number, F.lit(first)).otherwise(start)
     (numbered.select("key", "value", F.lit(topic).alias("topic"), "partition",
-                     (F.col("_n") - 1).alias("offset"), F.current_timestamp().alias("timestamp"),
+                     (start + F.col("_n") - 1).alias("offset"), F.current_timestamp().alias("timestamp"),
                      F.lit(1).alias("timestampType"))
      .write.mode(mode).parquet(folder))
 
@@ -68,6 +87,8 @@ def start_topic_sink(stream: DataFrame, topic: str, checkpoint: str, *, bootstra
                 .option("topic", topic).start())
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        write_topic(batch, topic, folder=f"{folder}/batch={epoch}", order=order, mode="overwrite")
+        earlier = _stored(batch.sparkSession, folder, topic)
+        write_topic(batch, topic, folder=f"{folder}/batch={epoch}", order=order, mode="overwrite",
+                    after=None if earlier is None else earlier.where(F.col("batch") < epoch))
 
     return writer.foreachBatch(sink).start()

@@ -68,6 +68,23 @@ def iter_members(content: bytes, fmt: str) -> Iterator[tuple[str, bytes]]:
                 if len(data) != info.size:
                     raise tarfile.ReadError("unexpected end of data")
                 yield info.name, data
+    if not _ends_whole(content, fmt):
+        raise tarfile.ReadError("the end of the archive is missing")
+
+
+def _ends_whole(content: bytes, fmt: str) -> bool:
+    """Whether a tar ends with its two empty blocks and its gzip stream with a trailer."""
+    tail = content[-1024:]
+    while fmt == TAR_GZ and content:
+        stream = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        tail, data = b"", content
+        while data and not stream.eof:
+            tail = (tail + stream.decompress(data, 1 << 20))[-1024:]
+            data = stream.unconsumed_tail
+        if not stream.eof:
+            return False
+        content = stream.unused_data.lstrip(b"\0")
+    return len(tail) == 1024 and not any(tail)
 
 
 def check(content: bytes) -> tuple[str, str | None]:

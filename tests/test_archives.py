@@ -73,3 +73,22 @@ def test_archive_files_read_in_place(spark, scratch):
            for r in arc.archive_formats(files, spread=False).collect()}
     assert got == {"a.tgz": ("tar.gz", True), "b.zip": ("zip", True), "c.bin": ("unknown", False)}
     assert arc.archive_lines(files, spread=False).count() == 2 * (4 + 3000)
+
+
+def test_no_cut_that_loses_a_member_is_readable():
+    import io
+    import tarfile
+
+    from lograft.sources.archives import check
+
+    for mode in ("w", "w:gz"):
+        whole = io.BytesIO()
+        with tarfile.open(fileobj=whole, mode=mode) as tar:
+            for i in range(3):
+                info = tarfile.TarInfo(f"logs/{i}.log")
+                info.size = 700
+                tar.addfile(info, io.BytesIO(b"line\n" * 140))
+        data = whole.getvalue()
+        assert check(data)[1] is None
+        last = 3 * 1536 if mode == "w" else len(data)
+        assert all(check(data[:n])[1] is not None for n in range(1, last, 7))
