@@ -5,9 +5,11 @@ the whole vocabulary, so a probability costs one lookup per distribution and
 no sum over the vocabulary.  Long texts are scored in overlapping windows: half
 of each window is context only, so every token is scored once.
 
-Words seen in training keep their share of the corpus, less a discount; the
-discounted mass is spread by the attention model, which so decides on rare and
-new words.  As a baseline, words are also scored by their counts alone.
+The attention model predicts the first subword of each word from its context.
+Words seen in training then have their share of all words that begin so, less a
+discount; the discounted mass goes to the spelling that the attention model
+gives the rest of the word, so new words have a probability too.  As a baseline,
+words are also scored by their counts alone.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lograft.llm.common import id_remainder, partitions, read_documents, utf8
+from lograft.llm.common import id_remainder, read_documents, utf8
 from lograft.llm.tokens import shared_encoder, tokenizer_file
 from lograft.session import ship_package, work_dir
 
@@ -52,6 +54,33 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
+@dataclass
+class Scorer:
+    """A trained model as tables with one row per id."""
+
+    query: np.ndarray
+    key: np.ndarray
+    value: np.ndarray
+    own: np.ndarray
+    distance: np.ndarray
+    hidden: np.ndarray
+    mixed: np.ndarray
+
+    def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log10 probability of each target, 0 for padding."""
+        out = np.zeros(targets.shape)
+        for i in range(0, len(inputs), 1024):
+            ids, aims = inputs[i:i + 1024], targets[i:i + 1024]
+            last = ids[:, WINDOW - STEP:]
+            scores = self.query[last] @ self.key[ids].transpose(0, 2, 1)
+            scores += self.distance
+            scores += self.hidden[ids][:, None]
+            shares = softmax(softmax(scores) @ self.value[ids] + self.own[last])
+            p = np.einsum("nsc,nsc->ns", shares, self.mixed[aims])
+            out[i:i + 1024] = np.where(aims >= 0, np.log10(p), 0)
+        return out
+
+
 @dataclass
 class AttentionModel:
     """``mixed`` has the probability of each id (row) in each distribution; id V is padding."""
@@ -73,14 +102,15 @@ class AttentionModel:
         return {"x": x, "q": q, "k": k, "v": v, "place": place, "attention": attention, "hidden": hidden,
                 "shares": softmax(hidden @ w["mix"] + w["bias"])}
 
-    def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Log10 probability of each target, 0 for padding."""
-        out = np.zeros(targets.shape)
-        for i in range(0, len(inputs), 4096):
-            own = targets[i:i + 4096]
-            p = np.einsum("nsc,nsc->ns", self.forward(inputs[i:i + 4096])["shares"], self.mixed[own])
-            out[i:i + 4096] = np.where(own >= 0, np.log10(p), 0)
-        return out
+    def scorer(self) -> Scorer:
+        """For scoring only: each id's projections, multiplied out once."""
+        w, pad = self.weights, len(self.mixed)
+        place = np.arange(WINDOW - STEP, WINDOW)[:, None] - np.arange(WINDOW)
+        hidden = np.zeros(pad + 1, np.float32)
+        hidden[pad] = -1e6
+        return Scorer(w["embed"] @ w["query"] / np.float32(WIDTH ** 0.5), w["embed"] @ w["key"],
+                      w["embed"] @ w["value"] @ w["mix"], w["embed"] @ w["mix"] + w["bias"],
+                      np.where(place < 0, np.float32(-1e9), w["distance"][np.maximum(place, 0)]), hidden, self.mixed)
 
 
 def train(texts: list[np.ndarray], corpus: np.ndarray, steps: int = 1200, batch: int = 256,
@@ -141,16 +171,49 @@ def train(texts: list[np.ndarray], corpus: np.ndarray, steps: int = 1200, batch:
     return model
 
 
-def interpolated(pieces: np.ndarray, sizes: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> float:
-    """Log10 probability of a text from those of its subwords, ``sizes`` of them per token, and its token counts."""
-    upto = np.concatenate(([0.0], np.cumsum(pieces)))
-    ends = np.cumsum(sizes)
-    # A token that the tokenizer drops whole counts as a very rare one.
-    spelled = np.where(sizes > 0, upto[ends] - upto[ends - sizes], -8.0)
+@dataclass
+class WordTable:
+    """Words with their training counts and subword ids; the last entry is the end of a text."""
+
+    counts: np.ndarray
+    sizes: np.ndarray
+    starts: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, packed: list[bytes]) -> WordTable:
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        return cls(counts, sizes, np.cumsum(sizes) - sizes, np.frombuffer(b"".join(packed), "<u4").astype(np.int64))
+
+    def spell(self, words: np.ndarray) -> np.ndarray:
+        """The subword ids of a sequence of words."""
+        sizes = self.sizes[words]
+        skip = np.repeat(self.starts[words] - (np.cumsum(sizes) - sizes), sizes)
+        return self.ids[np.arange(len(skip)) + skip]
+
+
+def word_scores(texts: list[np.ndarray], table: WordTable, scorer: Scorer, begun: np.ndarray,
+                kinds: np.ndarray, total: int) -> np.ndarray:
+    """Log10 probability of every word of ``texts``, each a sequence of entries of ``table`` closed by the end.
+
+    ``begun`` and ``kinds`` count the training words, and the different ones,
+    that begin with each id.
+    """
+    pad, end = len(begun), table.ids[-1:]
+    spelled = [table.spell(t) for t in texts]
+    inputs, targets = (np.concatenate(c) for c in zip(*(windows(np.concatenate([end, s]), pad) for s in spelled)))
+    pieces = scorer.log10_probabilities(inputs, targets)[targets >= 0]
+    words, ids = np.concatenate(texts), np.concatenate(spelled)
+    counts, sizes = table.counts[words], table.sizes[words]
+    upto, ends = np.concatenate(([0.0], np.cumsum(pieces))), np.cumsum(sizes)
+    first = np.minimum(ends - sizes, len(ids) - 1)
+    rest = upto[ends] - upto[first + 1]
+    alike = np.maximum(begun[ids[first]], 1)
+    spread = np.where(begun[ids[first]] > 0, DISCOUNT * kinds[ids[first]] / alike, 1)
     with np.errstate(divide="ignore"):
-        seen = np.log(np.maximum(counts - DISCOUNT, 0) / total)
-    spread = np.log(DISCOUNT * distinct / total) + spelled * np.log(10)
-    return float(np.logaddexp(seen, spread).sum() / np.log(10))
+        known = np.logaddexp(np.log(np.maximum(counts - DISCOUNT, 0) / alike), np.log(spread) + rest * np.log(10))
+    # A word that the tokenizer drops whole has only its count.
+    return np.where(sizes > 0, pieces[first] + known / np.log(10), np.log10((counts + 0.1) / (total + 1)))
 
 
 def _words(text: bytes) -> list[str]:
@@ -175,8 +238,8 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
 
     size = Tokenizer.from_str(tokenizer_json).get_vocab_size()
     end = size - 1
-    total = docs.count()
-    blocks, n = max(1, total // BLOCK_DOCS), partitions(spark)
+    closing = np.array([end], "<u4").tobytes()
+    blocks = max(1, docs.count() // BLOCK_DOCS)
     texts = docs.select("doc_id", utf8("text").alias("text"), held_out.alias("held_out")).withColumn(
         "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
     learned = texts.where(~F.col("held_out"))
@@ -190,60 +253,69 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
         return pd.DataFrame({"block": frame.block.iloc[0] if len(frame) else 0, "word": words,
                              "n": [*counts.values(), *[0] * len(others)]})
 
-    per_word = Window.partitionBy("word")
+    def with_ids(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = shared_encoder(tokenizer_json)
+        for frame in frames:
+            yield frame.assign(ids=[encoder[w] for w in frame.word])
+
     folder = work_dir(spark, "word-counts")
-    (texts.groupBy("block").applyInPandas(block_words, "block int, word string, n long")
-     .select("block", "word", F.sum("n").over(per_word).alias("n"),
-             (F.row_number().over(per_word.orderBy("block")) == 1).alias("once")).write.parquet(folder))
-    words = spark.read.parquet(folder)
-    known = words.where("once and n > 0")
+    texts.groupBy("block").applyInPandas(block_words, "block int, word string, n long").write.parquet(
+        f"{folder}/blocks")
+    in_blocks = spark.read.parquet(f"{folder}/blocks")
+    # Each word is encoded once, however many blocks have it.
+    (in_blocks.groupBy("word").agg(F.sum("n").alias("n"))
+     .mapInPandas(with_ids, "word string, n long, ids binary").write.parquet(f"{folder}/words"))
+    words = spark.read.parquet(f"{folder}/words")
+    known = words.where("n > 0")
     sums = known.agg(F.sum("n").alias("n"), F.count("n").alias("v")).first()
     train_tokens, distinct = (sums.n or 0) + ends, sums.v + (ends > 0)
 
     def count_ids(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, counts = shared_encoder(tokenizer_json), np.zeros(size)
+        counts = np.zeros((3, size))
         for frame in frames:
-            packed = [ids[w] for w in frame.word]
-            times = np.repeat(frame.n.to_numpy(), [len(p) // 4 for p in packed])
-            counts += np.bincount(np.frombuffer(b"".join(packed), "<u4"), times, size)
-        yield pd.DataFrame({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    corpus = np.zeros(size)
-    corpus[end] = ends
-    for row in known.select("word", "n").mapInPandas(count_ids, "id int, n double").groupBy("id").sum("n").collect():
-        corpus[row.id] += row[1]  # one row per id of the vocabulary at most
+            table, n = WordTable.of(frame.n.to_numpy(), frame.ids.tolist()), frame.n.to_numpy()
+            first = table.ids[table.starts[table.sizes > 0]]
+            counts += [np.bincount(table.ids, np.repeat(n, table.sizes), size),
+                       np.bincount(first, n[table.sizes > 0], size), np.bincount(first, minlength=size)]
+        used = np.flatnonzero(counts[0])
+        yield pd.DataFrame({"id": used, "n": counts[0][used], "begun": counts[1][used], "kinds": counts[2][used]})
+
+    corpus, begun, kinds = np.zeros((3, size))
+    corpus[end], begun[end], kinds[end] = ends, ends, ends > 0
+    by_id = known.select("n", "ids").mapInPandas(count_ids, "id int, n double, begun double, kinds double")
+    for row in by_id.groupBy("id").sum("n", "begun", "kinds").collect():  # one row per id of the vocabulary at most
+        corpus[row.id] += row[1]
+        begun[row.id] += row[2]
+        kinds[row.id] += row[3]
 
     share = min(1.0, examples / max(ends, 1))
     sample = learned.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
     encoder = shared_encoder(tokenizer_json)
-    closing = np.array([end], "<u4").tobytes()
-
-    def ids_of(text_words: list[str], encoder=encoder) -> np.ndarray:
-        return np.frombuffer(closing + b"".join(map(encoder.__getitem__, text_words)) + closing, "<u4").astype(np.int64)
-
-    model = train([ids_of(_words(bytes(r.text))) for r in sample.collect()], corpus)
-    sent = spark.sparkContext.broadcast(model)
+    model = train([np.frombuffer(closing + b"".join(encoder[w] for w in _words(bytes(r.text))) + closing, "<u4")
+                   .astype(np.int64) for r in sample.collect()], corpus)
+    sent = spark.sparkContext.broadcast((model.scorer(), begun, kinds))
     scale = np.log10(train_tokens + distinct + 1)
 
-    def score(texts: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        count = dict(zip(counts.word, counts.n))
-        encoder, rows = shared_encoder(tokenizer_json), []
-        for doc_id, text, out in zip(texts.doc_id, texts.text, texts.held_out):
-            split = _words(text)
-            found = np.fromiter(map(count.__getitem__, split), float, len(split))
-            found = np.append(found, ends)
-            pieces = [*map(encoder.__getitem__, split), closing]
-            packed = closing + b"".join(pieces)
-            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-            inputs, targets = windows(np.frombuffer(packed, "<u4").astype(np.int64), size)
-            rows.append((doc_id, out, len(found), int((found > 0).sum()), train_tokens,
-                         float((np.log10(found + 1) - scale).sum()),
-                         interpolated(sent.value.log10_probabilities(inputs, targets).ravel()[:sizes.sum()], sizes,
-                                      found, max(train_tokens, 1), max(distinct, 1))))
-        return pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score",
-                                           "score"])
-
-    return texts.groupBy("block").cogroup(words.select("block", "word", "n").groupBy("block")).applyInPandas(
+    def score(texts: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        scorer, begun, kinds = sent.value
+        place = dict(zip(own.word, range(len(own))))
+        table = WordTable.of(np.append(own.n.to_numpy(np.int64), ends), [*own.ids, closing])
+        parts = []
+        for i in range(0, len(texts), 100):
+            part = texts.iloc[i:i + 100]
+            found = [np.array([*map(place.__getitem__, _words(t)), len(own)]) for t in part.text]
+            starts = np.cumsum([0, *map(len, found[:-1])])
+            counts = table.counts[np.concatenate(found)]
+            parts.append(part[["doc_id", "held_out"]].assign(
+                n_tokens=[*map(len, found)], n_known=np.add.reduceat((counts > 0).astype(np.int64), starts),
+                train_tokens=train_tokens, base_score=np.add.reduceat(np.log10(counts + 1) - scale, starts),
+                score=np.add.reduceat(word_scores(found, table, scorer, begun, kinds, train_tokens), starts)))
+        return pd.concat(parts) if parts else pd.DataFrame(columns=[
+            "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    # A frequent word is in every block; Spark splits such keys of a join.
+    block_tables = in_blocks.select("block", "word").join(words, "word")
+    return texts.groupBy("block").cogroup(block_tables.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double")
 
