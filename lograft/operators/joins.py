@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side, in bytes, that is shipped to every executor.
+BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only if its rows, written as JSON, take at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    as is, so the join falls back to a shuffle join (and AQE may still
-    convert it at run time).
+    A larger side is returned as is, and Spark chooses the join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    row = F.octet_length(F.to_json(F.struct(*df.columns)))
+    return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes else df

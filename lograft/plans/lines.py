@@ -14,7 +14,7 @@ from lograft.operators import words
 from lograft.operators.masking import apply_rules, load_rules
 from lograft.operators.ranking import with_global_rank, with_global_running_sum
 from lograft.plans.store import stored
-from lograft.sources.tables import read_table
+from lograft.sources.tables import read_table, table_path
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +23,8 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with ``seq``, the 1-based rank of (path, line_no), stored once."""
-    return stored(spark, ("numbered_lines", data_dir), lambda: with_global_rank(
-        log_lines(spark, data_dir).select("path", "line_no", "line"), ["path", "line_no"], "seq"),
-        checkpoint=False)
+    return stored(spark, ("numbered_lines",), table_path(data_dir, "log_lines"), lambda: with_global_rank(
+        log_lines(spark, data_dir).select("path", "line_no", "line"), ["path", "line_no"], "seq"))
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from lograft.operators.mining import CREATED, UNCHANGED, WILDCARD, MinerConfig,
 from lograft.operators.ranking import with_global_rank, with_global_running_sum
 from lograft.plans.lines import numbered_lines
 from lograft.plans.store import stored
-from lograft.sources.tables import read_table
+from lograft.sources.tables import read_table, table_path
 
 MINED_COLUMNS = ["seq", "change_type", "cluster_key", "cluster_size", "template", "n_tokens", "route"]
 
@@ -31,9 +31,10 @@ def mined_lines(spark: SparkSession, data_dir: str, config: MinerConfig = MinerC
     """
     def build() -> DataFrame:
         lines = numbered_lines(spark, data_dir).withColumn("message", strip_log_header("line"))
-        return mine_templates(lines, "seq", "message", carry=["path", "line_no", "line", "message"], config=config)
+        return mine_templates(lines, "seq", "message", carry=["path", "line_no", "line"], config=config)
 
-    return stored(spark, ("mined_lines", data_dir, config), build)
+    return (stored(spark, ("mined_lines", config), table_path(data_dir, "log_lines"), build)
+            .withColumn("message", strip_log_header("line")))
 
 
 def clusters(mined: DataFrame) -> DataFrame:
@@ -42,16 +43,16 @@ def clusters(mined: DataFrame) -> DataFrame:
     ``cluster_id`` is the 1-based rank of ``cluster_key``; the ranking runs
     over the clusters only.
     """
-    final = (mined.groupBy("cluster_key")
-             .agg(F.count(F.lit(1)).alias("size"),
-                  F.max_by("template", "seq").alias("template"),
-                  F.first("n_tokens").alias("n_tokens"),
-                  F.first("route").alias("route")))
+    sizes = mined.groupBy("cluster_key").agg(F.max("cluster_size").alias("size"))
+    # A template changes in few lines, so texts are compared for those alone.
+    last = (mined.filter(F.col("change_type") != UNCHANGED).groupBy("cluster_key")
+            .agg(F.max_by(F.struct("template", "n_tokens", "route"), "seq").alias("last")))
+    final = sizes.join(last, "cluster_key").select("cluster_key", "size", "last.*")
     return with_global_rank(final, ["cluster_key"], "cluster_id")
 
 
 def _clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored(spark, ("clusters", data_dir),
+    return stored(spark, ("clusters",), table_path(data_dir, "log_lines"),
                   lambda: clusters(mined_lines(spark, data_dir)))
 
 

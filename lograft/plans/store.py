@@ -1,8 +1,8 @@
-"""Stored intermediate tables shared by the reports of one session.
+"""Intermediate tables shared by the reports of one session.
 
-Mining and numbering are the expensive steps; their results are written once
-(a reliable checkpoint in the shared checkpoint folder) and every report of
-the same input reads the stored rows instead of running the miner again.
+Mining and numbering are the expensive steps.  Their results are written once
+as Parquet in the shared checkpoint folder, and every report of the same input
+reads only the columns it needs.  New or changed input files make a new table.
 """
 
 from __future__ import annotations
@@ -11,23 +11,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lograft.session import materialize
+from lograft.session import work_dir
+from lograft.sources.tables import content_version
 
-_STORED: dict[tuple, DataFrame] = {}
+_STORED: dict[tuple, str] = {}
 
 
-def stored(spark: SparkSession, key: tuple, build: Callable[[], DataFrame],
-           checkpoint: bool = True) -> DataFrame:
-    """Return the stored table for ``key``, building it once.
-
-    ``checkpoint`` writes the result; pass False when ``build`` already
-    returns a cheap plan over checkpointed rows.
-    """
-    full = (spark.sparkContext.applicationId, *key)
+def stored(spark: SparkSession, key: tuple, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``key`` made from the files at path ``source``, built once for each state of them."""
+    full = (spark.sparkContext.applicationId, *key, source, content_version(spark, source))
     if full not in _STORED:
-        df = build()
-        _STORED[full] = materialize(df) if checkpoint else df
-    return _STORED[full]
+        folder = work_dir(spark, str(key[0]))
+        build().write.parquet(folder)
+        _STORED[full] = folder
+    return spark.read.parquet(_STORED[full])
 
 
 def forget(spark: SparkSession) -> None:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lograft.functions.text import rstrip_ws, tokens, utf8_or_null
 from lograft.operators import topics as t
@@ -86,11 +87,15 @@ def mine_templates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/results").select(*MINED_COLUMNS)
 
 
-def topic_template_mining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_topic(src: DataFrame, root: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Topic to miner to topic: each record's result, keyed by service, is
-    published as JSON; undecodable records go to an error folder."""
-    root = work_dir(spark, "topic-mining-job")
-    src = stream_table(spark, data_dir, "log_topic")
+    published as JSON; undecodable records go to an error folder.
+
+    ``src`` is a stream of topic records.  Results, published records, errors,
+    the model and the read positions are kept in ``root``; started again with
+    the same folder, the job goes on where it stopped.  Returns the queries for
+    errors and for mining, which run side by side.
+    """
     msgs = mining_stream.topic_messages(src, APP_TOPIC, strip_header=False).drop("n_tokens")
 
     def publish(results: DataFrame, batch_id: str) -> None:
@@ -105,8 +110,19 @@ def topic_template_mining_job(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("error", t.problem(src))
               .filter(F.col("error").isin("null value", "invalid utf-8"))
               .select(*t.POSITION, "value", "error"))
-    _run(start(errors, f"{root}/errors_checkpoint", path=f"{root}/errors"))
-    _run(mining_batches.start_mine_stream(msgs, root, f"{root}/checkpoint", carry=["service"], on_batch=publish))
+    return [start(errors, f"{root}/errors_checkpoint", path=f"{root}/errors", trigger=trigger),
+            mining_batches.start_mine_stream(msgs, root, f"{root}/checkpoint", carry=["service"], trigger=trigger,
+                                             on_batch=publish)]
+
+
+def topic_template_mining_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Templates of the app topic, mined and published by :func:`mine_topic`.
+
+    ``root`` is the job's folder, a new one by default.
+    """
+    root = root or work_dir(spark, "topic-mining-job")
+    for query in mine_topic(stream_table(spark, data_dir, "log_topic"), root):
+        _run(query)
     return (spark.read.parquet(f"{root}/results")
             .select("seq", "service", "change_type", "cluster_key", "cluster_size", "template"))
 

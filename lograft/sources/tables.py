@@ -14,9 +14,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
+def _file_system(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.getFileStatus(target).isDirectory()
+
+
+def content_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and last change of a table; differs once files are added, removed or replaced."""
+    files, target = _file_system(spark, path)
+    summary = files.getContentSummary(target)
+    return summary.getLength(), summary.getFileCount(), files.getFileStatus(target).getModificationTime()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,

@@ -291,3 +291,29 @@ def test_changelog_job_writes_events_and_quarantine(spark, sf001, scratch):
     assert set(net.values()) == {1}
     q = spark.read.parquet(f"{scratch}/quarantine")
     assert q.columns == ["path", "row_no", "record", "error"] and q.count() > 0
+
+
+def test_publishing_miner_goes_on_after_a_restart(spark, sf001, scratch):
+    schema, inbox, root = _topic_schema(spark, sf001), f"{scratch}/inbox", f"{scratch}/job"
+    _stage_topic(spark, sf001, inbox, range(2))
+    # Made up for the test: a record whose key is not valid UTF-8.
+    odd = (spark.read.parquet(f"{inbox}/piece-1").where("topic = 'app_logs'").limit(1)
+           .withColumn("offset", F.lit(10**9).cast("long")).withColumn("key", F.lit(b"svc\xff"))
+           .withColumn("value", F.lit(b"odd key")))
+    odd.select(*schema.names).write.parquet(f"{inbox}/piece-odd")
+
+    def run():
+        for query in streams.mine_topic(_stream(spark, inbox, schema), root):
+            query.awaitTermination()
+
+    run()
+    _stage_topic(spark, sf001, inbox, range(2, PIECES))
+    run()
+    got = spark.read.parquet(f"{root}/results")
+    texts = (t.dedupe_positions(t.of_topic(spark.read.schema(schema).parquet(f"{inbox}/piece-*"), "app_logs"))
+             .where("value is not null and is_valid_utf8(cast(value as string))"))
+    assert got.count() == got.select("seq").distinct().count() == texts.count()
+    assert [r.service for r in got.where(F.col("seq") >= 10**9 * 65536).collect()] == ["svc\ufffd"]
+    # A cluster founded before the restart keeps growing after it.
+    sizes = got.groupBy("cluster_key").agg(F.max("cluster_size").alias("largest"), F.count("*").alias("n"))
+    assert sizes.where("largest <> n").count() == 0 and got.where("change_type = 'none'").count() > 0

@@ -1,6 +1,7 @@
 """Tables stored as one file or as a folder of part files read alike."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lograft.plans import streams
 from lograft.sources.tables import read_table, stream_table
@@ -20,3 +21,21 @@ def test_streaming_job_equals_single_file(spark, sf001, scratch):
         read_table(spark, sf001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     many, one = (sorted(map(tuple, streams.word_count_stream(spark, d).collect())) for d in (scratch, sf001))
     assert many == one and one
+
+
+def test_reports_include_files_that_arrive_later(spark, sf001, scratch):
+    from lograft.plans import mining
+
+    table = f"{scratch}/log_lines.parquet"
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet").limit(40)
+    lines.write.parquet(table)
+    assert mining.template_catalog(spark, scratch).agg({"size": "sum"}).first()[0] == 40
+    lines.withColumn("path", F.concat(F.lit("later/"), "path")).write.mode("append").parquet(table)
+    assert mining.template_catalog(spark, scratch).agg({"size": "sum"}).first()[0] == 80
+
+
+def test_summary_reads_no_text(spark, sf001):
+    from lograft.plans import mining
+
+    plan = mining.mining_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan and "line:string" not in plan and "template:string" not in plan
