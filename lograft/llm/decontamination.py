@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ from lograft.sources.tables import table_path
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 64
+# Passages times blocks that are summed up at a time.
+TABLE_CELLS = 2_000_000
 SHINGLE = 5
 # Items of one index; a larger benchmark is searched for in several turns.
 INDEX_ITEMS = 50_000
@@ -92,11 +94,24 @@ class ItemIndex:
         self.most = np.zeros(len(self.terms))
         np.maximum.at(self.most, term, weight)
 
+    def _open_cells(self, passage: np.ndarray, term: np.ndarray, blocks: int, least: float) -> np.ndarray:
+        """``passage * blocks + block`` wherever the block's largest weights reach ``least``; passages ascend."""
+        starts = np.flatnonzero(np.diff(passage, prepend=-1))
+        names = passage[starts]
+        step, found = max(1, TABLE_CELLS // blocks), [np.zeros(0, np.int64)]
+        for i in range(0, len(names), step):
+            own = slice(starts[i], starts[i + step] if i + step < len(names) else None)
+            position, block, weight = self.by_block.expand(term[own])
+            row = np.cumsum(np.diff(passage[own], prepend=passage[own][:1]) > 0)[position]
+            cells = np.flatnonzero(np.bincount(row * blocks + block, weight) >= least)
+            found.append(names[i + cells // blocks] * blocks + cells % blocks)
+        return np.concatenate(found)
+
     def search(self, texts: list[list[str]], least: float) -> Iterator[tuple[int, int, float]]:
         """(text number, item number, best score) of the items that a passage of the text scores ``least`` for."""
         step = max(self.longest, 32)  # passages are twice as long, so any item lies whole in one
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        term = np.fromiter((self.terms.get(w, -1) for w in chain.from_iterable(texts)), np.int64, sizes.sum())
+        term = np.fromiter(map(self.terms.get, chain.from_iterable(texts), repeat(-1)), np.int64, sizes.sum())
         text = np.repeat(np.arange(len(texts)), sizes)
         place = np.arange(len(term)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         first = np.cumsum(sizes // step + 1) - (sizes // step + 1)
@@ -108,14 +123,14 @@ class ItemIndex:
         # A word counts once per passage; only passages that could reach the threshold are sorted out so.
         total = int((sizes // step + 1).sum())
         keep = np.bincount(passage, self.most[term], total)[passage] >= least
-        pairs = np.unique(passage[keep] * len(self.terms) + term[keep])
-        passage, term = np.divmod(pairs, max(len(self.terms), 1))
+        pairs = np.sort(passage[keep] * len(self.terms) + term[keep])
+        passage, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(self.terms), 1))
         keep = np.bincount(passage, self.most[term], total)[passage] >= least
         passage, term = passage[keep], term[keep]
         blocks = len(self.items) // BLOCK_ITEMS + 1
-        position, block, weight = self.by_block.expand(term)
-        cells, cell = np.unique(passage[position] * blocks + block, return_inverse=True)
-        open_cells = cells[np.bincount(cell, weight, len(cells)) >= least]
+        open_cells = self._open_cells(passage, term, blocks, least)
+        keep = np.isin(passage, open_cells // blocks)
+        passage, term = passage[keep], term[keep]
         position, item, weight = self.by_item.expand(term)
         at = passage[position] * blocks + item // BLOCK_ITEMS
         keep = np.isin(at, open_cells)
