@@ -10,9 +10,13 @@ start alike at a sample.
 
 1. Neighbouring strings with the same sample form a run.  Runs meet in the
    bucket of their gram, ranked by a hash of all their bytes.  A run equal
-   to one of an earlier document is repeated as a whole.
+   to one of an earlier document is repeated as a whole.  Each task first
+   settles the equal runs of its own documents, so a passage that many documents
+   share sends one run per 32 MB of text.
 2. Runs that only start alike are ties.  Their bytes are fetched and compared
    string by string, again one bucket at a time.
+   Grams that stand in very many places would overfill their bucket; each
+   string around them is a run of its own, in the bucket of all its bytes.
 3. The repeated strings return to their documents, whose other bytes are kept.
 
 Runs and texts travel as compressed Arrow batches, one row per task and target.
@@ -39,7 +43,9 @@ _RANDOM = np.random.default_rng(42)
 _BYTES = _RANDOM.integers(1, 2**63, 256, np.uint64)
 _BASE = int(_RANDOM.integers(1, 2**62)) * 2 + 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_TEXTS, _RUNS = 1, 0
+_RUNS, _TEXTS, _TIES, _SETTLED = range(4)
+# Share of the documents in which frequent grams are counted; it only decides where runs meet.
+_COUNTED = 64
 _ROUTED = "target int, kind int, payload binary"
 
 
@@ -90,6 +96,21 @@ def runs_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return first, count, (grams[sample[first].astype(np.int64)] >> np.uint64(32)).astype(np.uint32), whole
 
 
+def split_runs(data: np.ndarray, length: int, runs: tuple[np.ndarray, ...], frequent: np.ndarray) -> tuple:
+    """``runs`` of a text, those at a gram of ``frequent`` (sorted) as runs of one string each."""
+    first, count, gram, whole = runs
+    at = np.minimum(np.searchsorted(frequent, gram), len(frequent) - 1)
+    split = frequent[at] == gram
+    if not split.any():
+        return runs
+    sizes = count[split]
+    single = np.arange(sizes.sum()) + np.repeat(first[split] - (np.cumsum(sizes) - sizes), sizes)
+    hashes = string_hashes(data, length)[single]
+    own = ((hashes ^ hashes >> np.uint64(29)) * _MIX >> np.uint64(32)).astype(np.uint32)
+    return tuple(np.concatenate((old[~split], new)) for old, new in
+                 zip(runs, (single, np.ones(len(single), count.dtype), own, hashes)))
+
+
 def _pack(columns: dict[str, object]) -> bytes:
     batch = pa.RecordBatch.from_pydict(columns)
     sink = pa.BufferOutputStream()
@@ -163,12 +184,29 @@ def _texts_with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, i
             yield d, c, text, tuple(r[a:b] for r in runs)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def frequent_grams(keyed: DataFrame, length: int, places: int) -> np.ndarray:
+    """Grams sampled in about ``places`` places or more, sorted: at most one for every ``places`` runs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                for start in range(0, len(text) - length + 1, PART):
+                    gram = runs_of(np.frombuffer(text, np.uint8)[start:start + PART + length - 1], length)[2]
+                    grams, n = np.unique(gram, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"gram": grams.astype(np.int64), "n": n})
+
+    some = keyed.where(F.pmod(F.xxhash64("doc", F.length("text")), F.lit(_COUNTED)) == 0).select("text")
+    counts = some.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") * _COUNTED >= places).select("gram").toPandas()
+    return np.sort(found["gram"].to_numpy().astype(np.uint32))
+
+
+def remove_repeats(docs: DataFrame, length: int = 50, frequent: int = 1_000_000) -> DataFrame:
     """Remove every byte covered by ``length`` bytes that an earlier document has too.
 
     ``docs`` needs doc_id and text; NULL texts count as empty and a NULL id as
     smaller than all others.  Repeats within a document, or between rows with the
     same id, stay.  Strings are judged on the input, not on what is left.
+    Grams in about ``frequent`` places or more are spread over all buckets.
     Returns one row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans (runs
     of removed bytes), text_crc32 (tells apart rows under one id) and kept (binary,
     the other bytes in order).
@@ -180,6 +218,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     n = partitions(spark)
     keyed = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).cast("long").alias("doc"), utf8("text").alias("text"))
 
+    hot = spark.sparkContext.broadcast(frequent_grams(keyed, length, frequent))
+
     def rows(batches: Iterator[pa.RecordBatch], size: int = 32 << 20) -> Iterator[list[tuple[int, int, bytes]]]:
         held, total = [], 0
         for batch in batches:
@@ -204,19 +244,32 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             found = []
             for doc, check, text in held:
                 for start in range(0, len(text) - length + 1, PART):
-                    first, count, gram, whole = runs_of(
-                        np.frombuffer(text, np.uint8)[start:start + PART + length - 1], length)
+                    data = np.frombuffer(text, np.uint8)[start:start + PART + length - 1]
+                    runs = runs_of(data, length)
+                    first, count, gram, whole = split_runs(data, length, runs, hot.value) if len(hot.value) else runs
                     found.append((np.full(len(first), doc), np.full(len(first), check, np.uint32),
                                   (first + start).astype(np.int32), count.astype(np.int32), gram, whole))
             if found:
                 doc, check, first, count, gram, whole = map(np.concatenate, zip(*found))
-                yield from _route(_RUNS, gram % n, {"doc": doc, "check": check, "first": first, "count": count,
-                                                    "gram": gram, "whole": whole})
+                order = np.lexsort((doc, whole))
+                new = np.append(True, (np.diff(whole[order]) != 0) | (np.diff(gram[order]) != 0))
+                settled = np.zeros(len(doc), bool)
+                settled[order] = doc[order] > doc[order][new][np.cumsum(new) - 1]
+                columns = {"doc": doc, "check": check, "first": first, "count": count, "gram": gram, "whole": whole}
+                yield from _route(_RUNS, gram[~settled] % n, {k: v[~settled] for k, v in columns.items()})
+                if settled.any():
+                    gone = {k: columns[k][settled] for k in ("doc", "check", "first", "count")}
+                    yield from _route(_SETTLED, _home(gone["doc"], gone["check"], n),
+                                      gone | {"gram": np.zeros(len(gone["doc"]), np.uint32)})
 
     def bucketwise(settle: Callable) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, tables = None, []
-            for target, _, table in _per_target(batches):
+            for target, kind, table in _per_target(batches):
+                if kind == _SETTLED:
+                    yield from _route(_RUNS, np.full(len(table), target), dict(zip(
+                        table.column_names, (c.to_numpy() for c in table.columns))))
+                    continue
                 if target != at and tables:
                     yield from settle(tables)
                     tables = []
@@ -227,7 +280,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return run
 
     def rank(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
-        """Settle equal runs; kind 0: repeated as a whole, kind 2: ties to be compared."""
+        """Settle equal runs; those repeated as a whole, and ties to be compared."""
         doc, gram, whole = _columns(tables, "doc", "gram", "whole")
         order = np.lexsort((doc, whole, gram))
         doc, gram, whole = doc[order], gram[order], whole[order]
@@ -240,7 +293,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         spread = (np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts))[of_gram]
         repeated, tied = doc > earliest, (doc == earliest) & (kinds > 1) & spread
         rest = _columns(tables, "check", "first", "count")
-        for kind, chosen in ((_RUNS, repeated), (2, tied)):
+        for kind, chosen in ((_RUNS, repeated), (_TIES, tied)):
             own = order[chosen]
             columns = {"doc": doc[chosen], "gram": gram[chosen],
                        **{k: v[own] for k, v in zip(("check", "first", "count"), rest)}}
@@ -331,7 +384,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = keyed.mapInArrow(pack_texts, _ROUTED)
     ranked = materialize(_meet(n, keyed.mapInArrow(sample, _ROUTED)).mapInArrow(bucketwise(rank), _ROUTED))
     repeated = ranked.where(F.col("kind") == _RUNS)
-    ties = ranked.where("kind = 2").withColumn("kind", F.lit(_RUNS))
+    ties = ranked.where(F.col("kind") == _TIES).withColumn("kind", F.lit(_RUNS))
     compared = _meet(n, _meet(n, texts, ties).mapInArrow(fetch, _ROUTED)).mapInArrow(bucketwise(compare), _ROUTED)
     return _meet(n, texts, repeated, compared).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, text_crc32 long, kept binary")

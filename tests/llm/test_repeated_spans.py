@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from lograft.llm import repeated_spans
 from lograft.llm.repeated_spans import remove_repeats
 
 
@@ -24,7 +27,9 @@ def key(row):
     return (-1 if row[0] is None else row[0], row[4])
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("frequent", [1_000_000, 1])
+def test_equals_brute_force(spark, frequent, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_COUNTED", 1)
     rng = random.Random(7)
     words = ["the", "of", "straße", "ing", "数据", "aaaa", "b"]
     passages = [" ".join(rng.choices(words, k=rng.randint(8, 40))) for _ in range(12)]
@@ -33,7 +38,7 @@ def test_equals_brute_force(spark):
     rows += [(3, passages[0] * 2), (3, passages[0] * 2), (None, passages[1]), (70, None), (71, ""), (72, "x" * 400),
              (73, "x" * 90), (74, passages[1]), (75, rows[5][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = sorted((tuple(r[:4]) + (bytes(r.kept),) for r in remove_repeats(docs, 50).collect()), key=key)
+    got = sorted((tuple(r[:4]) + (bytes(r.kept),) for r in remove_repeats(docs, 50, frequent).collect()), key=key)
     assert got == sorted(brute(rows, 50), key=key)
 
 
