@@ -8,20 +8,27 @@ of each window is context only, so every token is scored once.
 The attention model predicts the first subword of each word from its context.
 Words seen in training then have their share of all words that begin so, less a
 discount; the discounted mass goes to the spelling that the attention model
-gives the rest of the word, so new words have a probability too.  As a baseline,
-words are also scored by their counts alone.
+gives the rest of the word, so new words have a probability too.  A second head
+looks evenly at all earlier words of the text, however far back, and copies one.
+As a baseline, words are also scored by their counts alone.
+
+Texts are scored in blocks as numbers of their block's words, so that each task
+needs the counts and subwords of those words only.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lograft.llm.common import id_remainder, read_documents, utf8
 from lograft.llm.tokens import shared_encoder, tokenizer_file
@@ -31,8 +38,12 @@ WINDOW, STEP = 16, 8
 WIDTH, MIXTURES = 16, 16
 # Taken from each word count for the attention model to spread (absolute discounting).
 DISCOUNT = 0.75
-# Documents per block that is scored at a time.
-BLOCK_DOCS = 4000
+# Share of the head that copies an earlier word of the text.
+COPY = 0.15
+# Bytes of text per block that is scored at a time.
+BLOCK_BYTES = 16 << 20
+CODED_FIELDS = pa.schema([("block", pa.int64()), ("word", pa.string()), ("at", pa.int32()), ("n", pa.int64()),
+                          ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary())])
 
 
 def windows(ids: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,6 +227,55 @@ def word_scores(texts: list[np.ndarray], table: WordTable, scorer: Scorer, begun
     return np.where(sizes > 0, pieces[first] + known / np.log(10), np.log10((counts + 0.1) / (total + 1)))
 
 
+def with_copies(texts: list[np.ndarray], scores: np.ndarray) -> np.ndarray:
+    """Scores of all words of ``texts`` in which each word may also be a copy of an earlier one."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    starts = np.cumsum(sizes) - sizes
+    text, words = np.repeat(np.arange(len(texts)), sizes), np.concatenate(texts)
+    key = text * (int(words.max()) + 1) + words
+    order = np.argsort(key, kind="stable")
+    new = np.append(True, np.diff(key[order]) != 0)
+    nth = np.arange(len(key))
+    earlier = np.empty(len(key))
+    earlier[order] = nth - np.maximum.accumulate(np.where(new, nth, 0))
+    before = nth - starts[text]
+    with np.errstate(divide="ignore"):
+        copied = np.log10(COPY * earlier / np.maximum(before, 1))
+    kept = np.log10(1 - COPY) + scores
+    high = np.maximum(copied, kept)
+    return np.where(before > 0, high + np.log10(10 ** (copied - high) + 10 ** (kept - high)), scores)
+
+
+def code_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: a row per word with its number and training count, and a row per text with its word numbers."""
+    block, held, size = TaskContext.get().partitionId() << 32, [], 0
+
+    def coded() -> Iterator[pa.RecordBatch]:
+        numbers: dict[bytes, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        codes = [np.array([*map(numbers.__getitem__, text.lower().split())], "<i4") for _, text, _ in held]
+        learned = [c for c, (_, _, out) in zip(codes, held) if not out]
+        counts = np.bincount(np.concatenate(learned), minlength=len(numbers)) if learned else np.zeros(len(numbers))
+        docs, _, outs = zip(*held)
+        for columns in ({"word": [w.decode() for w in numbers], "at": np.arange(len(numbers)), "n": counts},
+                        {"doc_id": docs, "held_out": outs, "codes": [c.tobytes() for c in codes]}):
+            rows = len(next(iter(columns.values())))
+            columns["block"] = np.full(rows, block)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(rows, f.type)
+                for f in CODED_FIELDS], schema=CODED_FIELDS)
+
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "held_out"))):
+            held.append(row)
+            size += len(row[1])
+            if size >= BLOCK_BYTES:
+                yield from coded()
+                block, held, size = block + 1, [], 0
+    if held:
+        yield from coded()
+
+
 def _words(text: bytes) -> list[str]:
     """Words between ASCII white space, A-Z in lower case."""
     return [w.decode() for w in text.lower().split()]
@@ -239,19 +299,7 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
     size = Tokenizer.from_str(tokenizer_json).get_vocab_size()
     end = size - 1
     closing = np.array([end], "<u4").tobytes()
-    blocks = max(1, docs.count() // BLOCK_DOCS)
-    texts = docs.select("doc_id", utf8("text").alias("text"), held_out.alias("held_out")).withColumn(
-        "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    learned = texts.where(~F.col("held_out"))
-    ends = learned.count()
-
-    def block_words(frame: pd.DataFrame) -> pd.DataFrame:
-        counts, others = Counter(), set()
-        for text, out in zip(frame.text, frame.held_out):
-            others.update(_words(text)) if out else counts.update(_words(text))
-        words = [*counts, *(others := others.difference(counts))]
-        return pd.DataFrame({"block": frame.block.iloc[0] if len(frame) else 0, "word": words,
-                             "n": [*counts.values(), *[0] * len(others)]})
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), held_out.alias("held_out"))
 
     def with_ids(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = shared_encoder(tokenizer_json)
@@ -259,9 +307,11 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
             yield frame.assign(ids=[encoder[w] for w in frame.word])
 
     folder = work_dir(spark, "word-counts")
-    texts.groupBy("block").applyInPandas(block_words, "block int, word string, n long").write.parquet(
-        f"{folder}/blocks")
-    in_blocks = spark.read.parquet(f"{folder}/blocks")
+    schema = from_arrow_schema(CODED_FIELDS)
+    texts.mapInArrow(code_texts, schema).write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    in_blocks, coded_texts = (spark.read.schema(schema).parquet(f"{folder}/blocks").where(f"{c} IS NOT NULL")
+                              for c in ("word", "codes"))
+    ends = coded_texts.where("NOT held_out").count()
     # Each word is encoded once, however many blocks have it.
     (in_blocks.groupBy("word").agg(F.sum("n").alias("n"))
      .mapInPandas(with_ids, "word string, n long, ids binary").write.parquet(f"{folder}/words"))
@@ -289,33 +339,35 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
         kinds[row.id] += row[3]
 
     share = min(1.0, examples / max(ends, 1))
-    sample = learned.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
+    sample = texts.where(~F.col("held_out")).where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
     encoder = shared_encoder(tokenizer_json)
     model = train([np.frombuffer(closing + b"".join(encoder[w] for w in _words(bytes(r.text))) + closing, "<u4")
                    .astype(np.int64) for r in sample.collect()], corpus)
     sent = spark.sparkContext.broadcast((model.scorer(), begun, kinds))
     scale = np.log10(train_tokens + distinct + 1)
 
-    def score(texts: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+    def score(texts: pa.Table, own: pa.Table) -> pa.Table:
         scorer, begun, kinds = sent.value
-        place = dict(zip(own.word, range(len(own))))
-        table = WordTable.of(np.append(own.n.to_numpy(np.int64), ends), [*own.ids, closing])
+        own = own.sort_by("at")
+        table = WordTable.of(np.append(own["n"].to_numpy(), ends), [*own["ids"].to_pylist(), closing])
         parts = []
         for i in range(0, len(texts), 100):
-            part = texts.iloc[i:i + 100]
-            found = [np.array([*map(place.__getitem__, _words(t)), len(own)]) for t in part.text]
-            starts = np.cumsum([0, *map(len, found[:-1])])
-            counts = table.counts[np.concatenate(found)]
-            parts.append(part[["doc_id", "held_out"]].assign(
-                n_tokens=[*map(len, found)], n_known=np.add.reduceat((counts > 0).astype(np.int64), starts),
-                train_tokens=train_tokens, base_score=np.add.reduceat(np.log10(counts + 1) - scale, starts),
-                score=np.add.reduceat(word_scores(found, table, scorer, begun, kinds, train_tokens), starts)))
-        return pd.concat(parts) if parts else pd.DataFrame(columns=[
-            "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            found = [np.append(np.frombuffer(c, "<i4"), len(own)) for c in texts["codes"][i:i + 100].to_pylist()]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            starts, counts = np.cumsum(sizes) - sizes, table.counts[np.concatenate(found)]
+            scores = with_copies(found, word_scores(found, table, scorer, begun, kinds, train_tokens))
+            parts.append((sizes, np.add.reduceat((counts > 0).astype(np.int64), starts),
+                          np.full(len(found), train_tokens), np.add.reduceat(np.log10(counts + 1) - scale, starts),
+                          np.add.reduceat(scores, starts)))
+        columns = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0)] * 5
+        types = [pa.int64()] * 3 + [pa.float64()] * 2
+        return pa.table([texts["doc_id"], texts["held_out"], *(pa.array(c).cast(t) for c, t in zip(columns, types))],
+                        ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # A frequent word is in every block; Spark splits such keys of a join.
-    block_tables = in_blocks.select("block", "word").join(words, "word")
-    return texts.groupBy("block").cogroup(block_tables.groupBy("block")).applyInPandas(
+    tables = in_blocks.select("block", "at", "word").join(words, "word").select("block", "at", "n", "ids")
+    return coded_texts.select("block", "doc_id", "held_out", "codes").groupBy("block").cogroup(
+        tables.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double")
 

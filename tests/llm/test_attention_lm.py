@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lograft.llm.attention_lm import STEP, WINDOW, WordTable, score_texts, train, windows
+from lograft.llm.attention_lm import COPY, STEP, WINDOW, WordTable, score_texts, train, windows, with_copies
 from lograft.llm.tokens import tokenizer_file
 
 
@@ -39,6 +39,14 @@ def test_word_table_spells_words_in_order():
     assert table.spell(np.array([2, 0, 1, 0])).tolist() == [9, 5, 6, 5, 6]
 
 
+def test_copies_of_earlier_words():
+    texts = [np.array([4, 2, 4, 4, 9]), np.array([4, 9])]
+    scores = np.log10([0.1, 0.2, 0.1, 0.1, 0.3, 0.1, 0.3])
+    copied = [None, 0, 1 / 2, 2 / 3, 0, None, 0]
+    want = [10 ** s if c is None else (1 - COPY) * 10 ** s + COPY * c for s, c in zip(scores, copied)]
+    assert np.allclose(10 ** with_copies(texts, scores), want)
+
+
 def test_scores_of_small_and_odd_rows(spark):
     # Made-up texts: empty, NULL, white space only, repeated rows, a control character as a word, a very long word.
     texts = [(1, "The cat sat. the CAT"), (2, None), (3, ""), (4, " \t\n"), (5, "the cat sat."), (5, "the cat sat."),
