@@ -5,17 +5,17 @@ task.  A leaf holding a large share of all lines (one message shape can be a
 third of a log) would then bound the whole run.  Such a leaf is cut into
 chunks of consecutive lines and mined speculatively:
 
-* Each round mines the remaining chunks in parallel, every chunk starting
-  from the state at the end of the last exact chunk.
+* Each round mines the next chunks in parallel, every chunk starting from the
+  state at the end of the last exact chunk.
 * The first remaining chunk is always exact.  Every later chunk is exact as
   long as no chunk before it changed the state (created a cluster or
   changed a template), because its true starting state is then the same.
   So a round accepts all chunks up to and including the first chunk with a
   change, and the next round starts from that chunk's final state.
-* Once a leaf's templates have settled, which real logs do quickly, one
-  round accepts all its remaining chunks.  After ``max_rounds`` rounds the
-  rest of the leaf is mined serially from the last exact state, so the
-  result always equals the serial result.
+* A round tries one chunk at first, and 16 times as many whenever all that it
+  tried were exact, so a leaf whose templates have settled, as those of real
+  logs do quickly, takes few rounds.  A leaf that keeps changing goes on chunk
+  by chunk; no task ever holds more than one chunk of it.
 
 Starting states travel as rows: they are joined to every chunk and sorted
 ahead of its lines, so nothing passes through the driver.  Chunk numbers
@@ -26,6 +26,7 @@ by many tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -154,20 +155,21 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
 
     accepted: list[DataFrame] = []
     finals: list[DataFrame] = []
-    remaining, states = lines, initial_states
-    for round_no in range(config.max_rounds):
-        if remaining.limit(1).count() == 0:
+    # Last exact chunk per hot leaf; a hot leaf holds millions of lines, so there are few.
+    done = materialize(lines.select(*leaf_cols).distinct().withColumn("_upto", F.lit(-1).cast("long")))
+    states, ahead = initial_states, 1
+    for round_no in count():
+        todo = lines.join(F.broadcast(done), leaf_cols).filter(
+            (F.col("_chunk") > F.col("_upto")) & (F.col("_chunk") <= F.col("_upto") + ahead)).drop("_upto")
+        if todo.isEmpty():
             break
-        todo = remaining
-        if round_no == 0:
-            first = remaining.groupBy(*leaf_cols).agg(F.min("_chunk").alias("_first"))
-            todo = remaining.join(F.broadcast(first), leaf_cols).filter(
-                F.col("_chunk") == F.col("_first")).drop("_first")
         mined = mine(todo, states)
         cut = materialize(
             mined.filter(F.col("_kind") == _CHUNK).groupBy(*leaf_cols)
-            .agg(F.coalesce(F.min(F.when(F.col("_changed"), F.col("_chunk"))), F.max("_chunk")).alias("_upto")))
-        # cut has one row per hot leaf.
+            .agg(F.coalesce(F.min(F.when(F.col("_changed"), F.col("_chunk"))), F.max("_chunk")).alias("_upto"),
+                 F.max("_chunk").alias("_tried")))
+        ahead = ahead * 16 if cut.filter(F.col("_upto") < F.col("_tried")).isEmpty() else 1
+        cut = cut.drop("_tried")
         with_cut = mined.join(F.broadcast(cut), leaf_cols)
         kept = with_cut.filter((F.col("_kind") == _LINE) & (F.col("_chunk") <= F.col("_upto")))
         # Every chunk of a round started from the same sizes; add the lines
@@ -187,16 +189,7 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
                              .withColumn("cluster_size", F.col("cluster_size") + F.coalesce("_plus", F.lit(0)))
                              .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl"))
         finals.append(states.withColumn("_round", F.lit(round_no)))
-        # A filter of the stored chunked lines against one row per leaf:
-        # cheap to recompute, so the remaining lines are never rewritten.
-        left = remaining.join(F.broadcast(cut), leaf_cols, "left")
-        remaining = left.filter(F.col("_upto").isNull() | (F.col("_chunk") > F.col("_upto"))).drop("_upto")
-    if remaining.limit(1).count():
-        serial = mine(remaining.withColumn("_chunk", F.lit(0).cast("long")), states)
-        accepted.append(serial.filter(F.col("_kind") == _LINE).select(*result_cols))
-        finals.append(serial.filter(F.col("_kind") == _STATE)
-                      .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl")
-                      .withColumn("_round", F.lit(config.max_rounds)))
+        done = materialize(done.unionByName(cut).groupBy(*leaf_cols).agg(F.max("_upto").alias("_upto")))
     out = accepted[0]
     for df in accepted[1:]:
         out = out.unionByName(df)

@@ -50,7 +50,6 @@ class MinerConfig:
     # divided by the number of partitions.
     hot_leaf_min_lines: int = 2_000_000
     chunk_lines: int = 500_000
-    max_rounds: int = 4
 
     def threshold(self) -> Fraction:
         return Fraction(str(self.similarity))

@@ -51,23 +51,32 @@ def detect_format(content: bytes) -> str:
     return TAR if _is_tar_header(content) else UNKNOWN
 
 
-def iter_members(content: bytes, fmt: str) -> Iterator[tuple[str, bytes]]:
-    """(name, bytes) of each regular-file member, in archive order."""
+def _pieces(member, size: int) -> Iterator[bytes]:
+    """The bytes of an open member, about a megabyte at a time."""
+    while piece := member.read(1 << 20):
+        size -= len(piece)
+        yield piece
+    if size:
+        raise tarfile.ReadError("unexpected end of data")
+
+
+def iter_members(content: bytes, fmt: str) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """(name, pieces of its bytes) of each regular-file member, in archive order.
+
+    The pieces of a member must be read before the next member.
+    """
     if fmt == ZIP:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             for info in zf.infolist():
                 if not info.is_dir():
-                    yield info.filename, zf.read(info)
+                    with zf.open(info) as member:
+                        yield info.filename, _pieces(member, info.file_size)
         return
     mode = "r|gz" if fmt == TAR_GZ else "r|"
     with tarfile.open(fileobj=io.BytesIO(content), mode=mode) as tf:
         for info in tf:
             if info.isfile():
-                f = tf.extractfile(info)
-                data = f.read() if f is not None else b""
-                if len(data) != info.size:
-                    raise tarfile.ReadError("unexpected end of data")
-                yield info.name, data
+                yield info.name, _pieces(tf.extractfile(info), info.size)
     if not _ends_whole(content, fmt):
         raise tarfile.ReadError("the end of the archive is missing")
 
@@ -93,23 +102,28 @@ def check(content: bytes) -> tuple[str, str | None]:
     if fmt == UNKNOWN:
         return fmt, "not a zip or tar archive"
     try:
-        for _ in iter_members(content, fmt):
-            pass
+        for _, pieces in iter_members(content, fmt):
+            for _ in pieces:
+                pass
     except (tarfile.TarError, zipfile.BadZipFile, EOFError, OSError, zlib.error, ValueError) as exc:
         return fmt, f"unreadable {fmt}: {type(exc).__name__}: {exc}"
     return fmt, None
 
 
-def split_lines(data: bytes) -> list[str]:
+def split_lines(pieces: Iterator[bytes]) -> Iterator[str]:
     """Lines of a member: UTF-8, split at '\\n' with the '\\n' removed; a final
     '\\n' adds no empty line."""
-    if not data:
-        return []
-    text = data.decode("utf-8", "replace")
-    parts = text.split("\n")
-    if text.endswith("\n"):
-        parts.pop()
-    return parts
+    begun: list[bytes] = []
+    for piece in pieces:
+        first, *more = piece.split(b"\n")
+        begun.append(first)
+        if more:
+            yield b"".join(begun).decode("utf-8", "replace")
+            for line in more[:-1]:
+                yield line.decode("utf-8", "replace")
+            begun = more[-1:]
+    if rest := b"".join(begun):
+        yield rest.decode("utf-8", "replace")
 
 
 FORMAT_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("format", T.StringType()),
@@ -139,8 +153,11 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             fmt, reason = check(content)
             if reason is not None:
                 continue
-            for name, data in iter_members(content, fmt):
-                rows.append((path, fmt, name, len(data), len(split_lines(data))))
+            for name, pieces in iter_members(content, fmt):
+                size, lines, last = 0, 0, b"\n"
+                for piece in pieces:
+                    size, lines, last = size + len(piece), lines + piece.count(b"\n"), piece[-1:]
+                rows.append((path, fmt, name, size, lines + (last != b"\n")))
         yield pd.DataFrame(rows, columns=["archive", "format", "member", "bytes", "lines"])
 
 
@@ -152,8 +169,8 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if reason is not None:
                 continue
             buf: list[tuple] = []
-            for name, data in iter_members(content, fmt):
-                for i, line in enumerate(split_lines(data), start=1):
+            for name, pieces in iter_members(content, fmt):
+                for i, line in enumerate(split_lines(pieces), start=1):
                     buf.append((path, name, i, line))
                     if len(buf) >= _ROWS_PER_BATCH:
                         yield pd.DataFrame(buf, columns=["archive", "member", "line_no", "line"])

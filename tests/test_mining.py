@@ -127,8 +127,8 @@ def test_changes_report_running_cluster_count(spark, sf001):
     assert got == expect
 
 
-@pytest.mark.parametrize("chunk,rounds", [(7, 3), (25, 1), (40, 6)])
-def test_hot_leaf_chunks_equal_serial(spark, chunk, rounds):
+@pytest.mark.parametrize("chunk", [7, 25, 40])
+def test_hot_leaf_chunks_equal_serial(spark, chunk):
     # Made-up messages: one big leaf whose templates keep changing late, plus small leaves.
     msgs = []
     for i in range(300):
@@ -138,7 +138,7 @@ def test_hot_leaf_chunks_equal_serial(spark, chunk, rounds):
             msgs.append("disk full")
         else:
             msgs.append(f"job alpha ended code {i % 4 if i > 150 else 0} now")
-    cfg = MinerConfig(hot_leaf_min_lines=20, chunk_lines=chunk, max_rounds=rounds)
+    cfg = MinerConfig(hot_leaf_min_lines=20, chunk_lines=chunk)
     got = _mine_rows(spark, msgs, config=cfg, partitions=4)
     want = mine(msgs)
     assert [(r["seq"], r["change_type"], r["cluster_key"], r["cluster_size"], r["template"]) for r in got] == [
@@ -152,7 +152,7 @@ def test_hot_leaves_on_log_lines_equal_serial(spark, sf001):
     rows = _log_rows(sf001)
     want = mine([strip_header(r[2]) for r in rows])
     lines = numbered_lines(spark, sf001).withColumn("message", strip_log_header("line"))
-    cfg = MinerConfig(hot_leaf_min_lines=30, chunk_lines=20, max_rounds=3)
+    cfg = MinerConfig(hot_leaf_min_lines=30, chunk_lines=20)
     got = mine_templates(lines, "seq", "message", config=cfg, num_partitions=4).orderBy("seq").collect()
     assert [(g["seq"], g["change_type"], g["cluster_key"], g["cluster_size"], g["template"]) for g in got] == [
         (w["seq"], w["change_type"], w["cluster_key"], w["cluster_size"], w["template"]) for w in want]

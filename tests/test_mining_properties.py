@@ -17,7 +17,7 @@ _message = st.lists(_word, min_size=0, max_size=5).map(" ".join)
 @given(st.lists(_message, min_size=1, max_size=60), st.integers(min_value=1, max_value=5),
        st.booleans())
 def test_sharded_equals_serial(spark, messages, partitions, chunked):
-    cfg = (MinerConfig(max_routes=2, hot_leaf_min_lines=3, chunk_lines=4, max_rounds=2) if chunked
+    cfg = (MinerConfig(max_routes=2, hot_leaf_min_lines=3, chunk_lines=4) if chunked
            else MinerConfig(max_routes=2))
     df = spark.createDataFrame([(i + 1, m) for i, m in enumerate(messages)], "seq long, message string")
     got = sorted(tuple(r) for r in mine_templates(df, config=cfg, num_partitions=partitions).select(

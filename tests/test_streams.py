@@ -205,7 +205,7 @@ def test_leaf_parallel_stream_miner_with_restart_equals_serial(spark, sf001, scr
     from lograft.operators.mining import MinerConfig
     from lograft.streaming import mining_batches
 
-    config = MinerConfig(hot_leaf_min_lines=10, chunk_lines=15, max_rounds=2) if cfg else None
+    config = MinerConfig(hot_leaf_min_lines=10, chunk_lines=15) if cfg else None
     schema = _topic_schema(spark, sf001)
     inbox = f"{scratch}/inbox"
     _stage_topic(spark, sf001, inbox, range(2))
