@@ -18,7 +18,7 @@ from lograft.functions.text import rstrip_ws, tokens, utf8_or_null
 from lograft.operators import topics as t
 from lograft.session import work_dir
 from lograft.sinks import rolling_text
-from lograft.sinks.topics import write_topic
+from lograft.sinks.topics import write_topic_batch
 from lograft.sources.tables import read_table, stream_table
 from lograft.streaming import mining as mining_stream
 from lograft.streaming import mining_batches
@@ -103,8 +103,7 @@ def mine_topic(src: DataFrame, root: str, trigger: dict | None = None) -> list[S
                           {"ignoreNullFields": "false"})
         out = results.select(F.encode("service", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"),
                              "seq")
-        write_topic(out, "mined_templates", folder=f"{root}/output_topic/batch={batch_id}", order="seq",
-                    mode="overwrite")
+        write_topic_batch(out, "mined_templates", f"{root}/output_topic", int(batch_id), order="seq")
 
     errors = (t.dedupe_positions(t.of_topic(src, APP_TOPIC))
               .withColumn("error", t.problem(src))

@@ -22,11 +22,23 @@ PUBLISH_PRODUCER_OPTIONS = {"linger.ms": "100", "acks": "1", "batch.size": "1000
 
 
 def _stored(spark: SparkSession, folder: str, topic: str) -> DataFrame | None:
-    """Records of ``topic`` already in ``folder``; None if there is no such folder."""
+    """Positions of ``topic`` already in ``folder``; None if there is no such folder."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
-    return spark.read.parquet(folder).where(F.col("topic") == topic)
+    # The schema is given, since a write that broke off may have left a folder without files.
+    return (spark.read.schema("topic string, partition int, offset long, batch long").parquet(folder)
+            .where(F.col("topic") == topic))
+
+
+def write_topic_batch(df: DataFrame, topic: str, folder: str, batch: int, order: str | None = None) -> None:
+    """Write one micro-batch to its own folder below ``folder``, after the offsets of earlier ones.
+
+    A retried batch replaces its own records.
+    """
+    earlier = _stored(df.sparkSession, folder, topic)
+    write_topic(df, topic, folder=f"{folder}/batch={batch}", order=order, mode="overwrite",
+                after=None if earlier is None else earlier.where(F.col("batch") < batch))
 
 
 def write_topic(df: DataFrame, topic: str, *, bootstrap_servers: str | None = None,
@@ -87,8 +99,6 @@ def start_topic_sink(stream: DataFrame, topic: str, checkpoint: str, *, bootstra
                 .option("topic", topic).start())
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        earlier = _stored(batch.sparkSession, folder, topic)
-        write_topic(batch, topic, folder=f"{folder}/batch={epoch}", order=order, mode="overwrite",
-                    after=None if earlier is None else earlier.where(F.col("batch") < epoch))
+        write_topic_batch(batch, topic, folder, epoch, order)
 
     return writer.foreachBatch(sink).start()
