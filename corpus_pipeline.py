@@ -22,8 +22,14 @@ from lograft.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is determined; the model learns from their labels."""
-    return docs.where(language_of(F.col("text"), train(docs))["lang"] != UNDETERMINED)
+    """Documents whose language is determined; the model learns from their labels.
+
+    Without any label, all documents with a letter stay.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["lang"] != UNDETERMINED)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -185,8 +185,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6, over
 
 def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    leaked = find_leaks(docs, items).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    # Ids may be missing or repeated, so a document is told by its id and text.
+    own = F.xxhash64("doc_id", "text")
+    leaked = find_leaks(docs.select(own.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, own == F.col("leaked"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

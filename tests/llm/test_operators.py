@@ -6,7 +6,8 @@ import random
 import pytest
 import xxhash
 
-from lograft.llm.decontamination import find_leaks
+from corpus_pipeline import keep_known_languages
+from lograft.llm.decontamination import find_leaks, remove_leaks
 from lograft.llm.fingerprints import fingerprint_documents
 from lograft.llm.language import language_of, train
 from lograft.llm.licenses import scan_licenses
@@ -97,6 +98,21 @@ def test_leaks(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_take_no_other_document_without_id(spark):
+    item = "Which river runs through the old town of Lenz? It is the long green river Ahr."
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (None, None), (7, item), (7, "clean too")],
+                                 "doc_id long, text string")
+    left = remove_leaks(docs, items).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in left) == [("7", "clean too"), ("None", "None"), ("None", "clean")]
+
+
+def test_texts_stay_where_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "Some text", None), (2, None, None), (3, "12 3!", None), (4, "Été", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_licenses(spark):
     rows = [*ODD, (30, "Some text.\nreleased under the MIT license!\nMore", None, None), (31, "Under the hood", None, None)]
     got = scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
