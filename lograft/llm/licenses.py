@@ -1,15 +1,25 @@
 """Licence notices in documents, found by word-bigram similarity.
 
-Each line of a document, and each document of several lines as a whole, is
-normalised and compared with licence templates by the Dice coefficient over
-sets of word bigrams.  Two sets of sizes a and b reach at most
-``2 * min(a, b) / (a + b)``, so templates whose size rules out the wanted
-similarity are skipped before any bigram is compared.
+Each line of a document, each document of several lines as a whole, and runs of
+words as long as a template, wherever lines break, are normalised and compared
+with licence templates by the Dice coefficient over sets of word bigrams.  The
+templates are customary notices and full licence texts.
+
+Two sets of sizes a and b reach at most ``2 * min(a, b) / (a + b)``, so templates
+whose size rules out the wanted similarity are skipped before any bigram is
+compared.  By the same bound a similar passage has a certain number of the
+template's bigrams, so it has at least one of any larger rest: these are its
+anchors.  Texts without an anchor are passed over, and an anchor's place in the
+template tells where a run of words has to start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections import Counter
+from collections.abc import Callable, Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +42,9 @@ NOTICES = (
                 "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
                 "License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the "
+                "GNU General Public License as published by the Free Software Foundation; either version 2 of the "
+                "License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -46,64 +59,131 @@ NOTICES = (
 )
 
 
+def license_templates() -> list[tuple[str, str]]:
+    """The notices and the full texts in ``license_texts``, whose files are named by identifier."""
+    texts = sorted((f for f in files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt")),
+                   key=lambda f: f.name)
+    return [*NOTICES, *((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in texts)]
+
+
 def normalised_words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.array_remove(F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " "), "")
 
 
 def word_bigrams(words: Column) -> Column:
-    """The set of neighbouring word pairs; empty below two words."""
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                       F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
-
-
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = NOTICES,
+    """A 64-bit hash of each neighbouring word pair, in order; empty below two words."""
+    most = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, most), F.slice(words, 2, most), lambda a, b: F.xxhash64(a, b))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], ratio: float) -> list[dict]:
+    """Bigrams, anchors and the least number of common bigrams of each template."""
+    words = spark.createDataFrame(list(templates), "license string, text string").select(
+        "license", normalised_words(F.col("text")).alias("words"))
+    prepared = []
+    for r in words.select("license", "words", word_bigrams(F.col("words")).alias("run")).collect():
+        if r.run:
+            times = Counter(r.run)
+            length = {h: len(a) + len(b) for h, a, b in zip(r.run, r.words, r.words[1:])}
+            needed = math.ceil(len(times) * ratio - 1e-9)
+            # Pairs of long words are rare in other texts; those that occur once tell their place.
+            rarest = sorted(times, key=lambda h: (times[h], -length[h], h))
+            prepared.append({"license": r.license, "run": r.run, "pairs": list(times), "needed": needed,
+                             "anchors": rarest[:len(times) - needed + 1]})
+    return prepared
+
+
+def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None,
                   min_dice: float = 0.8) -> DataFrame:
-    """Licence notices per document.
-
-    ``docs`` needs ``doc_id`` and ``text``.  Returns one row per matching
-    line: doc_id, line_no (1-based; 0 for a match of the whole text),
-    license, dice, notice (the matched text).  The most similar template
-    wins, on a tie the first in alphabetical order.  NULL and empty texts, and
-    lines under two words, match nothing; repeated rows are reported each.
-    ``templates`` is a list written by hand, so it travels inside the plan.
+    """Licence notices and texts per document.
+
+    ``docs`` needs ``doc_id`` and ``text``.  Returns one row per match: doc_id,
+    line_no (1-based, where the match starts; 0 for a match of the whole text),
+    license, dice, notice (the matched line or text; for a run of words these
+    words, normalised).  The most similar template wins, on a tie the first in
+    alphabetical order.  Of runs of words that share their middle the most
+    similar is reported, on a tie the longest, and none that is mostly a matching
+    line or has the licence of the whole text.  NULL and empty texts, and lines under two words,
+    match nothing; repeated rows are reported each.  ``templates`` is by default
+    :func:`license_templates`; it travels inside the plan.
     """
-    spark = docs.sparkSession
-    prepared = [r for r in spark.createDataFrame(list(templates), "license string, text string")
-                .select("license", word_bigrams(normalised_words(F.col("text"))).alias("pairs")).collect() if r.pairs]
-    if not prepared:
-        raise ValueError("no template has two words or more")
-    known = F.array(*[F.struct(F.lit(r.license).alias("license"), F.array(*map(F.lit, r.pairs)).alias("pairs"))
-                      for r in prepared])
     # Dice >= t allows sizes from t / (2 - t) to (2 - t) / t times the template's.
     ratio = min_dice / (2 - min_dice)
-    sizes = [len(r.pairs) for r in prepared]
-    fewest, most = min(sizes) * ratio, max(sizes) / ratio
-
-    lines = F.split("text", r"\r\n|\n|\r")
-    whole = F.when(F.size(lines) > 1, F.array(F.struct(F.lit(0).alias("line_no"), F.col("text").alias("notice"))))
-    numbered = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("notice")))
-    no_whole = F.array().cast("array<struct<line_no:int,notice:string>>")
-    # explode() pins what it yields: Spark would otherwise compute words and pairs anew at every use.
-    passages = (docs.where(F.col("text").isNotNull())
-                .select("doc_id", F.explode(F.concat(numbered, F.coalesce(whole, no_whole))).alias("p"))
-                # A word and the gap after it take two characters or more.
-                .where(F.length("p.notice") >= 2 * fewest + 1)
-                .select("doc_id", "p.line_no", "p.notice",
-                        F.explode(F.array(normalised_words(F.col("p.notice")))).alias("words"))
-                .where(F.size("words") > fewest)
-                .select("doc_id", "line_no", "notice", F.explode(F.array(word_bigrams(F.col("words")))).alias("pairs"))
-                .where(F.size("pairs").between(fewest, most)))
-    own = F.size("pairs")
-    fitting = F.filter(known, lambda t: F.least(own, F.size(t.pairs)) >= ratio * F.greatest(own, F.size(t.pairs)))
-    scored = F.transform(fitting, lambda t: F.struct(
-        (-2.0 * F.size(F.array_intersect(F.col("pairs"), t.pairs)) / (own + F.size(t.pairs))).alias("minus_dice"),
-        t.license.alias("license")))
-    return (passages.select("doc_id", "line_no", "notice", F.explode(F.array(F.array_min(scored))).alias("best"))
-            .where(F.col("best.minus_dice") <= -min_dice)
-            .select("doc_id", "line_no", "best.license", (-F.col("best.minus_dice")).alias("dice"), "notice"))
+    prepared = _prepared(docs.sparkSession, license_templates() if templates is None else templates, ratio)
+    if not prepared:
+        raise ValueError("no template has two words or more")
+    known = F.from_json(F.lit(json.dumps(prepared)), "array<struct<license:string,run:array<bigint>,"
+                        "pairs:array<bigint>,needed:int,anchors:array<bigint>>>")
+    anchors = ",".join(f"{h}L" for h in sorted({h for t in prepared for h in t["anchors"]}))
+
+    def minus_dice(pairs: Column, t: Column) -> Column:
+        return -2.0 * F.size(F.array_intersect(pairs, t.pairs)) / (F.size(pairs) + F.size(t.pairs))
+
+    def best(pairs: Column) -> Column:
+        """(minus_dice, license) of the most similar template; NULL if none has a fitting size."""
+        fitting = F.filter(known, lambda t: F.least(F.size(pairs), F.size(t.pairs))
+                           >= ratio * F.greatest(F.size(pairs), F.size(t.pairs)))
+        return F.array_min(F.transform(fitting, lambda t: F.struct(
+            minus_dice(pairs, t).alias("minus_dice"), t.license.alias("license"))))
+
+    def runs_like(t: Column) -> Column:
+        """Runs of words as long as the template, placed by its anchors."""
+        placed = F.filter(F.transform("run", lambda h, i: F.struct(h.alias("h"), i.alias("i"))),
+                          lambda x: F.array_contains(t.anchors, x.h))
+        starts = F.array_distinct(F.transform(placed, lambda x: F.greatest(
+            x.i - F.array_position(t.run, x.h).cast("int") + 1, F.lit(0))))
+        return F.transform(starts, lambda s: F.struct(
+            _with(F.array_distinct(F.slice("run", s + 1, F.size(t.run))),
+                  lambda own: minus_dice(own, t)).alias("minus_dice"),
+            (-F.size(t.run)).alias("minus_size"), t.license.alias("license"), s.alias("start"),
+            F.least(s + F.size(t.run) + 1, F.size("words")).alias("end")))
+
+    def pinned(frame: DataFrame, **columns: Column) -> DataFrame:
+        """explode() pins what it yields: Spark would otherwise compute it anew at every use."""
+        value = F.struct(*[c.alias(name) for name, c in columns.items()])
+        return frame.select("*", F.explode(F.array(value)).alias("_new")).select("*", "_new.*").drop("_new")
+
+    found = (docs.where(F.col("text").isNotNull())
+             .select("doc_id", "text", word_bigrams(normalised_words(F.col("text"))).alias("run"))
+             .where(F.expr(f"exists(run, h -> h IN ({anchors}))")).select("doc_id", "text"))
+    found = pinned(found, lines=F.split("text", r"\r\n|\n|\r"))
+    found = pinned(found, by_line=F.transform("lines", normalised_words))
+    found = pinned(found, words=F.flatten("by_line"), run=word_bigrams(F.flatten("by_line")),
+                   line_of=F.flatten(F.transform("by_line", lambda w, i: F.array_repeat(i + 1, F.size(w)))))
+    found = pinned(found, pairs=F.array_distinct("run"))
+    alike = F.filter(known, lambda t: (F.size("pairs") >= t.needed)
+                     & (F.size(F.array_intersect(F.col("pairs"), t.pairs)) >= t.needed))
+    found = pinned(
+        found,
+        in_lines=F.filter(F.transform("by_line", lambda w, i: F.struct(
+            (i + 1).alias("line_no"), _with(F.array_distinct(word_bigrams(w)), best).alias("best"))),
+            lambda x: x.best.minus_dice <= -min_dice),
+        whole=F.when(F.size("lines") > 1, best(F.col("pairs"))),
+        runs=F.filter(F.flatten(F.transform(alike, runs_like)), lambda x: x.minus_dice <= -min_dice))
+
+    def reported(x: Column) -> Column:
+        middle = F.floor((x.start + x.end) / 2).cast("int")
+        line, size = F.get("line_of", middle), x.end - x.start
+        return ~(F.exists("runs", lambda y: (y < x) & (y.start <= middle) & (middle < y.end))
+                 | (F.exists("in_lines", lambda y: y.line_no == line) & (2 * F.size(F.get("by_line", line - 1)) > size))
+                 | F.coalesce((F.col("whole.minus_dice") <= -min_dice) & (F.col("whole.license") == x.license),
+                              F.lit(False)))
+
+    def match(line_no: Column, best: Column, notice: Column) -> Column:
+        return F.struct(line_no.cast("int").alias("line_no"), best.license.alias("license"),
+                        (-best.minus_dice).alias("dice"), notice.alias("notice"))
+
+    whole = F.filter(F.array(match(F.lit(0), F.col("whole"), F.col("text"))), lambda x: x.dice >= min_dice)
+    lines = F.transform("in_lines", lambda x: match(x.line_no, x.best, F.get("lines", x.line_no - 1)))
+    runs = F.transform(F.filter("runs", reported), lambda x: match(
+        F.get("line_of", x.start), x, F.array_join(F.slice("words", x.start + 1, x.end - x.start), " ")))
+    return found.select("doc_id", F.explode(F.concat(whole, lines, runs)).alias("m")).select("doc_id", "m.*")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from corpus_pipeline import keep_known_languages
 from lograft.llm.decontamination import find_leaks, remove_leaks
 from lograft.llm.fingerprints import fingerprint_documents
 from lograft.llm.language import language_of, train
-from lograft.llm.licenses import scan_licenses
+from lograft.llm.licenses import license_templates, scan_licenses
 from lograft.llm.packing import best_bucket_lengths, pack_by_length
 from lograft.llm.revisits import resolve_revisits
 from lograft.llm.simhash import near_duplicates, simhash
@@ -119,6 +119,22 @@ def test_licenses(spark):
     assert [(r.doc_id, r.line_no, r.license) for r in got] == [(30, 2, "MIT")]
 
 
+def test_licenses_across_lines_and_inside_them(spark):
+    texts = dict(license_templates())  # the full text is the last of each licence
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+              "General Public License as published by\n# the Free Software Foundation, either version 3 of the License, "
+              "or\n# (at your option) any later version.\n")
+    prose = " ".join(f"bird{i} and tree{i}." for i in range(200)) + " "
+    rows = [(1, f"{prose}\n{texts['MIT']}\n{prose}"), (2, f"import os\n{header}print(1)\n{prose}"),
+            (3, f"{prose}Released under the MIT License. {prose}"), (4, texts["GPL-3.0"]), (5, prose),
+            (6, f"{prose}\n{texts['ISC']}\n{prose}\n{texts['ISC']}")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.line_no, r.license) for r in got}
+    assert {(2, 2, "GPL-3.0"), (3, 1, "MIT"), (4, 0, "GPL-3.0")} <= found
+    assert [r.license for r in got if r.doc_id in (1, 6)] == ["MIT", "ISC", "ISC"]
+    assert {r.doc_id for r in got} == {1, 2, 3, 4, 6}
+
+
 def test_revisits(spark):
     rows = [(1, "http://a.org/x/", 10, 200, {"ETag": '"1"', "Content-Length": "4", "Age": "1"}, "body"),
             (2, "https://A.org/x#top", 20, 304, {"etag": 'W/"1"', "content-length": "0", "age": "2"}, None),
