@@ -38,6 +38,8 @@ WINDOW, STEP = 16, 8
 WIDTH, MIXTURES = 16, 16
 # Taken from each word count for the attention model to spread (absolute discounting).
 DISCOUNT = 0.75
+# Tokens' worth of the overall shares of ids in each distribution.
+LEAN = 300
 # Share of the head that copies an earlier word of the text.
 COPY = 0.15
 # Bytes of text per block that is scored at a time.
@@ -124,37 +126,23 @@ class AttentionModel:
                       np.where(place < 0, np.float32(-1e9), w["distance"][np.maximum(place, 0)]), hidden, self.mixed)
 
 
-def train(texts: list[np.ndarray], corpus: np.ndarray, steps: int = 1200, batch: int = 256,
-          seed: int = 42) -> AttentionModel:
-    """Fit to ``texts`` (arrays of ids with the end id at both ends).
+class Fitting:
+    """Fits a model's attention by Adam and counts which distribution explains each token."""
 
-    ``corpus`` has the count of every id in all training documents; each
-    distribution leans on it where the sample is thin.  The attention is
-    trained by Adam; the distributions take the share of each token that they
-    explain.
-    """
-    rng, size = np.random.default_rng(seed), len(corpus)
-    overall = ((corpus + 0.1) / (corpus + 0.1).sum()).astype(np.float32)
-    shape = {"embed": (size + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
-             "distance": (WINDOW,), "mix": (WIDTH, MIXTURES), "bias": (MIXTURES,)}
-    weights = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in shape.items()}
-    seen = overall[:, None] * rng.uniform(0.2, 1.8, (size, MIXTURES)).astype(np.float32) * 1000
-    lean = overall[:, None] * np.float32(300)
-    model = AttentionModel(weights, (seen + lean) / (seen + lean).sum(0))
-    pairs = [windows(t, size) for t in texts if len(t) > 1]
-    if not pairs:
-        return model
-    inputs, targets = (np.concatenate(c) for c in zip(*pairs))
-    first, second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        own = rng.integers(0, len(inputs), batch)
-        x_ids, y = inputs[own], targets[own]
+    def __init__(self, model: AttentionModel, seen: np.ndarray, rate: float = 0.01):
+        self.model, self.seen, self.rate, self.steps = model, seen, rate, 0
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+
+    def step(self, x_ids: np.ndarray, y: np.ndarray) -> None:
+        """Learn from windows ``x_ids`` and the ids ``y`` that follow their last positions."""
+        model, weights, first, second = self.model, self.model.weights, self.first, self.second
+        self.steps += 1
         f = model.forward(x_ids)
         explained = f["shares"] * model.mixed[y]
         explained /= explained.sum(-1, keepdims=True)
         real = (y >= 0)[..., None]
-        np.add.at(seen, y[y >= 0], explained[y >= 0])
-        d_mix = (f["shares"] - explained) * real / np.float32(batch)
+        np.add.at(self.seen, y[y >= 0], explained[y >= 0])
+        d_mix = (f["shares"] - explained) * real / np.float32(len(y))
         d_hidden = d_mix @ weights["mix"].T
         a = f["attention"]
         d_a = d_hidden @ f["v"].transpose(0, 2, 1)
@@ -174,14 +162,91 @@ def train(texts: list[np.ndarray], corpus: np.ndarray, steps: int = 1200, batch:
         for k, slope in slopes.items():
             first[k] += 0.1 * (slope - first[k])
             second[k] += 0.01 * (slope ** 2 - second[k])
-            rate = 0.01 * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step)
+            rate = self.rate * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
             weights[k] -= (rate * first[k] / (np.sqrt(second[k]) + 1e-8)).astype(np.float32)
+
+
+def overall_shares(corpus: np.ndarray) -> np.ndarray:
+    """The share of each id in all training documents, none of them zero."""
+    return ((corpus + 0.1) / (corpus + 0.1).sum()).astype(np.float32)
+
+
+def train(texts: list[np.ndarray], corpus: np.ndarray, steps: int = 1200, batch: int = 256,
+          seed: int = 42) -> AttentionModel:
+    """Fit to ``texts`` (arrays of ids with the end id at both ends).
+
+    ``corpus`` has the count of every id in all training documents; each
+    distribution leans on it where the sample is thin.  The attention is
+    trained by Adam; the distributions take the share of each token that they
+    explain.
+    """
+    rng, size = np.random.default_rng(seed), len(corpus)
+    overall = overall_shares(corpus)
+    shape = {"embed": (size + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
+             "distance": (WINDOW,), "mix": (WIDTH, MIXTURES), "bias": (MIXTURES,)}
+    weights = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in shape.items()}
+    seen = overall[:, None] * rng.uniform(0.2, 1.8, (size, MIXTURES)).astype(np.float32) * 1000
+    lean = overall[:, None] * np.float32(LEAN)
+    model = AttentionModel(weights, (seen + lean) / (seen + lean).sum(0))
+    pairs = [windows(t, size) for t in texts if len(t) > 1]
+    if not pairs:
+        return model
+    inputs, targets = (np.concatenate(c) for c in zip(*pairs))
+    fitting = Fitting(model, seen)
+    for step in range(1, steps + 1):
+        own = rng.integers(0, len(inputs), batch)
+        fitting.step(inputs[own], targets[own])
         if step % 50 == 0:
             model.mixed = (seen + lean) / (seen + lean).sum(0)
             seen *= 0.9 if step < steps * 0.7 else 1
     return model
 
 
+def fit_to_all(model: AttentionModel, texts: DataFrame, tokenizer_json: str, corpus: np.ndarray,
+               rounds: int = 1, batch: int = 1024) -> AttentionModel:
+    """Go on fitting ``model`` to every row of ``texts`` (text as UTF-8 bytes), ``rounds`` times.
+
+    Each task passes over its own texts, starting from the same model.  The
+    weights are then averaged by the number of windows, and the tokens that each
+    distribution explains are summed; both have a fixed size and are added up in
+    a tree of tasks.
+    """
+    size, end = len(corpus), np.array([len(corpus) - 1], "<u4").tobytes()
+    lean = overall_shares(corpus)[:, None] * np.float32(LEAN)
+    for _ in range(rounds):
+        sent = texts.sparkSession.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            encoder, rng, n = shared_encoder(tokenizer_json), np.random.default_rng(42), 0
+            own = AttentionModel({k: v.copy() for k, v in sent.value.weights.items()}, sent.value.mixed)
+            fitting = Fitting(own, np.zeros((size, MIXTURES)), rate=0.002)
+            for rows in batches:
+                for i in range(0, rows.num_rows, 200):
+                    coded = (np.frombuffer(end + b"".join(encoder[w] for w in _words(t)) + end, "<u4").astype(np.int64)
+                             for t in rows.column("text")[i:i + 200].to_pylist())
+                    inputs, targets = (np.concatenate(c) for c in zip(*(windows(t, size) for t in coded)))
+                    order = rng.permutation(len(inputs))
+                    for j in range(0, len(order), batch):
+                        fitting.step(inputs[order[j:j + batch]], targets[order[j:j + batch]])
+                    n += len(inputs)
+            sums = np.concatenate([[n], *(own.weights[k].ravel() * float(n) for k in sorted(own.weights)),
+                                   fitting.seen.ravel()])
+            yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
+
+        sums = (texts.select("text").mapInArrow(learn, "sums binary").rdd
+                .map(lambda r: np.frombuffer(bytes(r.sums))).treeReduce(np.add))
+        if not sums[0]:
+            return model
+        at, weights = 1, {}
+        for k in sorted(model.weights):
+            old = model.weights[k]
+            weights[k] = (sums[at:at + old.size] / sums[0]).astype(np.float32).reshape(old.shape)
+            at += old.size
+        seen = sums[at:].reshape(size, MIXTURES) + lean
+        model = AttentionModel(weights, (seen / seen.sum(0)).astype(np.float32))
+    return model
+
+
 @dataclass
 class WordTable:
     """Words with their training counts and subword ids; the last entry is the end of a text."""
@@ -285,8 +350,8 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
     """Score every text of ``docs`` (doc_id, text) by its words' counts and by the model.
 
     ``held_out`` is a condition; rows that meet it are scored but not learned
-    from.  Word and subword counts cover all other rows; the attention is fitted
-    to about ``examples`` of them.  Returns doc_id, held_out, n_tokens (words and
+    from.  Word and subword counts and the attention cover all other rows; the
+    attention starts from a fit to about ``examples`` of them.  Returns doc_id, held_out, n_tokens (words and
     one end), n_known, train_tokens, base_score and score (both log10).  NULL and
     empty texts are one end token.
     """
@@ -343,6 +408,8 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
     encoder = shared_encoder(tokenizer_json)
     model = train([np.frombuffer(closing + b"".join(encoder[w] for w in _words(bytes(r.text))) + closing, "<u4")
                    .astype(np.int64) for r in sample.collect()], corpus)
+    if ends:
+        model = fit_to_all(model, texts.where(~F.col("held_out")), tokenizer_json, corpus)
     sent = spark.sparkContext.broadcast((model.scorer(), begun, kinds))
     scale = np.log10(train_tokens + distinct + 1)
 

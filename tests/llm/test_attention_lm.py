@@ -6,9 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from lograft.llm.attention_lm import COPY, STEP, WINDOW, WordTable, score_texts, train, windows, with_copies
-from lograft.llm.tokens import tokenizer_file
+from lograft.llm.attention_lm import (COPY, STEP, WINDOW, WordTable, fit_to_all, score_texts, train, windows,
+                                      with_copies)
+from lograft.llm.tokens import shared_encoder, tokenizer_file
 
 
 @pytest.mark.parametrize("length", [1, STEP - 1, STEP, STEP + 1, 5 * STEP + 3])
@@ -34,6 +36,21 @@ def test_scoring_tables_equal_the_trained_model_and_sum_to_one():
     assert np.allclose(every, 1, atol=1e-3)
 
 
+def test_all_texts_are_learned_from(spark):
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    encoder, text = shared_encoder(tokenizer), "the cat sat on the mat and " * 20
+    size = Tokenizer.from_str(tokenizer).get_vocab_size()
+    end = np.array([size - 1])
+    ids = np.concatenate([end, *(np.frombuffer(encoder[w], "<u4").astype(np.int64) for w in text.split()), end])
+    corpus = np.bincount(ids[1:], minlength=size) * 400.0
+    start = train([], corpus)  # has learned from no text
+    texts = spark.createDataFrame([(text.encode(),)] * 400, "text binary").repartition(3)
+    fitted = fit_to_all(start, texts, tokenizer, corpus, rounds=3, batch=64)
+    before, after = (m.scorer().log10_probabilities(*windows(ids, size)).sum() for m in (start, fitted))
+    assert after > 0.8 * before
+
+
 def test_word_table_spells_words_in_order():
     table = WordTable.of(np.array([3, 0, 1]), [np.array(i, "<u4").tobytes() for i in ([5, 6], [], [9])])
     assert table.spell(np.array([2, 0, 1, 0])).tolist() == [9, 5, 6, 5, 6]
