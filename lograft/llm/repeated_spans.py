@@ -2,19 +2,19 @@
 
 Every byte covered by a string of ``length`` bytes that also starts in a
 document with a smaller id goes.  Sorting the suffixes of a whole corpus would
-move many times its size, so suffixes are sorted bucket by bucket at a cover
-sample: of the 16-byte grams within any ``length`` bytes, the one with the
-smallest hash is sampled.  The choice depends on those bytes alone, so two equal
-strings are sampled at the same place, and it is enough to compare suffixes that
-start alike at a sample.
+move many times its size, so no suffixes are sorted: repeats are found by equal
+hashes at sampled grams.  Of the 16-byte grams within any ``length`` bytes, the
+one with the smallest hash is sampled.  The choice depends on those bytes alone,
+so two equal strings are sampled at the same place, and it is enough to compare
+strings around equal samples.
 
 1. Neighbouring strings with the same sample form a run.  Runs meet in the
-   bucket of their gram, ranked by a hash of all their bytes.  A run equal
+   bucket of their gram, grouped by a hash of all their bytes.  A run equal
    to one of an earlier document is repeated as a whole.  Each task first
    settles the equal runs of its own documents, so a passage that many documents
    share sends one run per 32 MB of text.
-2. Runs that only start alike are ties.  Their bytes are fetched and compared
-   string by string, again one bucket at a time.
+2. Runs that only start alike are ties.  Their bytes are fetched and the
+   64-bit hashes of their strings compared, again one bucket at a time.
    Grams that stand in very many places would overfill their bucket; each
    string around them is a run of its own, in the bucket of all its bytes.
 3. The repeated strings return to their documents, whose other bytes are kept.
