@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lograft.session import work_dir
 from lograft.sources.tables import table_path
 
 
@@ -24,6 +25,16 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and read it back.
+
+    Cuts lineage like a checkpoint, but later readers only load the columns they use.
+    """
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """CRC-32 of the id's decimal digits, modulo ``divisor``: a stable way to deal rows into folds."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(0)) % divisor
