@@ -55,7 +55,8 @@ def shingle_set(text: bytes) -> np.ndarray:
     if len(words) > 1:
         first, second = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15), hashes[1:]
         hashes = first ^ (second << np.uint64(32) | second >> np.uint64(32))
-    return np.unique(hashes)
+    hashes.sort()
+    return hashes[np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))]
 
 
 def min_hashes(hashes: np.ndarray) -> np.ndarray:
