@@ -205,17 +205,17 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = saved(_full_sets(rows, nodes.select("node", "source", "digest")), "full-sets")
     members = saved(placed.select("key", "node").join(nodes.select("node", "sketch"), "node"), "bucket-members")
 
-    links = materialize(_confirmed(placed.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a < b"),
-                                   sets, percent))
-    groups, most, untested = connected_components(links), 4, True
+    links = _confirmed(placed.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a < b"), sets, percent)
+    groups, most, untested = connected_components(links), 100, True
     while untested:
         grouped = (members.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left")
                    .select("key", "node", "sketch", F.coalesce("component", "node").alias("component")))
         pairs = materialize(_partners(grouped, most).groupBy("a", "b").agg(F.max("more").alias("more")))
         if not pairs.head(1):
             break
-        links = materialize(links.union(_confirmed(pairs.select("a", "b"), sets, percent)))
-        groups, most, untested = connected_components(links), 16 * most, bool(pairs.where("more").head(1))
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+            _confirmed(pairs.select("a", "b"), sets, percent))
+        groups, most, untested = connected_components(links), 100 * most, bool(pairs.where("more").head(1))
 
     grouped = distinct.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left").select(
         F.col("digest").alias("of"), "first_id", "copies", "component", F.coalesce("component", "node").alias("label"))
