@@ -153,17 +153,19 @@ class Fitting:
         d_x = d_k @ weights["key"].T + d_v @ weights["value"].T
         d_x[:, WINDOW - STEP:] += d_hidden + d_q @ weights["query"].T
         last = f["x"][:, WINDOW - STEP:]
-        d_embed = np.zeros_like(weights["embed"])
-        np.add.at(d_embed, x_ids, d_x)
+        used, at = np.unique(x_ids, return_inverse=True)
+        d_embed = np.zeros((len(used), WIDTH), np.float32)
+        np.add.at(d_embed, at.reshape(x_ids.shape), d_x)
         slopes = {"embed": d_embed, "query": np.einsum("nsi,nsj->ij", last, d_q),
                   "key": np.einsum("nsi,nsj->ij", f["x"], d_k), "value": np.einsum("nsi,nsj->ij", f["x"], d_v),
                   "distance": np.bincount(np.maximum(f["place"], 0).ravel(), d_scores.sum(0).ravel(), WINDOW),
                   "mix": np.einsum("nsi,nsj->ij", f["hidden"], d_mix), "bias": d_mix.sum((0, 1))}
+        rate = self.rate * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
         for k, slope in slopes.items():
-            first[k] += 0.1 * (slope - first[k])
-            second[k] += 0.01 * (slope ** 2 - second[k])
-            rate = self.rate * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
-            weights[k] -= (rate * first[k] / (np.sqrt(second[k]) + 1e-8)).astype(np.float32)
+            own = used if k == "embed" else slice(None)  # of the embeddings, only those in the batch move
+            first[k][own] += 0.1 * (slope - first[k][own])
+            second[k][own] += 0.01 * (slope ** 2 - second[k][own])
+            weights[k][own] -= (rate * first[k][own] / (np.sqrt(second[k][own]) + 1e-8)).astype(np.float32)
 
 
 def overall_shares(corpus: np.ndarray) -> np.ndarray:
@@ -268,12 +270,20 @@ class WordTable:
         return self.ids[np.arange(len(skip)) + skip]
 
 
+def size_shares(sizes: np.ndarray, by_size: np.ndarray) -> np.ndarray:
+    """Share of words with so many subword ids (1 or more) among different training words; all sizes add up to 1."""
+    seen = np.where(sizes < len(by_size), by_size[np.minimum(sizes, len(by_size) - 1)], 0)
+    return (seen + 0.5 ** sizes) / (by_size[1:].sum() + 1)
+
+
 def word_scores(texts: list[np.ndarray], table: WordTable, scorer: Scorer, begun: np.ndarray,
-                kinds: np.ndarray, total: int) -> np.ndarray:
+                kinds: np.ndarray, by_size: np.ndarray, total: int) -> np.ndarray:
     """Log10 probability of every word of ``texts``, each a sequence of entries of ``table`` closed by the end.
 
     ``begun`` and ``kinds`` count the training words, and the different ones,
-    that begin with each id.
+    that begin with each id; ``by_size`` counts the different ones by their number of ids.
+    A word's first id comes from the model.  The word is then one of the training words
+    that begin so, or a new one: its size is drawn, and the model gives the other ids.
     """
     pad, end = len(begun), table.ids[-1:]
     spelled = [table.spell(t) for t in texts]
@@ -287,7 +297,7 @@ def word_scores(texts: list[np.ndarray], table: WordTable, scorer: Scorer, begun
     alike = np.maximum(begun[ids[first]], 1)
     spread = np.where(begun[ids[first]] > 0, DISCOUNT * kinds[ids[first]] / alike, 1)
     with np.errstate(divide="ignore"):
-        known = np.logaddexp(np.log(np.maximum(counts - DISCOUNT, 0) / alike), np.log(spread) + rest * np.log(10))
+        known = np.logaddexp(np.log(np.maximum(counts - DISCOUNT, 0) / alike), np.log(spread * size_shares(np.maximum(sizes, 1), by_size)) + rest * np.log(10))
     # A word that the tokenizer drops whole has only its count.
     return np.where(sizes > 0, pieces[first] + known / np.log(10), np.log10((counts + 0.1) / (total + 1)))
 
@@ -403,6 +413,11 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
         begun[row.id] += row[2]
         kinds[row.id] += row[3]
 
+    by_size = np.zeros(65)  # longer words are too rare to count
+    for row in known.groupBy(F.least(F.octet_length("ids") / 4, F.lit(65)).cast("int").alias("size")).count().collect():
+        if 0 < row.size < 65:
+            by_size[row.size] = row["count"]
+
     share = min(1.0, examples / max(ends, 1))
     sample = texts.where(~F.col("held_out")).where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
     encoder = shared_encoder(tokenizer_json)
@@ -410,11 +425,11 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
                    .astype(np.int64) for r in sample.collect()], corpus)
     if ends:
         model = fit_to_all(model, texts.where(~F.col("held_out")), tokenizer_json, corpus)
-    sent = spark.sparkContext.broadcast((model.scorer(), begun, kinds))
+    sent = spark.sparkContext.broadcast((model.scorer(), begun, kinds, by_size))
     scale = np.log10(train_tokens + distinct + 1)
 
     def score(texts: pa.Table, own: pa.Table) -> pa.Table:
-        scorer, begun, kinds = sent.value
+        scorer, begun, kinds, by_size = sent.value
         own = own.sort_by("at")
         table = WordTable.of(np.append(own["n"].to_numpy(), ends), [*own["ids"].to_pylist(), closing])
         parts = []
@@ -422,7 +437,7 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
             found = [np.append(np.frombuffer(c, "<i4"), len(own)) for c in texts["codes"][i:i + 100].to_pylist()]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             starts, counts = np.cumsum(sizes) - sizes, table.counts[np.concatenate(found)]
-            scores = with_copies(found, word_scores(found, table, scorer, begun, kinds, train_tokens))
+            scores = with_copies(found, word_scores(found, table, scorer, begun, kinds, by_size, train_tokens))
             parts.append((sizes, np.add.reduceat((counts > 0).astype(np.int64), starts),
                           np.full(len(found), train_tokens), np.add.reduceat(np.log10(counts + 1) - scale, starts),
                           np.add.reduceat(scores, starts)))

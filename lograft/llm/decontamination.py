@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from itertools import chain, repeat
 
 import numpy as np
@@ -71,8 +72,24 @@ class Postings:
         return position, self.entries[at], self.weights[at]
 
 
+@dataclass
+class ItemCounts:
+    """What word weights depend on, over all items with a word, however many indexes they are split into."""
+
+    items: int = 0
+    words: int = 0
+    found_in: Counter = field(default_factory=Counter)
+
+    def add(self, texts: Iterable[str | None]) -> ItemCounts:
+        for words in map(words_of, texts):
+            self.items += bool(words)
+            self.words += len(words)
+            self.found_in.update(set(words))
+        return self
+
+
 class ItemIndex:
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], counts: ItemCounts):
         self.items = [(i, question_and_answer(text)) for i, text in items if words_of(text)]
         texts = [Counter(q + a) for _, (q, a) in self.items]
         self.terms = {w: t for t, w in enumerate(sorted(set(chain.from_iterable(texts))))}
@@ -81,9 +98,9 @@ class ItemIndex:
         item = np.repeat(np.arange(len(texts)), [len(c) for c in texts])
         term = np.fromiter((self.terms[w] for w in chain.from_iterable(texts)), np.int64, len(item))
         count = np.fromiter(chain.from_iterable(c.values() for c in texts), float, len(item))
-        found_in = np.bincount(term, minlength=len(self.terms))
-        rarity = np.log1p((len(texts) - found_in + 0.5) / (found_in + 0.5))
-        length = K1 * (1 - B + B * sizes / sizes.mean())[item] if len(texts) else count
+        found_in = np.array([counts.found_in[w] for w in self.terms], float)
+        rarity = np.log1p((counts.items - found_in + 0.5) / (found_in + 0.5))
+        length = K1 * (1 - B + B * sizes * counts.items / max(counts.words, 1))[item]
         weight = rarity[term] * count * (K1 + 1) / (count + length)
         weight /= np.bincount(item, weight, len(texts))[item]
         self.by_item = Postings(term, item, weight, len(self.terms))
@@ -157,10 +174,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6, over
     ship_package(spark)
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     turns = -(-items.count() // INDEX_ITEMS)
-    found = spark.createDataFrame([], schema)
+    found, counts = spark.createDataFrame([], schema), ItemCounts()
+
+    def part(turn: int) -> list[tuple[int, str]]:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn)
+        return [(r.item_id, r.text) for r in own.select("item_id", "text").collect()]
+
+    for turn in range(turns):
+        counts.add(text for _, text in part(turn))
     for turn in range(turns):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn).select("item_id", "text")
-        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in own.collect()]))
+        index = spark.sparkContext.broadcast(ItemIndex(part(turn), counts))
 
         def search(frames: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for frame in frames:
@@ -188,7 +211,8 @@ def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     # Ids may be missing or repeated, so a document is told by its id and text.
     own = F.xxhash64("doc_id", "text")
     leaked = find_leaks(docs.select(own.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, own == F.col("leaked"), "left_anti")
+    whole = docs.select(own.alias("own"), F.struct("*").alias("row"))  # a column of docs may have the same name
+    return whole.join(leaked, F.col("own") == F.col("leaked"), "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ from lograft.session import materialize, ship_package
 
 UNDETERMINED = "und"
 WORD_START = "▁"
-# Longer words are cut into parts of this many characters; pieces don't cross the cuts.
+# Up to this many characters, words of one length are summed up together; longer ones one by one.
+# In training, longer words are learned from in parts.
 PART_CHARS = 24
 
 
@@ -53,10 +54,12 @@ class Lattice:
     pieces: list[str]
     index: dict[str, int] = field(init=False)
     longest: int = field(init=False)
+    sizes: list[int] = field(init=False)
 
     def __post_init__(self):
         self.index = {p: i for i, p in enumerate(self.pieces)}
-        self.longest = min(PART_CHARS, max(map(len, self.pieces)))
+        self.sizes = sorted(set(map(len, self.pieces)) | {1})
+        self.longest = min(PART_CHARS, self.sizes[-1])
 
     @property
     def unknown(self) -> int:
@@ -90,14 +93,31 @@ class LanguageModel:
         """Log probability of each word in each language, summed over its segmentations."""
         scores = np.zeros((len(words), len(self.languages)))
         table = np.vstack([self.table, np.zeros(len(self.languages))])
-        for rows, spans, ids in lattice.parts(words):
+        short = np.array([i for i, w in enumerate(words) if len(w) < PART_CHARS], np.int64)
+        for i in set(range(len(words))).difference(short.tolist()):
+            scores[i] = self._long_word_score(lattice, WORD_START + words[i])
+        for rows, spans, ids in lattice.parts([words[i] for i in short]):
             reach = np.zeros((spans[-1][1] + 1, len(rows), len(self.languages)))
             reach[0] = 1
             for s, (i, j) in enumerate(spans):
                 reach[j] += reach[i] * table[ids[:, s]]
-            np.add.at(scores, rows, np.log(reach[-1]))
+            scores[short[rows]] = np.log(reach[-1])
         return scores
 
+    def _long_word_score(self, lattice: Lattice, word: str) -> np.ndarray:
+        """The same for a word of any length; only sums within reach of the longest piece are kept."""
+        find, widest, log_scale = lattice.index.get, lattice.sizes[-1], np.zeros(len(self.languages))
+        sums = [np.ones(len(self.languages))]
+        for end in range(1, len(word) + 1):
+            ids = ((n, find(word[end - n:end], lattice.unknown if n == 1 else -1)) for n in lattice.sizes if n <= end)
+            sums.append(sum(sums[-n] * self.table[i] for n, i in ids if i >= 0))
+            del sums[:-widest]
+            if end % 16 == 0:  # keeps the products from vanishing
+                scale = sums[-1]
+                log_scale += np.log(scale)
+                sums = [s / scale for s in sums]
+        return log_scale + np.log(sums[-1])
+
 
 def expected_pieces(lattice: Lattice, words: list[str], counts: np.ndarray, table: np.ndarray) -> np.ndarray:
     """How often each piece is expected in ``words``, over all segmentations by their probability."""

@@ -12,7 +12,7 @@ strings around equal samples.
    bucket of their gram, grouped by a hash of all their bytes.  A run equal
    to one of an earlier document is repeated as a whole.  Each task first
    settles the equal runs of its own documents, so a passage that many documents
-   share sends one run per 32 MB of text.
+   share sends one run per 12 MB of text.
 2. Runs that only start alike are ties.  Their bytes are fetched and the
    64-bit hashes of their strings compared, again one bucket at a time.
    Grams that stand in very many places would overfill their bucket; each
@@ -220,7 +220,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, frequent: int = 1_000_000)
 
     hot = spark.sparkContext.broadcast(frequent_grams(keyed, length, frequent))
 
-    def rows(batches: Iterator[pa.RecordBatch], size: int = 32 << 20) -> Iterator[list[tuple[int, int, bytes]]]:
+    def rows(batches: Iterator[pa.RecordBatch], size: int = 12 << 20) -> Iterator[list[tuple[int, int, bytes]]]:
         held, total = [], 0
         for batch in batches:
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):

@@ -15,13 +15,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 1_000_000
+# Python workers keep these words from task to task; they take about 50 MB.
+CACHED_WORDS = 300_000
+MARKS = (".", ",")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the TOKENIZER_DIR variable."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-MARKS = (".", ",")
 
 
 class WordIds(dict):
@@ -51,8 +52,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        # Letters never share a piece with the mark after them, so "word," is "word" and ",".
-        if word[-1:] in self.marks and word[:-1].isalpha():
+        # ASCII letters never share a piece with the mark after them, so "word," is "word" and ",".
+        if word[-1:] in self.marks and word[:-1].isascii() and word[:-1].isalpha():
             ids = self[word[:-1]] + self.marks[word[-1]]
         else:
             ids = self.encode(word)

@@ -1,5 +1,6 @@
 """Text scores: word counts against a plain recount, the model against its own training form."""
 
+import itertools
 import math
 from collections import Counter
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lograft.llm.attention_lm import (COPY, STEP, WINDOW, WordTable, fit_to_all, score_texts, train, windows,
-                                      with_copies)
+                                      with_copies, word_scores)
 from lograft.llm.tokens import shared_encoder, tokenizer_file
 
 
@@ -84,3 +85,20 @@ def test_scores_of_small_and_odd_rows(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(docs, F.lit(False), tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_words_of_all_sizes_have_at_most_probability_one():
+    size = 6  # the last id ends a text
+    rng = np.random.default_rng(3)
+    scorer = train([np.concatenate([[5], rng.integers(0, 5, 20), [5]]) for _ in range(9)], np.ones(size), steps=20, batch=16).scorer()
+    spelled = [ids for n in (1, 2, 3) for ids in itertools.product(range(5), repeat=n)]
+    counts = np.array([(i * 7) % 4 for i in range(len(spelled))])
+    table = WordTable.of(np.append(counts, 3), [np.array(i, "<u4").tobytes() for i in [*spelled, (5,)]])
+    begun, kinds, by_size = np.zeros(size), np.zeros(size), np.zeros(9)
+    for ids, n in [*zip(spelled, counts), ((5,), 3)]:
+        begun[ids[0]] += n
+        kinds[ids[0]] += n > 0
+        by_size[len(ids)] += n > 0
+    total = sum(10 ** word_scores([np.array([w])], table, scorer, begun, kinds, by_size, int(begun.sum()))[0]
+                for w in range(len(spelled) + 1))
+    assert 0.9 < total <= 1 + 1e-6

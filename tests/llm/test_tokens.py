@@ -11,7 +11,7 @@ from lograft.session import work_dir
 
 # Made up for the test: odd spacing, marks, scripts and strings that look like special tokens.
 TEXTS = ["The quick, brown fox. Jumps!", "", None, "a\n\n b\t c  d ", "Straße İstanbul ΣΑΣ naïve 数据 été ,.",
-         "don't stop... 3,5 (x), foo.bar <|endoftext|> x", "Ünïcode, words. " * 300, "  　x\x1cy", "I'll we're ''s", "١٢٣ a1b2"]
+         "don't stop... 3,5 (x), foo.bar <|endoftext|> x", "Ünïcode, words. " * 300, "  　x\x1cy", "I'll we're ''s GELDİ. İ, été.", "١٢٣ a1b2"]
 
 
 @pytest.fixture(scope="module")
