@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.llm.common import read_documents
+from lograft.llm.common import read_documents, valid_text
 from lograft.llm.decontamination import remove_leaks
 from lograft.llm.language import UNDETERMINED, language_of, train
 from lograft.llm.packing import pack_documents
@@ -34,25 +34,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group; repeated rows of it once."""
-    first = (near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("first_id")).distinct())
-    return (docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    # Documents without an id are told apart by their text, and come after all others.
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    whole = docs.select(F.coalesce("doc_id", stand_in).alias("own_id"), "text", F.struct("*").alias("row"))
+    first = (near_duplicates(whole.select(F.col("own_id").alias("doc_id"), "text"))
+             .where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct())
+    return (whole.join(first, F.col("own_id") == F.col("first_id"), "left_semi")
+            .dropDuplicates(["own_id", "text"]).select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the strings of 50 bytes that earlier ones have; those with nothing left go."""
     left = remove_repeats(docs, 50).where("n_removed < n_bytes").select(
-        F.coalesce("doc_id", F.lit(-(2**63))).alias("left_id"), "text_crc32",
-        # A cut may run through a character of several bytes; its rest is dropped.
-        F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-        .otherwise(F.col("kept").cast("string")).alias("left_text"))
-    rest = docs.select(*[c for c in docs.columns if c not in ("text", "n_chars")],
-                       F.coalesce("doc_id", F.lit(-(2**63))).alias("own_id"),
+        F.coalesce("doc_id", F.lit(-(2**63))).alias("left_id"), "text_crc32", valid_text("kept").alias("left_text"))
+    unchanged = [c for c in docs.columns if c not in ("text", "n_chars")]
+    rest = docs.select(F.struct(*unchanged).alias("row"), F.coalesce("doc_id", F.lit(-(2**63))).alias("own_id"),
                        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("own_crc32"))
     joined = rest.join(left, (F.col("own_id") == F.col("left_id")) & (F.col("own_crc32") == F.col("text_crc32")))
     changed = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}
-    return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    return joined.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
