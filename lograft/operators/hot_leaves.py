@@ -57,9 +57,9 @@ def _chunk_udf(leaf_cols: list[str], seq: str, message: str, out_cols: list[str]
                 miner = LeafMiner.restore(config, *pending)
             base = dict(zip(leaf_cols, key[:-1]))
             summary.append({**base, "_chunk": key[-1], "_kind": _CHUNK, "_changed": changed})
-            for k, tpl, size in zip(miner.keys, miner.templates, miner.sizes):
+            for age, (k, tpl, size) in enumerate(zip(miner.keys, miner.templates, miner.sizes)):
                 summary.append({**base, "_chunk": key[-1], "_kind": _STATE, "cluster_key": k,
-                                "_tpl": list(tpl), "cluster_size": size})
+                                "_tpl": list(tpl), "cluster_size": size, "_age": age})
 
         pending: list[list] = [[], [], []]
         for pdf in batches:
@@ -115,7 +115,7 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
     """Mine the lines of very large leaves (columns: group, n_tokens, route,
     seq, message, carry) and return what the serial miner returns.
 
-    ``initial_states`` (leaf columns, cluster_key, cluster_size, _tpl) gives
+    ``initial_states`` (leaf columns, cluster_key, cluster_size, _tpl and _age, the order of founding) gives
     leaves clusters to start from; with ``return_states`` the final clusters
     of every mined leaf are returned as well, in the same shape.
     """
@@ -127,7 +127,7 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
     lines = materialize(lines.drop("_rank").withColumn("_kind", F.lit(_LINE))
                         .withColumn("cluster_key", F.lit(None).cast("long"))
                         .withColumn("cluster_size", F.lit(None).cast("long"))
-                        .withColumn("_tpl", F.lit(None).cast("array<string>")))
+                        .withColumn("_tpl", F.lit(None).cast("array<string>")).withColumn("_age", F.lit(None).cast("int")))
     base = [T.StructField(f.name, f.dataType, True) for f in lines.schema.fields]
     out_schema = T.StructType(
         [f for f in base if f.name not in ("cluster_key", "cluster_size")]
@@ -145,12 +145,12 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
             copies = states.join(targets, leaf_cols).select(
                 *[F.col(c) for c in leaf_cols], "_chunk",
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in base
-                  if f.name not in (*leaf_cols, "_chunk", "_kind", "cluster_key", "cluster_size", "_tpl")],
-                F.lit(_STATE).alias("_kind"), "cluster_key", "cluster_size", "_tpl",
+                  if f.name not in (*leaf_cols, "_chunk", "_kind", "cluster_key", "cluster_size", "_tpl", "_age")],
+                F.lit(_STATE).alias("_kind"), "cluster_key", "cluster_size", "_tpl", "_age",
                 F.lit(0).alias("_order"))
             rows = rows.unionByName(copies)
         return materialize(rows.repartition(num_partitions, *leaf_cols, "_chunk")
-                           .sortWithinPartitions(*leaf_cols, "_chunk", "_order", "cluster_key", seq)
+                           .sortWithinPartitions(*leaf_cols, "_chunk", "_order", "_age", seq)
                            .drop("_order").mapInPandas(fn, out_schema))
 
     accepted: list[DataFrame] = []
@@ -187,7 +187,7 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
         ends = with_cut.filter((F.col("_kind") == _STATE) & (F.col("_chunk") == F.col("_upto")))
         states = materialize(ends.join(offsets, key, "left")
                              .withColumn("cluster_size", F.col("cluster_size") + F.coalesce("_plus", F.lit(0)))
-                             .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl"))
+                             .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl", "_age"))
         finals.append(states.withColumn("_round", F.lit(round_no)))
         done = materialize(done.unionByName(cut).groupBy(*leaf_cols).agg(F.max("_upto").alias("_upto")))
     out = accepted[0]
@@ -200,7 +200,7 @@ def mine_hot_leaves(hot: DataFrame, group: Sequence[str], seq: str, message: str
         every = every.unionByName(df)
     last = every.groupBy(*leaf_cols).agg(F.max("_round").alias("_last"))
     final = (every.join(last, leaf_cols).filter(F.col("_round") == F.col("_last"))
-             .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl"))
+             .select(*leaf_cols, "cluster_key", "cluster_size", "_tpl", "_age"))
     return out, final
 
 
@@ -219,7 +219,7 @@ def mine_with_states(rows: DataFrame, group: Sequence[str], seq: str, message: s
              .withColumn("_chunk", F.lit(0).cast("long")).withColumn("_kind", F.lit(_LINE))
              .withColumn("cluster_key", F.lit(None).cast("long"))
              .withColumn("cluster_size", F.lit(None).cast("long"))
-             .withColumn("_tpl", F.lit(None).cast("array<string>")))
+             .withColumn("_tpl", F.lit(None).cast("array<string>")).withColumn("_age", F.lit(None).cast("int")))
     base = [T.StructField(f.name, f.dataType, True) for f in lines.schema.fields]
     out_schema = T.StructType(
         [f for f in base if f.name not in ("cluster_key", "cluster_size")]
@@ -233,13 +233,13 @@ def mine_with_states(rows: DataFrame, group: Sequence[str], seq: str, message: s
         copies = initial_states.join(targets, leaf_cols, "left_semi").select(
             *leaf_cols, F.lit(0).cast("long").alias("_chunk"),
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in base
-              if f.name not in (*leaf_cols, "_chunk", "_kind", "cluster_key", "cluster_size", "_tpl")],
-            F.lit(_STATE).alias("_kind"), "cluster_key", "cluster_size", "_tpl", F.lit(0).alias("_order"))
+              if f.name not in (*leaf_cols, "_chunk", "_kind", "cluster_key", "cluster_size", "_tpl", "_age")],
+            F.lit(_STATE).alias("_kind"), "cluster_key", "cluster_size", "_tpl", "_age", F.lit(0).alias("_order"))
         staged = staged.unionByName(copies)
     mined = materialize(staged.repartition(num_partitions, *leaf_cols)
-                        .sortWithinPartitions(*leaf_cols, "_order", "cluster_key", seq)
+                        .sortWithinPartitions(*leaf_cols, "_order", "_age", seq)
                         .drop("_order").mapInPandas(fn, out_schema))
     result_cols = [*leaf_cols, seq, *carry, message, *[f.name for f in RESULT_FIELDS]]
     out = mined.filter(F.col("_kind") == _LINE).select(*result_cols)
-    final = mined.filter(F.col("_kind") == _STATE).select(*leaf_cols, "cluster_key", "cluster_size", "_tpl")
+    final = mined.filter(F.col("_kind") == _STATE).select(*leaf_cols, "cluster_key", "cluster_size", "_tpl", "_age")
     return out, final

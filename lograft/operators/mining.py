@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -253,6 +253,11 @@ def _miner_udf(group: Sequence[str], seq: str, message: str, carry: Sequence[str
     return run
 
 
+def group_codes(group: Sequence[str]) -> dict[str, Column]:
+    """Columns that stand for ``group`` in joins, where NULL must equal NULL."""
+    return {f"_group{i}": F.coalesce(F.concat(F.lit("="), F.col(g).cast("string")), F.lit("")) for i, g in enumerate(group)}
+
+
 def mine_templates(df: DataFrame, seq: str = "seq", message: str = "message",
                    group: Sequence[str] = (), carry: Sequence[str] = (),
                    config: MinerConfig = MinerConfig(),
@@ -260,13 +265,22 @@ def mine_templates(df: DataFrame, seq: str = "seq", message: str = "message",
     """Mine a table of messages in ``seq`` order.
 
     ``group`` columns give each group its own model (a line only meets
-    clusters and routes of its group).  ``carry`` columns pass through.
+    clusters and routes of its group; NULL is a group of its own).  ``carry``
+    columns pass through.
     Returns group, seq, carry, n_tokens, route, change_type, cluster_key,
     cluster_size and template (after the line).
     """
-    ship_package(df.sparkSession)
     group = list(group)
     carry = [c for c in carry if c not in (seq, *group)]
+    codes = group_codes(group)
+    mined = _mine_groups(df.withColumns(codes) if codes else df, seq, message, list(codes), [*group, *carry], config,
+                         num_partitions)
+    return mined.select(*group, seq, *carry, "n_tokens", "route", *[f.name for f in RESULT_FIELDS])
+
+
+def _mine_groups(df: DataFrame, seq: str, message: str, group: list[str], carry: list[str], config: MinerConfig,
+                 num_partitions: int | None) -> DataFrame:
+    ship_package(df.sparkSession)
     inputs = [*group, seq, message, *[c for c in carry if c != message]]
     staged, admitted, leaf_sizes = _route_plan(df.select(*inputs), seq, message, group, config)
     routed = _apply_routes(staged, admitted, group)

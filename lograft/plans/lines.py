@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions.blocks import block_ids
-from lograft.functions.headers import header_format, header_ts, hour_start, parse_header
+from lograft.functions.headers import first_line, header_format, header_level, header_ts, hour_start, parse_header
 from lograft.functions.text import mask_dates as mask_dates_col
 from lograft.functions.text import service_of_path, strip_log_header as strip_header_col
 from lograft.functions.text import host_of_path, tokens
 from lograft.operators import words
 from lograft.operators.masking import apply_rules, load_rules
-from lograft.operators.ranking import with_global_rank, with_global_running_sum
+from lograft.operators.ranking import with_global_rank, with_global_running_sum, with_running
 from lograft.plans.store import stored
 from lograft.sources.tables import read_table, table_path
 
@@ -114,6 +114,41 @@ def join_stack_traces(spark: SparkSession, data_dir: str) -> DataFrame:
             .drop("_entry"))
 
 
+def error_context(spark: SparkSession, data_dir: str, entries_before: int = 5) -> DataFrame:
+    """Each error entry of the log files with the entries directly before it in its file, oldest first.
+
+    Entries are numbered within their file by many tasks at once.  An error
+    then asks for the numbers it needs, so only errors and their context are
+    brought together.
+    """
+    entries = with_running(join_stack_traces(spark, data_dir).select("path", "first_line_no", "text"), ["path"],
+                           ["first_line_no"], F.lit(1).cast("long"), "number")
+    entries = entries.select(F.col("path").alias("of"), "number", "first_line_no", "text")
+    wanted = entries.where(header_level(first_line("text")) == "ERROR").select(
+        F.col("of").alias("path"), F.col("number").alias("error"),
+        F.explode(F.sequence(F.greatest(F.lit(1), F.col("number") - entries_before), "number")).alias("asked"))
+    found = F.array_sort(F.collect_list(F.struct("number", "first_line_no", "text")))  # six at most; the last is the error
+    return (wanted.join(entries, (F.col("path") == F.col("of")) & (F.col("asked") == F.col("number")))
+            .groupBy("path", "error").agg(found.alias("found"))
+            .select("path", F.element_at("found", -1)["first_line_no"].alias("first_line_no"),
+                    F.element_at("found", -1)["text"].alias("text"),
+                    F.transform(F.slice("found", 1, F.size("found") - 1), lambda e: e["text"]).alias("before")))
+
+
+def on_time_per_hour(times: DataFrame) -> DataFrame:
+    """Lines per file and hour, on time or late, for (path, line_no, ts).
+
+    Time is trusted to rise within a file, so the largest time of its earlier
+    lines is its watermark.  Spark's own watermark is one for all files; here
+    each file has its own, found by a running maximum that is carried from task
+    to task.  A line is late once the watermark has reached the end of its hour.
+    """
+    marked = with_running(times, ["path"], ["line_no"], F.col("ts"), "watermark", how="max", exclusive=True)
+    late = F.coalesce(F.col("watermark") >= F.col("hour") + F.expr("INTERVAL 1 HOUR"), F.lit(False))
+    return (marked.withColumn("hour", hour_start("ts")).groupBy("path", "hour")
+            .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")))
+
+
 def _tag(key: str, value) -> Column:
     return F.struct(F.lit(key).alias("key"), value.alias("value"))
 

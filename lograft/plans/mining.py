@@ -51,7 +51,7 @@ def clusters(mined: DataFrame) -> DataFrame:
     return with_global_rank(final, ["cluster_key"], "cluster_id")
 
 
-def _clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(spark, ("clusters",), table_path(data_dir, "log_lines"),
                   lambda: clusters(mined_lines(spark, data_dir)))
 
@@ -77,13 +77,13 @@ def mine_templates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final clusters, largest first, then by cluster_id."""
-    return (_clusters(spark, data_dir).select("cluster_id", "size", "template")
+    return (final_clusters(spark, data_dir).select("cluster_id", "size", "template")
             .orderBy(F.desc("size"), F.asc("cluster_id")))
 
 
 def template_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final clusters under their prefix-tree path (token count, route)."""
-    return (_clusters(spark, data_dir)
+    return (final_clusters(spark, data_dir)
             .select("n_tokens", "route", "cluster_id", "size", "template")
             .orderBy("n_tokens", "route", "cluster_id"))
 
@@ -91,7 +91,7 @@ def template_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def _changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     mined = mined_lines(spark, data_dir)
     changed = mined.filter(F.col("change_type") != UNCHANGED)
-    ids = broadcast_if_small(_clusters(spark, data_dir).select("cluster_key", "cluster_id"))
+    ids = broadcast_if_small(final_clusters(spark, data_dir).select("cluster_key", "cluster_id"))
     counts = founders_before(mined, changed.select("seq"))
     return (changed.join(ids, "cluster_key").join(counts, "seq")
             .select("seq", "message", "change_type", "cluster_id", "cluster_size", "template",
@@ -148,13 +148,13 @@ def _with_final(spark: SparkSession, data_dir: str, mined: DataFrame, cols: list
     The cluster table is broadcast when its size is proven small; otherwise a
     shuffle join runs, with AQE splitting the partition of a hot cluster.
     """
-    side = _clusters(spark, data_dir).select("cluster_key", *cols)
+    side = final_clusters(spark, data_dir).select("cluster_key", *cols)
     return mined.join(broadcast_if_small(side), "cluster_key")
 
 
 def rare_template_lines(spark: SparkSession, data_dir: str, max_size: int = 2) -> DataFrame:
     """Lines of clusters that hold at most ``max_size`` lines at the end."""
-    rare = _clusters(spark, data_dir).filter(F.col("size") <= max_size).select("cluster_key", "size")
+    rare = final_clusters(spark, data_dir).filter(F.col("size") <= max_size).select("cluster_key", "size")
     return (mined_lines(spark, data_dir).join(broadcast_if_small(rare), "cluster_key")
             .select("seq", "path", "line_no", "message", "cluster_key", "size"))
 
@@ -169,7 +169,7 @@ def template_examples(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     first = (mined_lines(spark, data_dir)
              .withColumn("example_no", F.row_number().over(w))
              .filter(F.col("example_no") <= k))
-    final = _clusters(spark, data_dir).select("cluster_key", F.col("template").alias("final_template"))
+    final = final_clusters(spark, data_dir).select("cluster_key", F.col("template").alias("final_template"))
     return (first.join(broadcast_if_small(final), "cluster_key")
             .select("cluster_key", F.col("example_no").cast("int"), "seq", "path", "line_no", "line",
                     "final_template"))
@@ -187,6 +187,28 @@ def template_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.element_at("_toks", F.col("_i") + 1).alias("value")))
 
 
+def template_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stands at each variable position of each template: how many different values, and the spread of numbers.
+
+    Counts and quantile summaries are merged from partial ones, and values are
+    made distinct before they are counted, so a very frequent template does not
+    fill one task.  Quantiles are within 0.0001 of their rank.
+    """
+    values = template_parameters(spark, data_dir)
+    number = F.when(F.col("value").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), F.col("value").cast("double"))
+    spread = values.withColumn("number", number).groupBy("cluster_key", "pos").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("number").alias("numbers"), F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"), F.avg("number").alias("avg_number"),
+        F.percentile_approx("number", [0.5, 0.99], 10_000).alias("quantiles"))
+    different = (values.select("cluster_key", "pos", "value").distinct().groupBy("cluster_key", "pos")
+                 .agg(F.count(F.lit(1)).alias("distinct_values")))
+    return (spread.join(different, ["cluster_key", "pos"])
+            .join(final_clusters(spark, data_dir).select("cluster_key", "template"), "cluster_key")
+            .select("cluster_key", "pos", "template", "lines", "distinct_values", "numbers", "min_number", "max_number",
+                    "avg_number", F.get("quantiles", F.lit(0)).alias("median_number"),
+                    F.get("quantiles", F.lit(1)).alias("p99_number")))
+
+
 def template_counts_per_service_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mined lines per service, UTC hour of log time and cluster."""
     rows = mined_lines(spark, data_dir).select(
@@ -216,7 +238,7 @@ def error_templates_per_service(spark: SparkSession, data_dir: str, k: int = 5)
               .agg(F.count(F.lit(1)).alias("errors")))
     w = Window.partitionBy("service").orderBy(F.desc("errors"), F.asc("cluster_key"))
     top = errors.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    final = _clusters(spark, data_dir).select("cluster_key", F.col("template").alias("final_template"))
+    final = final_clusters(spark, data_dir).select("cluster_key", F.col("template").alias("final_template"))
     return (top.join(broadcast_if_small(final), "cluster_key")
             .select("service", F.col("rank").cast("int"), "cluster_key", "errors", "final_template"))
 

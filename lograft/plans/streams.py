@@ -29,7 +29,7 @@ APP_TOPIC = "app_logs"
 MINED_COLUMNS = ["seq", "change_type", "cluster_key", "cluster_size", "template", "n_tokens", "route"]
 
 
-def _run(query) -> None:
+def run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -39,7 +39,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of the CSV word records kept current while records arrive."""
     root = work_dir(spark, "word-count-stream")
     updates = word_counts.word_updates(stream_table(spark, data_dir, "word_csv"))
-    _run(word_counts.start_word_count(updates, f"{root}/table", f"{root}/checkpoint"))
+    run(word_counts.start_word_count(updates, f"{root}/table", f"{root}/checkpoint"))
     return word_counts.count_table(spark, f"{root}/table").table()
 
 
@@ -47,7 +47,7 @@ def word_count_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Every insert, retraction and update of the running word counts, as a stream."""
     root = work_dir(spark, "word-count-changelog")
     updates = word_counts.word_updates(stream_table(spark, data_dir, "word_csv"))
-    _run(word_counts.start_word_count_changelog(updates, f"{root}/out", f"{root}/checkpoint"))
+    run(word_counts.start_word_count_changelog(updates, f"{root}/out", f"{root}/checkpoint"))
     return word_counts.read_changelog(spark, f"{root}/out")
 
 
@@ -55,7 +55,7 @@ def topic_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of every message token of the app topic, each position once."""
     root = work_dir(spark, "topic-word-count")
     updates = word_counts.topic_word_updates(stream_table(spark, data_dir, "log_topic"), APP_TOPIC)
-    _run(word_counts.start_word_count(updates, f"{root}/table", f"{root}/checkpoint"))
+    run(word_counts.start_word_count(updates, f"{root}/table", f"{root}/checkpoint"))
     return word_counts.count_table(spark, f"{root}/table").table()
 
 
@@ -63,7 +63,7 @@ def dedupe_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic with replayed deliveries dropped as they arrive."""
     root = work_dir(spark, "dedupe-stream")
     src = stream_table(spark, data_dir, "log_topic")
-    _run(start(topic_streams.dedupe_stream(src), f"{root}/checkpoint", path=f"{root}/out"))
+    run(start(topic_streams.dedupe_stream(src), f"{root}/checkpoint", path=f"{root}/out"))
     return spark.read.schema(src.schema).parquet(f"{root}/out").select(*t.TOPIC_COLUMNS)
 
 
@@ -71,7 +71,7 @@ def minute_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed per-minute record counts per service, each emitted once."""
     root = work_dir(spark, "minute-counts")
     counts = topic_streams.minute_counts(stream_table(spark, data_dir, "log_topic"), APP_TOPIC)
-    _run(start(counts, f"{root}/checkpoint", path=f"{root}/out"))
+    run(start(counts, f"{root}/checkpoint", path=f"{root}/out"))
     return spark.read.schema(counts.schema).parquet(f"{root}/out")
 
 
@@ -83,7 +83,7 @@ def mine_templates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = work_dir(spark, "mine-stream")
     msgs = mining_stream.topic_messages(stream_table(spark, data_dir, "log_topic"), APP_TOPIC)
-    _run(mining_batches.start_mine_stream(msgs.drop("n_tokens"), root, f"{root}/checkpoint"))
+    run(mining_batches.start_mine_stream(msgs.drop("n_tokens"), root, f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/results").select(*MINED_COLUMNS)
 
 
@@ -121,7 +121,7 @@ def topic_template_mining_job(spark: SparkSession, data_dir: str, root: str | No
     """
     root = root or work_dir(spark, "topic-mining-job")
     for query in mine_topic(stream_table(spark, data_dir, "log_topic"), root):
-        _run(query)
+        run(query)
     return (spark.read.parquet(f"{root}/results")
             .select("seq", "service", "change_type", "cluster_key", "cluster_size", "template"))
 
@@ -152,7 +152,7 @@ def topic_to_rolling_files(spark: SparkSession, data_dir: str, prefix: str = "pa
         batch.write.mode("overwrite").parquet(f"{root}/written/batch={epoch}")
         batch.unpersist()
 
-    _run(start(records, f"{root}/checkpoint", sink=sink))
+    run(start(records, f"{root}/checkpoint", sink=sink))
     return spark.read.schema("seq long, text string").parquet(f"{root}/written").select("seq", "text")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.functions.headers import first_line, header_level, header_ts
+from lograft.functions.headers import first_line, header_level, header_ts, parse_header
 from lograft.functions.text import tokens, utf8_lenient, utf8_or_null
 from lograft.operators import topics as t
 from lograft.operators.ranking import with_running
@@ -174,3 +174,34 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, phi: float = 0.001) -
     counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count_estimate"))
     total = counts.agg(F.sum("count_estimate")).first()[0] or 0
     return counts.filter(F.col("count_estimate") >= F.lit(phi * total)).select("word", "count_estimate")
+
+
+HEARTBEAT = "Heartbeat from "
+
+
+def sessions(events: DataFrame, who: str, at: str, tie: list[str], gap_minutes: int) -> DataFrame:
+    """Unbroken runs of ``events`` per ``who``: start, end, events and silence_ms since the run before.
+
+    An event at most ``gap_minutes`` after the one before belongs to the same
+    run.  ``tie`` orders events of the same time.  Events are compared with
+    the one before across tasks, so one very busy ``who`` is spread over many.
+    """
+    order = [at, *tie]
+    linked = with_running(events, [who], order, F.col(at), "previous", how="max", exclusive=True)
+    gap = F.unix_micros(at) - F.unix_micros("previous")
+    starts = F.coalesce(gap > gap_minutes * 60_000_000, F.lit(True))
+    numbered = with_running(linked.withColumn("silence", F.when(starts, F.floor(gap / 1000))), [who], order,
+                            starts.cast("long"), "run")
+    return numbered.groupBy(who, "run").agg(F.min(at).alias("start"), F.max(at).alias("end"), F.count(F.lit(1)).alias("events"),
+                                            F.max("silence").alias("silence_ms")).drop("run")
+
+
+def host_heartbeat_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 10) -> DataFrame:
+    """When each host was up, by its heartbeats, and how long it was silent before."""
+    message = parse_header(first_line(utf8_or_null("value")))["message"]
+    host = F.when(message.startswith(HEARTBEAT), message.substr(len(HEARTBEAT) + 1, 1 << 30))
+    beats = t.distinct_positions(log_topic(spark, data_dir).withColumn("host", host).where(
+        (F.size(tokens("host")) == 1) & (F.element_at(tokens("host"), 1) == F.col("host"))), F.col("host"), F.col("timestamp"))
+    return sessions(beats, "host", "timestamp", t.POSITION, gap_minutes).select(
+        "host", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("events").alias("heartbeats"),
+        "silence_ms")

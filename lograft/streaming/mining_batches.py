@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lograft.functions.text import tokens
 from lograft.operators.hot_leaves import mine_hot_leaves, mine_with_states
 from lograft.operators.joins import broadcast_if_small
-from lograft.operators.mining import WILDCARD, MinerConfig
+from lograft.operators.mining import WILDCARD, MinerConfig, group_codes
 from lograft.operators.upserts import _MARKER, _fs
 from lograft.session import materialize
 from lograft.streaming.common import start
@@ -42,7 +42,8 @@ class MinerStore:
         self.clusters_schema = T.StructType(g + [
             T.StructField("n_tokens", T.IntegerType()), T.StructField("route", T.StringType()),
             T.StructField("cluster_key", T.LongType()), T.StructField("cluster_size", T.LongType()),
-            T.StructField("_tpl", T.ArrayType(T.StringType()))])
+            T.StructField("_tpl", T.ArrayType(T.StringType())),
+            T.StructField("_age", T.IntegerType())])
 
     def _latest(self) -> int:
         fs, p, jvm = _fs(self.spark, self.root)
@@ -131,23 +132,32 @@ def mine_micro_batch(batch: DataFrame, store: MinerStore, seq: str, message: str
 def start_mine_stream(messages: DataFrame, root: str, checkpoint: str, seq: str = "seq",
                       message: str = "message", carry: Sequence[str] = (), group: Sequence[str] = (),
                       config: MinerConfig | None = None, trigger: dict | None = None,
-                      on_batch: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
+                      on_batch: Callable[[DataFrame, str], None] | None = None,
+                      prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
     """Mine a stream of messages; results go to ``root/results/batch=<id>``
     and the model to ``root/model``.  ``on_batch(results, batch_id)`` runs
     after the results are written and before the model is committed, so it
-    is retried with them; it must replace, not add to, its own output."""
+    is retried with them; it must replace, not add to, its own output.
+    ``prepare(batch, number)`` turns the rows of a micro-batch into messages,
+    where that needs more than a stream can do; it is retried too.  ``group``
+    columns give each group, NULL included, a model of its own."""
     spark = messages.sparkSession
     cfg = config or MinerConfig(hot_leaf_min_lines=1_000_000, chunk_lines=250_000)
-    group_fields = [messages.schema[g] for g in group]
-    store = MinerStore(spark, f"{root}/model", group_fields)
+    codes = group_codes(group)
+    store = MinerStore(spark, f"{root}/model", [T.StructField(c, T.StringType()) for c in codes])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
         bid = str(epoch)
         if store.has_batch(bid):
+            # Mined, but stopped before the commit: only the stream's own state is still to be written.
+            batch.write.format("noop").mode("overwrite").save()
             return
-        lines, routes, clusters = mine_micro_batch(batch, store, seq, message, carry, cfg, partitions)
-        lines.write.mode("overwrite").parquet(f"{root}/results/batch={bid}")
+        if prepare is not None:
+            batch = prepare(batch, epoch)
+        lines, routes, clusters = mine_micro_batch(batch.withColumns(codes) if codes else batch, store, seq, message,
+                                                   [*group, *carry], cfg, partitions)
+        lines.drop(*codes).write.mode("overwrite").parquet(f"{root}/results/batch={bid}")
         if on_batch is not None:
             on_batch(spark.read.parquet(f"{root}/results/batch={bid}"), bid)
         store.commit(bid, routes, clusters)

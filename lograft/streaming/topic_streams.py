@@ -22,9 +22,12 @@ def dedupe_stream(topic_rows: DataFrame) -> DataFrame:
 
 def minute_counts(topic_rows: DataFrame, topic: str | None = "app_logs", delay: str = "6 hours") -> DataFrame:
     """Records per service and minute of record time, emitted once the
-    watermark (largest time seen minus ``delay``) closes the minute."""
-    rows = t.of_topic(topic_rows, topic).select(utf8_lenient("key").alias("service"), "timestamp")
-    return (rows.withWatermark("timestamp", delay)
+    watermark (largest time seen minus ``delay``) closes the minute.
+
+    Replayed copies count once.  Seen positions are kept until the watermark
+    passes their time; later copies are dropped as late."""
+    rows = t.of_topic(topic_rows, topic).select(utf8_lenient("key").alias("service"), "timestamp", "partition", "offset")
+    return (rows.withWatermark("timestamp", delay).dropDuplicates(["partition", "offset", "timestamp"])
             .groupBy("service", F.window("timestamp", "1 minute").alias("w"))
             .agg(F.count(F.lit(1)).alias("records"))
             .select("service", F.col("w.start").alias("window_start"), "records"))

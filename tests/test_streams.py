@@ -267,7 +267,8 @@ def test_stream_state_survives_restart(spark, sf001, scratch, job):
     else:
         rows = got.groupBy("service", "window_start").count()
         assert rows.filter("count > 1").count() == 0
-        app = spark.read.parquet(f"{sf001}/log_topic.parquet").filter("topic = 'app_logs'")
+        app = (spark.read.parquet(f"{sf001}/log_topic.parquet").filter("topic = 'app_logs'")
+               .dropDuplicates(["partition", "offset"]))
         closed = app.agg(F.max("timestamp") - F.expr("INTERVAL 6 HOURS")).first()[0]
         want = (app.groupBy(F.col("key").cast("string").alias("service"), F.window("timestamp", "1 minute").alias("w"))
                 .count().filter(F.col("w.end") <= F.lit(closed)))
