@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +21,14 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
-def valid_text(column: str) -> Column:
-    """UTF-8 bytes as text, without the bytes that belong to no whole character."""
+# Two characters that Unicode keeps out of texts; they stand for a genuine U+FFFD for a moment.
+_STAND_IN = "\ufdd0\ufdd1"
 
-    @F.pandas_udf("string")
-    def decode(values: pd.Series) -> pd.Series:
-        return values.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")
 
-    return decode(column)
+def valid_text(column: str) -> Column:
+    """UTF-8 bytes as text, without the bytes that belong to no whole character."""
+    kept = F.replace(F.col(column).cast("string"), F.lit("\ufffd"), F.lit(_STAND_IN))
+    return F.replace(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")), F.lit(_STAND_IN), F.lit("\ufffd"))
 
 
 def partitions(spark: SparkSession) -> int:
