@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lograft.llm.common import partitions, read_documents, saved, utf8, whole_groups
@@ -206,16 +206,20 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = saved(placed.select("key", "node").join(nodes.select("node", "sketch"), "node"), "bucket-members")
 
     links = _confirmed(placed.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a < b"), sets, percent)
-    groups, most, untested = connected_components(links), 100, True
+    groups, most, untested = connected_components(links), 4, True
     while untested:
         grouped = (members.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left")
                    .select("key", "node", "sketch", F.coalesce("component", "node").alias("component")))
-        pairs = materialize(_partners(grouped, most).groupBy("a", "b").agg(F.max("more").alias("more")))
+        # A set meets the same partners in many buckets; the limit holds for all of them together.
+        in_turn = Window.partitionBy("a").orderBy("b")
+        ranked = materialize(_partners(grouped, most).groupBy("a", "b").agg(F.max("more").alias("more"))
+                             .withColumn("rank", F.row_number().over(in_turn)).where(F.col("rank") <= most + 1))
+        pairs = ranked.where(F.col("rank") <= most)
         if not pairs.head(1):
             break
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
             _confirmed(pairs.select("a", "b"), sets, percent))
-        groups, most, untested = connected_components(links), 100 * most, bool(pairs.where("more").head(1))
+        groups, most, untested = connected_components(links), 16 * most, bool(ranked.where(F.col("more") | (F.col("rank") > most)).head(1))
 
     grouped = distinct.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left").select(
         F.col("digest").alias("of"), "first_id", "copies", "component", F.coalesce("component", "node").alias("label"))
