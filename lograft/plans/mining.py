@@ -52,6 +52,7 @@ def clusters(mined: DataFrame) -> DataFrame:
 
 
 def final_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final clusters of all log lines, stored once: cluster_key, size, template and leaf."""
     return stored(spark, ("clusters",), table_path(data_dir, "log_lines"),
                   lambda: clusters(mined_lines(spark, data_dir)))
 
