@@ -12,7 +12,7 @@ the full sets.
 Documents with equal sets are collapsed first.  Then every set proposes one
 link, to the smallest set it shares a bucket with, which joins most groups at
 once.  Later turns only look at buckets that still hold several groups, and
-only at pairs from different groups, until no such pair is left untested.  So
+only at pairs from different groups that were not compared yet, until none is left.  So
 no group is expanded into all its pairs, and no link between groups is lost.
 
 Two sets with similarity 0.8 share no bucket in one of four million cases
@@ -36,8 +36,8 @@ from lograft.session import materialize, ship_package
 BANDS, ROWS = 50, 6
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
-# Sketches of sets with similarity 0.8 differ in 96 bits on average, with a deviation below 13.
-MOST_BITS = 162
+# Sketches of sets with similarity 0.8 differ in 95.7 bits on average, with a deviation of 10.3; this is five deviations more.
+MOST_BITS = 147
 # Members of a bucket that one task compares with each other; larger buckets are dealt into tiles.
 TILE_ROWS = 20_000
 
@@ -94,10 +94,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "source", "n_shingles", "digest", "sketch", "keys"])
 
 
-def close_pairs(keys: np.ndarray, groups: np.ndarray, sketches: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+def close_pairs(keys: np.ndarray, groups: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, percent: int,
+                most: int) -> tuple[np.ndarray, ...]:
     """Rows of equal key, different group and similar sketch, for rows sorted by key.
 
-    Returns (first row, second row, whether the first row has more partners);
+    Sets whose sizes alone rule out ``percent`` of similarity are no pair.  Returns (first row, second row, whether the first row has more partners);
     each row gets at most ``most`` partners after it.
     """
     n, step = len(keys), 0
@@ -108,6 +109,7 @@ def close_pairs(keys: np.ndarray, groups: np.ndarray, sketches: np.ndarray, most
         active = active[active + step < n]
         active = active[keys[active] == keys[active + step]]
         a = active[groups[active] != groups[active + step]]
+        a = a[100 * np.minimum(sizes[a], sizes[a + step]) >= percent * np.maximum(sizes[a], sizes[a + step])]
         a = a[np.bitwise_count(sketches[a] ^ sketches[a + step]).sum(1) <= MOST_BITS]
         given[a] += 1
         a = a[given[a] <= most]
@@ -117,10 +119,10 @@ def close_pairs(keys: np.ndarray, groups: np.ndarray, sketches: np.ndarray, most
     return a, b, given[a] > most
 
 
-def _partners(members: DataFrame, most: int) -> DataFrame:
+def _partners(members: DataFrame, percent: int, most: int) -> DataFrame:
     """Candidate pairs (a, b, more) between the groups of each bucket.
 
-    ``members`` has key, node, sketch and component.  The rows of a very large
+    ``members`` has key, node, sketch, n_shingles and component.  The rows of a very large
     bucket that belong to the group of its smallest node are dealt into tiles,
     and the others are copied to each tile, so every pair of groups meets.
     """
@@ -130,13 +132,14 @@ def _partners(members: DataFrame, most: int) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), "n")
     tiles = F.when(F.col("component") == F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))
     dealt = (members.join(buckets, F.col("key") == F.col("mixed"))
-             .select("node", "sketch", "component", "key", F.explode(tiles).alias("tile"))
-             .select("node", "sketch", "component", F.xxhash64("key", "tile").alias("key")))
+             .select("node", "sketch", "n_shingles", "component", "key", F.explode(tiles).alias("tile"))
+             .select("node", "sketch", "n_shingles", "component", F.xxhash64("key", "tile").alias("key")))
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "key"):
             sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(group.num_rows, -1)
-            a, b, more = close_pairs(group.column("key").to_numpy(), group.column("component").to_numpy(), sketches, most)
+            a, b, more = close_pairs(group.column("key").to_numpy(), group.column("component").to_numpy(), sketches,
+                                     group.column("n_shingles").to_numpy(), percent, most)
             nodes = group.column("node").to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b]), pa.array(more)], ["a", "b", "more"])
 
@@ -195,7 +198,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
                                               "keys array<long>"), "shingle-sets")
     distinct = saved(marked.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
-        F.max_by(F.struct("source", "sketch", "keys"), "source").alias("one"))
+        F.max_by(F.struct("source", "n_shingles", "sketch", "keys"), "source").alias("one"))
         .select("digest", "first_id", "copies", "one.*", F.monotonically_increasing_id().alias("node")), "distinct-sets")
 
     keyed = distinct.select("node", F.explode("keys").alias("key"))
@@ -203,23 +206,24 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = saved(keyed.join(shared.select("key", "first"), "key"), "shared-buckets")
     nodes = distinct.join(placed.select("node").distinct(), "node", "left_semi")
     sets = saved(_full_sets(rows, nodes.select("node", "source", "digest")), "full-sets")
-    members = saved(placed.select("key", "node").join(nodes.select("node", "sketch"), "node"), "bucket-members")
+    members = saved(placed.select("key", "node").join(nodes.select("node", "n_shingles", "sketch"), "node"), "bucket-members")
 
     links = _confirmed(placed.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a < b"), sets, percent)
-    groups, most, untested = connected_components(links), 4, True
+    groups, most, untested, tested = connected_components(links), 4, True, None
     while untested:
         grouped = (members.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left")
-                   .select("key", "node", "sketch", F.coalesce("component", "node").alias("component")))
+                   .select("key", "node", "n_shingles", "sketch", F.coalesce("component", "node").alias("component")))
         # A set meets the same partners in many buckets; the limit holds for all of them together.
         in_turn = Window.partitionBy("a").orderBy("b")
-        ranked = materialize(_partners(grouped, most).groupBy("a", "b").agg(F.max("more").alias("more"))
-                             .withColumn("rank", F.row_number().over(in_turn)).where(F.col("rank") <= most + 1))
-        pairs = ranked.where(F.col("rank") <= most)
-        if not pairs.head(1):
-            break
+        found = materialize(_partners(grouped, percent, most).groupBy("a", "b").agg(F.max("more").alias("more")))
+        new = found.select("a", "b") if tested is None else found.select("a", "b").join(tested, ["a", "b"], "left_anti")
+        ranked = materialize(new.withColumn("rank", F.row_number().over(in_turn)).where(F.col("rank") <= most + 1))
+        pairs = ranked.where(F.col("rank") <= most).select("a", "b")
+        tested = pairs if tested is None else tested.union(pairs)
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-            _confirmed(pairs.select("a", "b"), sets, percent))
-        groups, most, untested = connected_components(links), 16 * most, bool(ranked.where(F.col("more") | (F.col("rank") > most)).head(1))
+            _confirmed(pairs, sets, percent))
+        untested = bool(found.where("more").head(1) or ranked.where(F.col("rank") > most).head(1))
+        groups, most = connected_components(links), 16 * most
 
     grouped = distinct.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left").select(
         F.col("digest").alias("of"), "first_id", "copies", "component", F.coalesce("component", "node").alias("label"))
