@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lograft.functions.blocks import block_ids
 from lograft.operators.joins import broadcast_if_small
-from lograft.plans.mining import mined_lines
+from lograft.plans.mining import final_clusters, mined_lines
 from lograft.sources.tables import read_table
 
 
@@ -49,68 +49,73 @@ def block_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(summary["mentions"], F.lit(0)).alias("mentions")))
 
 
-FEATURE_SIZE = 1 << 18
-
-
-def _sparse(size: int):
+def _counts_vector(size: int):
+    """A column function: (feature, n) pairs in order of feature as a sparse vector."""
     from pyspark.ml.linalg import SparseVector, VectorUDT
 
     @F.udf(VectorUDT())
     def build(pairs):
         pairs = pairs or []
-        return SparseVector(size, [p["idx"] for p in pairs], [float(p["n"]) for p in pairs])
+        return SparseVector(size, [p["feature"] for p in pairs], [float(p["n"]) for p in pairs])
 
     return build
 
 
-def _block_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per labelled block: its label and a sparse vector of how often each
-    template cluster occurs among its events (clusters hashed into
-    ``FEATURE_SIZE`` slots).
+def train_block_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Learn from the labelled blocks to tell anomalous ones by the templates that mention them.
+
+    Every final template cluster is a feature of its own, and a block's value
+    is how often the cluster occurs among its events.  A class-weighted
+    logistic regression learns from blocks whose id mod 5 is not 0.  Saved are
+    the regression in ``model_dir/regression`` and, for scoring new lines
+    without the old ones, each template with its ``points`` (millionths of
+    log odds that one mention adds) in ``model_dir/templates``.
 
-    Counts per (block, slot) are merged before the shuffle, so a block with a
-    huge number of mentions still yields one row per slot it uses; only those
-    rows are gathered per block.
+    Counts per (block, cluster) are merged before the shuffle, so a block with
+    a huge number of mentions yields one row per cluster.  Returns the blocks
+    held out from learning: block_id, label and features.
     """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+
     from lograft.session import ship_package
 
     ship_package(spark)
-    labels = read_table(spark, data_dir, "block_labels").select("block_id", "label")
-    slot = F.pmod(F.xxhash64("cluster_key"), F.lit(FEATURE_SIZE)).cast("int")
-    counts = (block_events(spark, data_dir).groupBy("block_id", slot.alias("idx"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    pairs = counts.groupBy("block_id").agg(F.array_sort(F.collect_list(F.struct("idx", "n"))).alias("pairs"))
-    return (labels.join(pairs, "block_id", "left")
-            .withColumn("features", _sparse(FEATURE_SIZE)(F.col("pairs"))).drop("pairs"))
+    clusters = final_clusters(spark, data_dir).select("cluster_key", "template", (F.col("cluster_id") - 1).cast("int").alias("feature"))
+    vector = _counts_vector(max(clusters.count(), 1))
+    counts = block_events(spark, data_dir).groupBy("block_id", "cluster_key").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (counts.join(broadcast_if_small(clusters.drop("template")), "cluster_key").groupBy("block_id")
+             .agg(F.array_sort(F.collect_list(F.struct("feature", "n"))).alias("pairs")))
+    blocks = (read_table(spark, data_dir, "block_labels").select("block_id", "label").join(pairs, "block_id", "left")
+              .select("block_id", "label", vector("pairs").alias("features")))
+    held_out = F.pmod("block_id", F.lit(5)) == 0
+    train = blocks.where(~held_out).withColumn("y", (F.col("label") == "Anomaly").cast("double"))
+    share = min(max(train.agg(F.avg("y")).first()[0] or 0.5, 1e-6), 1 - 1e-6)
+    # Half way (in log odds) between equal weight for each class, which raises false alarms, and for each block.
+    weighted = train.withColumn("w", F.when(F.col("y") == 1, ((1 - share) / share) ** 0.5).otherwise(1.0))
+    model = LogisticRegression(labelCol="y", weightCol="w", maxIter=100, regParam=0.01).fit(weighted)
+    model.write().overwrite().save(f"{model_dir}/regression")
+    # A block with a single mention shows what that mention adds.
+    one = clusters.withColumn("features", vector(F.array(F.struct("feature", F.lit(1).alias("n")))))
+    added = vector_to_array("rawPrediction")[1] - F.lit(float(model.intercept))
+    (model.transform(one).select("cluster_key", "template", F.round(added * 1_000_000).cast("long").alias("points"))
+     .write.mode("overwrite").parquet(f"{model_dir}/templates"))
+    return blocks.where(held_out)
 
 
 def block_anomaly_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Scores held-out labelled blocks with a model trained on the others.
-
-    Features are template-cluster counts per block, hashed into a fixed-size
-    sparse vector (no vocabulary gathered on the driver, no cluster left
-    out); a class-weighted logistic regression is trained on blocks whose id
-    mod 5 is not 0 and saved to ``model_dir`` for scoring new blocks built
-    with the same features.
-    """
-    from pyspark.ml.classification import LogisticRegression
+    """Scores held-out labelled blocks with the model of :func:`train_block_model`, saved to ``model_dir``."""
+    from pyspark.ml.classification import LogisticRegressionModel
     from pyspark.ml.functions import vector_to_array
 
     from lograft.session import work_dir
 
-    data = _block_features(spark, data_dir).withColumn(
-        "y", (F.col("label") == "Anomaly").cast("double"))
-    train = data.filter(F.pmod(F.col("block_id"), F.lit(5)) != 0)
-    held = data.filter(F.pmod(F.col("block_id"), F.lit(5)) == 0)
-    rates = train.agg(F.avg("y").alias("p")).first()
-    p = min(max(rates["p"] or 0.5, 1e-6), 1 - 1e-6)
-    weighted = train.withColumn("w", F.when(F.col("y") == 1, 0.5 / p).otherwise(0.5 / (1 - p)))
-    model = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", maxIter=100,
-                               regParam=0.01).fit(weighted)
-    model.write().overwrite().save(model_dir or work_dir(spark, "block-anomaly-model"))
-    scored = model.transform(held).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("block_id", "label", F.col("score").cast("double"),
-                         F.when(F.col("score") >= 0.5, "Anomaly").otherwise("Normal").alias("predicted"))
+    model_dir = model_dir or work_dir(spark, "block-anomaly-model")
+    held_out = train_block_model(spark, data_dir, model_dir)
+    scored = LogisticRegressionModel.load(f"{model_dir}/regression").transform(held_out)
+    score = vector_to_array("probability")[1]
+    return scored.select("block_id", "label", score.alias("score"),
+                         F.when(score >= 0.5, "Anomaly").otherwise("Normal").alias("predicted"))
 
 
 def block_anomaly_unsupervised(spark: SparkSession, data_dir: str) -> DataFrame:

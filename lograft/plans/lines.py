@@ -14,6 +14,8 @@ from lograft.operators import words
 from lograft.operators.masking import apply_rules, load_rules
 from lograft.operators.ranking import with_global_rank, with_global_running_sum, with_running
 from lograft.plans.store import stored
+from lograft.session import work_dir
+from lograft.sinks.topics import write_topic
 from lograft.sources.tables import read_table, table_path
 
 
@@ -135,6 +137,31 @@ def error_context(spark: SparkSession, data_dir: str, entries_before: int = 5) -
                     F.transform(F.slice("found", 1, F.size("found") - 1), lambda e: e["text"]).alias("before")))
 
 
+def service_timeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The log files of all hosts of a service merged in order of time, to follow an incident across hosts.
+
+    An entry without a time takes that of the entry before it in its file.
+    Each service's merged log is also written to ``out_dir/text/service=NAME``, by
+    default a new folder, as text files that follow each other in order of
+    their names.  Only keys and times are put in order over all tasks; texts
+    join them once.
+    """
+    entries = join_stack_traces(spark, data_dir).select("path", "first_line_no", "text")
+    timed = entries.select("path", "first_line_no", header_ts(first_line("text")).alias("own"))
+    latest = F.when(F.col("own").isNotNull(), F.struct("first_line_no", "own"))
+    carried = with_running(timed, ["path"], ["first_line_no"], latest, "latest", how="max").select(
+        service_of_path("path").alias("service"), F.col("latest.own").alias("time"), "path", "first_line_no")
+    placed = with_running(carried, ["service"], ["time", "path", "first_line_no"], F.lit(1).cast("long"), "position")
+    root = out_dir or work_dir(spark, "service-timeline")
+    merged = placed.join(entries, ["path", "first_line_no"]).select("service", "position", "time", "path", "first_line_no", "text")
+    merged.write.mode("overwrite").parquet(f"{root}/entries")
+    merged = spark.read.parquet(f"{root}/entries")
+    (merged.select("service", "position", "text").repartitionByRange("service", "position")
+     .sortWithinPartitions("service", "position").select("service", "text")
+     .write.mode("overwrite").partitionBy("service").text(f"{root}/text"))
+    return merged
+
+
 def on_time_per_hour(times: DataFrame) -> DataFrame:
     """Lines per file and hour, on time or late, for (path, line_no, ts).
 
@@ -219,12 +246,19 @@ def top_words_per_service(spark: SparkSession, data_dir: str, k: int = 10) -> Da
             .select("service", F.col("rank").cast("int"), "word", "count"))
 
 
-def log_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records for every line: key the service, value the raw line.
+def log_file_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every line published to a topic of ten partitions, chosen by key.
 
-    Write the result with :func:`lograft.sinks.topics.write_topic` to append
-    it to a 10-partition topic partitioned by key.
+    The topic is kept in ``folder``, a new one by default.  Returns the
+    published records with the file and line they come from.
     """
+    records = line_records(spark, data_dir)
+    write_topic(records, "log_lines", folder=folder or work_dir(spark, "line-topic"), partitions=10, order="seq")
+    return records
+
+
+def line_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A topic record for every line: key the service, value the raw line."""
     return numbered_lines(spark, data_dir).select(
         "seq", "path", "line_no",
         F.encode(service_of_path("path"), "UTF-8").alias("key"),

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lograft.functions.headers import day_start, header_level, header_ts, hour_start
+from lograft.functions.headers import day_start, header_format, header_level, header_ts, hour_start
 from lograft.functions.text import service_of_path, strip_log_header, tokens
 from lograft.operators.joins import broadcast_if_small
 from lograft.operators.masking import apply_rules, load_rules
 from lograft.operators.mining import CREATED, UNCHANGED, WILDCARD, MinerConfig, mine_templates
-from lograft.operators.ranking import with_global_rank, with_global_running_sum
+from lograft.operators.ranking import with_global_rank, with_global_running_sum, with_running
 from lograft.plans.lines import numbered_lines
 from lograft.plans.store import stored
+from lograft.session import materialize
 from lograft.sources.tables import read_table, table_path
 
 MINED_COLUMNS = ["seq", "change_type", "cluster_key", "cluster_size", "template", "n_tokens", "route"]
@@ -284,3 +285,80 @@ def template_drift_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.select("service", "day", "cluster_key", "lines", F.col("share").cast("double"),
                          prev.cast("double").alias("previous_share"),
                          (F.col("share") - prev).cast("double").alias("change"))
+
+
+def _numbered_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of each log file as (path, number, kind, is_error); stack traces belong to the entry above them.
+
+    An entry's kind is the cluster of its first line.  Numbers rise by one within a file.
+    """
+    lines = mined_lines(spark, data_dir).select("path", "line_no", "cluster_key", header_level("line").alias("level"),
+                                                header_format("line").isNotNull().cast("long").alias("starts"))
+    # NULL on the first line of a file, which starts an entry even without a header.
+    above = with_running(lines, ["path"], ["line_no"], F.col("starts"), "above", exclusive=True)
+    return materialize(above.where("starts = 1 OR above IS NULL").select(
+        "path", (F.coalesce("above", F.lit(0)) + F.col("starts")).alias("number"), F.col("cluster_key").alias("kind"),
+        F.coalesce(F.col("level") == "ERROR", F.lit(False)).alias("is_error")))
+
+
+def error_warning_signs(spark: SparkSession, data_dir: str, entries_before: int = 10) -> DataFrame:
+    """Message kinds seen shortly before errors, compared with how often they are seen before any entry.
+
+    Only errors look back entry by entry.  For all other entries it is enough
+    to know how far an entry lies behind the one of its kind before it: that
+    tells how many later entries see the kind because of this one alone.
+    """
+    entries = _numbered_entries(spark, data_dir)
+    last = entries.groupBy(F.col("path").alias("of")).agg(F.max("number").alias("last"))
+    repeats = with_running(entries.select("path", "kind", "number"), ["path", "kind"], ["number"], F.col("number"), "previous",
+                           how="max", exclusive=True)
+    seen_until = F.least(F.greatest(F.col("previous") + entries_before, "number"), "last")
+    base = (repeats.join(broadcast_if_small(last), F.col("path") == F.col("of")).groupBy(F.col("kind").alias("sign_key"))
+            .agg(F.sum(F.least(F.col("number") + entries_before, "last") - seen_until).alias("followed")))
+    errors = entries.where("is_error").select("path", F.col("number").alias("error"), F.col("kind").alias("error_key"))
+    asked = errors.select("*", F.explode(F.sequence(F.col("error") - entries_before, F.col("error") - 1)).alias("number"))
+    preceded = (asked.join(entries.select("path", "number", F.col("kind").alias("sign_key")), ["path", "number"])
+                .select("path", "error", "error_key", "sign_key").distinct()
+                .groupBy("error_key", "sign_key").agg(F.count(F.lit(1)).alias("preceded")))
+    totals = errors.groupBy("error_key").agg(F.count(F.lit(1)).alias("errors"))
+    names = final_clusters(spark, data_dir)
+    share = F.col("followed") / F.lit(entries.count())
+    return (preceded.join(totals, "error_key").join(base, "sign_key")
+            .join(names.select(F.col("cluster_key").alias("error_key"), F.col("template").alias("error_template")), "error_key")
+            .join(names.select(F.col("cluster_key").alias("sign_key"), F.col("template").alias("sign_template")), "sign_key")
+            .select("error_key", "sign_key", "error_template", "sign_template", "errors", "preceded", share.alias("base_share"),
+                    (F.col("preceded") / F.col("errors") / share).alias("lift")))
+
+
+def mining_config_comparison(spark: SparkSession, data_dir: str, percents: tuple[int, ...] = (30, 40, 50, 60)) -> DataFrame:
+    """How the similarity threshold and masking change what is mined, over all log lines.
+
+    Each configuration is compared with the default one (40 percent, not
+    masked) by the pairs of lines that share a cluster.  Pairs are counted from
+    the sizes of clusters and of their intersections, never formed.
+    """
+    rules = load_rules(read_table(spark, data_dir, "mask_rules"))
+    message = strip_log_header("line")
+    # Both forms of a line are mined side by side; the number keeps them apart and in order.
+    forms = F.array(F.struct(F.lit(0).alias("masked"), message.alias("message")),
+                    F.struct(F.lit(1).alias("masked"), apply_rules(message, rules).alias("message")))
+    both = (numbered_lines(spark, data_dir).select("seq", F.explode(forms).alias("form"))
+            .select((F.col("seq") * 2 + F.col("form.masked")).alias("seq"), "form.*"))
+    usual = mined_lines(spark, data_dir).select(F.col("seq").alias("line"), F.col("cluster_key").alias("usual"))
+    shared = None
+    for percent in percents:
+        mined = mine_templates(both, "seq", "message", group=["masked"], config=MinerConfig(similarity=percent / 100))
+        lines = mined.select(F.floor(F.col("seq") / 2).alias("line"), "masked", "cluster_key")
+        counts = (lines.join(usual, "line").groupBy("masked", "cluster_key", "usual").agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("similarity_pct", F.lit(percent)))
+        shared = counts if shared is None else shared.union(counts)
+
+    def pairs(n: str):
+        return F.floor(F.col(n) * (F.col(n) - 1) / 2)
+
+    clusters_of = shared.groupBy("similarity_pct", "masked", "cluster_key").agg(
+        F.sum("n").alias("lines"), F.sum(pairs("n")).alias("common"))
+    return (clusters_of.groupBy("similarity_pct", "masked")
+            .agg(F.count(F.lit(1)).alias("clusters"), F.count_if(F.col("lines") == 1).alias("single_lines"),
+                 F.sum(pairs("lines")).alias("pairs"), F.sum("common").alias("common_pairs"))
+            .withColumn("masked", F.col("masked") == 1))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lograft.functions.headers import hour_start
 from lograft.functions.text import rstrip_ws
+from lograft.session import work_dir
+from lograft.sinks.topics import write_topic
 from lograft.sources.tables import read_table
 
 RECORD_FIELDS = ["timestamp", "service", "serviceInstance", "endpoint", "body", "traceContext", "tags", "layer"]
@@ -58,14 +60,17 @@ def trace_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(is_err).alias("errors")))
 
 
-def log_records_to_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records as topic rows: key the service, value the record as one JSON object.
+def log_records_to_json_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Records published to a topic: key the service, value the record as one JSON object.
 
-    Append the result to a topic with :func:`lograft.sinks.topics.write_topic`.
+    The topic is kept in ``folder``, a new one by default; returned is what
+    the topic in that folder then holds.
     """
+    folder = folder or work_dir(spark, "json-topic")
     js = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
-    return log_data(spark, data_dir).select(F.encode("service", "UTF-8").alias("key"),
-                                            F.encode(js, "UTF-8").alias("value"))
+    write_topic(log_data(spark, data_dir).select(F.encode("service", "UTF-8").alias("key"), F.encode(js, "UTF-8").alias("value")),
+                "log_records", folder=folder)
+    return spark.read.parquet(folder).select("key", "value")
 
 
 def filter_upper_increment(spark: SparkSession, data_dir: str, threshold: int = 18) -> DataFrame:

@@ -164,8 +164,9 @@ def topic_tokens(spark: SparkSession, data_dir: str, tasks: int = 20) -> DataFra
             .select("seq", (F.col("_p") + 1).cast("int").alias("pos"), "token"))
 
 
-def topic_tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of the app topic; :func:`write_topic_tokens` writes them to rolling files."""
+def topic_tokenize_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tokens of the app topic, written to rolling text files in ``out_dir``, by default a new folder."""
+    write_topic_tokens(spark, data_dir, out_dir or work_dir(spark, "topic-tokens"))
     return topic_tokens(spark, data_dir)
 
 

@@ -11,7 +11,11 @@ from lograft.operators import topics as t
 from lograft.operators.ranking import with_running
 from lograft.operators.sql_tables import sql_named_tables
 from lograft.operators.words import print_line
-from lograft.sources.tables import read_table
+from lograft.plans.streams import run
+from lograft.session import work_dir
+from lograft.sinks.console import print_lines
+from lograft.sources.tables import read_table, stream_table
+from lograft.streaming.common import start
 
 APP_TOPIC = "app_logs"
 
@@ -21,14 +25,19 @@ def log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_topic_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app topic as (seq, service, content) strings, replays included."""
-    return t.keyed_table(t.of_topic(log_topic(spark, data_dir), APP_TOPIC))
+    """The app topic, read as a stream from its start, as (seq, service, content) strings, replays included."""
+    root = work_dir(spark, "keyed-topic")
+    keyed = t.keyed_table(t.of_topic(stream_table(spark, data_dir, "log_topic"), APP_TOPIC))
+    run(start(keyed, f"{root}/checkpoint", path=f"{root}/out"))
+    return spark.read.schema(keyed.schema).parquet(f"{root}/out")
 
 
 def topic_console_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed topic table as print-sink change rows: ``+I[service, content]``."""
+    """The keyed topic table printed as change rows: ``+I[service, content]``.  Returns what was printed."""
     keyed = read_topic_keyed(spark, data_dir)
-    return keyed.select("seq", print_line(F.lit("+I"), F.col("service"), F.col("content")).alias("line"))
+    printed = keyed.select("seq", print_line(F.lit("+I"), F.col("service"), F.col("content")).alias("line"))
+    print_lines(printed, "line")
+    return printed
 
 
 def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lograft.functions.text import tokens
 from lograft.operators import words
+from lograft.sinks.console import print_lines
 from lograft.sources.csv_words import parse_word_records, quarantine, valid_words
 from lograft.sources.tables import read_table
 
@@ -55,9 +56,11 @@ def word_count_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_print_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changelog as print-sink lines: ``+I[alpha, 1]``."""
+    """The changelog printed line by line: ``+I[alpha, 1]``.  Returns what was printed."""
     log = word_count_changelog_job(spark, data_dir)
-    return log.select("word", "step", words.print_line(F.col("op"), F.col("word"), F.col("count")).alias("line"))
+    printed = log.select("word", "step", words.print_line(F.col("op"), F.col("word"), F.col("count")).alias("line"))
+    print_lines(printed, "line")
+    return printed
 
 
 def change_events(changelog: DataFrame) -> DataFrame:

@@ -19,6 +19,11 @@ def _file_system(spark: SparkSession, path: str):
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
 def _is_folder(spark: SparkSession, path: str) -> bool:
     files, target = _file_system(spark, path)
     return files.getFileStatus(target).isDirectory()
