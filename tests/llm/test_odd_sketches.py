@@ -63,9 +63,11 @@ def test_sketches_tell_how_similar_sets_are():
 
 def test_close_pairs_stop_at_the_limit_and_say_so():
     keys, groups, sketches = np.zeros(6, np.int64), np.arange(6), np.zeros((6, 8), np.uint64)
-    a, b, more = odd_sketches.close_pairs(keys, groups, sketches, 2)
+    a, b, more = odd_sketches.close_pairs(keys, groups, sketches, np.full(6, 9), 80, 2)
     assert sorted(zip(a, b)) == [(0, 1), (0, 2), (1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (3, 5), (4, 5)]
     assert set(a[more]) == {0, 1, 2}
+    a, b, _ = odd_sketches.close_pairs(keys, groups, sketches, np.array([10, 8, 7, 20, 25, 31]), 80, 9)
+    assert sorted(zip(a, b)) == [(0, 1), (1, 2), (3, 4), (4, 5)]  # the others differ too much in size
 
 
 def test_empty_table(spark):
