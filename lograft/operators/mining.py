@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from operator import eq
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -56,9 +57,16 @@ class MinerConfig:
 
 
 class LeafMiner:
-    """The clusters of one leaf, oldest first."""
+    """The clusters of one leaf, oldest first.
 
-    __slots__ = ("keys", "templates", "sizes", "joined", "exact", "literal", "num", "den")
+    Clusters are filed under each (position, token) of their templates.  A
+    cluster that a message may join shares at least ``need`` of its ``n``
+    tokens, so it shares one of any ``n - need + 1`` of them.  Only the
+    clusters filed under the least shared tokens are compared, and the time
+    for a message does not grow with the clusters that look different.
+    """
+
+    __slots__ = ("keys", "templates", "sizes", "joined", "exact", "literal", "filed", "num", "den")
 
     def __init__(self, config: MinerConfig = MinerConfig()):
         self.keys: list[int] = []
@@ -68,6 +76,7 @@ class LeafMiner:
         # All-literal templates: a message equal to one scores 1, the unique best.
         self.exact: dict[tuple, int] = {}
         self.literal: list[tuple | None] = []
+        self.filed: dict[tuple[int, str], set[int]] = {}
         t = config.threshold()
         self.num, self.den = t.numerator, t.denominator
 
@@ -76,60 +85,61 @@ class LeafMiner:
         """Rebuild a leaf from stored clusters (oldest first)."""
         leaf = cls(config)
         for key, tpl, size in zip(keys, templates, sizes):
-            tpl = list(tpl)
-            leaf.keys.append(int(key))
-            leaf.templates.append(tpl)
-            leaf.sizes.append(int(size))
-            leaf.joined.append(" ".join(tpl))
-            if tpl and WILDCARD not in tpl:
-                leaf.literal.append(tuple(tpl))
-                leaf.exact[leaf.literal[-1]] = len(leaf.keys) - 1
-            else:
-                leaf.literal.append(None)
+            leaf._found(int(key), list(tpl), int(size))
         return leaf
 
+    def _found(self, key: int, tpl: list[str], size: int) -> None:
+        number = len(self.keys)
+        self.keys.append(key)
+        self.templates.append(tpl)
+        self.sizes.append(size)
+        self.joined.append(" ".join(tpl))
+        self.literal.append(tuple(tpl) if tpl and WILDCARD not in tpl else None)
+        if self.literal[-1] is not None:
+            self.exact[self.literal[-1]] = number
+        for place in enumerate(tpl):
+            if place[1] != WILDCARD:
+                self.filed.setdefault(place, set()).add(number)
+
+    def _best(self, toks: list[str]) -> int | None:
+        """The cluster that a message joins: most equal tokens, then the oldest."""
+        need = -(-self.num * len(toks) // self.den)
+        if need <= 0 or len(self.keys) <= 8:  # looking up tokens costs as much as comparing a few clusters
+            near = range(len(self.keys))
+        else:
+            filed = sorted((self.filed.get(place, ()) for place in enumerate(toks) if place[1] != WILDCARD), key=len)
+            near = set().union(*filed[:max(len(filed) - need + 1, 0)])
+        if WILDCARD in toks:
+            toks = [None if t == WILDCARD else t for t in toks]
+        best, most = None, need - 1
+        for i in near:
+            same = sum(map(eq, self.templates[i], toks))
+            if same > most or same == most and best is not None and i < best:
+                best, most = i, same
+        return best
+
     def add(self, seq: int, toks: list[str]) -> tuple[str, int, int, str]:
         """Mine one message; returns (change_type, cluster_key, size, template)."""
-        n = len(toks)
-        hit = self.exact.get(tuple(toks)) if n else None
-        if hit is not None:
-            self.sizes[hit] += 1
-            return UNCHANGED, self.keys[hit], self.sizes[hit], self.joined[hit]
-        best, best_m = -1, -1
-        for i, tpl in enumerate(self.templates):
-            m = 0
-            for a, b in zip(tpl, toks):
-                if a == b and a != WILDCARD:
-                    m += 1
-            if m > best_m:
-                best, best_m = i, m
-        if best >= 0 and (n == 0 or best_m * self.den >= self.num * n):
+        best = self.exact.get(tuple(toks)) if toks else None
+        if best is None:
+            best = self._best(toks)
+            if best is None:
+                self._found(seq, list(toks), 1)
+                return CREATED, seq, 1, self.joined[-1]
             tpl = self.templates[best]
-            changed = False
-            for i, (a, b) in enumerate(zip(tpl, toks)):
-                if a != WILDCARD and a != b:
+            differing = [i for i, (a, b) in enumerate(zip(tpl, toks)) if a != b and a != WILDCARD]
+            if differing:
+                for i in differing:
+                    self.filed[i, tpl[i]].discard(best)
                     tpl[i] = WILDCARD
-                    changed = True
-            self.sizes[best] += 1
-            if changed:
                 if self.literal[best] is not None:
                     del self.exact[self.literal[best]]
                     self.literal[best] = None
                 self.joined[best] = " ".join(tpl)
+                self.sizes[best] += 1
                 return CHANGED, self.keys[best], self.sizes[best], self.joined[best]
-            return UNCHANGED, self.keys[best], self.sizes[best], self.joined[best]
-        tpl = list(toks)
-        idx = len(self.templates)
-        self.keys.append(seq)
-        self.templates.append(tpl)
-        self.sizes.append(1)
-        self.joined.append(" ".join(tpl))
-        if n and WILDCARD not in tpl:
-            self.literal.append(tuple(tpl))
-            self.exact[self.literal[idx]] = idx
-        else:
-            self.literal.append(None)
-        return CREATED, seq, 1, self.joined[idx]
+        self.sizes[best] += 1
+        return UNCHANGED, self.keys[best], self.sizes[best], self.joined[best]
 
 
 RESULT_FIELDS = [

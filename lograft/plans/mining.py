@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lograft.functions.headers import day_start, header_format, header_level, header_ts, hour_start
 from lograft.functions.text import service_of_path, strip_log_header, tokens
+from lograft.operators.components import connected_components
 from lograft.operators.joins import broadcast_if_small
 from lograft.operators.masking import apply_rules, load_rules
 from lograft.operators.mining import CREATED, UNCHANGED, WILDCARD, MinerConfig, mine_templates
@@ -211,6 +212,53 @@ def template_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.get("quantiles", F.lit(1)).alias("p99_number")))
 
 
+def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
+    """Pairs (a, b) of word sets that share at least ``percent`` of the words found in either.
+
+    ``sets`` has node (long) and words (distinct, none empty).  The words of a
+    set are ordered from rare to frequent.  Two similar sets then share one of
+    their first words, so only sets that do are compared, and of those only
+    the ones whose sizes and remaining words leave room for enough shared ones.
+    """
+    counted = sets.select("node", F.explode("words").alias("word"))
+    frequency = counted.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    ordered = (counted.join(broadcast_if_small(frequency), "word").groupBy("node")
+               .agg(F.array_sort(F.collect_list(F.struct("n", "word")))["word"].alias("words"))
+               .withColumn("size", F.size("words")))
+    # Of k words, similar sets share at least k * percent / 100, so at most the others come before the first shared one.
+    first = materialize(ordered.select("*", F.posexplode(F.slice(
+        "words", F.lit(1), F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1)).alias("at", "word")))
+    a, b = (first.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "words", "size", "at")]) for side in "ab")
+    both = F.col("size_a") + F.col("size_b")
+    room = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    return (a.join(b, "word").where(F.col("node_a") < F.col("node_b"))
+            .where((100 + percent) * room >= percent * both).where((100 + percent) * shared >= percent * both)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+
+
+def family_members(final: DataFrame, percent: int = 80) -> DataFrame:
+    """Clusters (cluster_key, size, template) with the family they belong to.
+
+    Clusters are linked if their fixed words are the same or similar, however
+    the words are ordered or repeated; a family is all that links connect.
+    """
+    words = F.array_sort(F.array_remove(F.array_remove(F.array_distinct(F.split("template", " ")), WILDCARD), ""))
+    worded = final.select("cluster_key", "size", "template", words.alias("words"))
+    sets = materialize(worded.groupBy("words").agg(F.min("cluster_key").alias("node")))
+    groups = connected_components(similar_sets(sets.where(F.size("words") > 0), percent))
+    named = (sets.join(groups.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
+             .select("words", F.coalesce("component", "node").alias("family_key")))
+    members = materialize(worded.join(named, "words").select("cluster_key", "template", "size", "family_key"))
+    totals = members.groupBy("family_key").agg(F.count(F.lit(1)).alias("family_clusters"), F.sum("size").alias("family_lines"))
+    return members.join(totals, "family_key").select("cluster_key", "template", "family_key", "family_clusters", "family_lines")
+
+
+def template_families(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
+    """Brings together templates that are one kind of message but were mined apart, as their length or first word differs."""
+    return family_members(final_clusters(spark, data_dir), percent)
+
+
 def template_counts_per_service_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mined lines per service, UTC hour of log time and cluster."""
     rows = mined_lines(spark, data_dir).select(
