@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lograft.llm.common import partitions, read_documents, saved, utf8, whole_groups
@@ -95,10 +95,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def close_pairs(keys: np.ndarray, groups: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, percent: int,
-                most: int) -> tuple[np.ndarray, ...]:
+                most: int, tags: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
     """Rows of equal key, different group and similar sketch, for rows sorted by key.
 
-    Sets whose sizes alone rule out ``percent`` of similarity are no pair.  Returns (first row, second row, whether the first row has more partners);
+    ``tags`` holds 32 bits of every band key of a row, ``own`` those of the
+    bucket it stands in.  Two sets that share several buckets are a pair only
+    in the first of them.  Sets whose sizes alone rule out ``percent`` of similarity are no pair.  Returns (first row, second row, whether the first row has more partners);
     each row gets at most ``most`` partners after it.
     """
     n, step = len(keys), 0
@@ -111,6 +113,7 @@ def close_pairs(keys: np.ndarray, groups: np.ndarray, sketches: np.ndarray, size
         a = active[groups[active] != groups[active + step]]
         a = a[100 * np.minimum(sizes[a], sizes[a + step]) >= percent * np.maximum(sizes[a], sizes[a + step])]
         a = a[np.bitwise_count(sketches[a] ^ sketches[a + step]).sum(1) <= MOST_BITS]
+        a = a[tags[a, (tags[a] == tags[a + step]).argmax(1)] == own[a]]
         given[a] += 1
         a = a[given[a] <= most]
         found.append((a, a + step))
@@ -119,10 +122,16 @@ def close_pairs(keys: np.ndarray, groups: np.ndarray, sketches: np.ndarray, size
     return a, b, given[a] > most
 
 
-def _partners(members: DataFrame, percent: int, most: int) -> DataFrame:
+def _tag(key: Column) -> Column:
+    """The low 32 bits of a band key."""
+    return F.shiftright(F.shiftleft(key, 32), 32).cast("int")
+
+
+def _partners(members: DataFrame, sketches: DataFrame, percent: int, most: int) -> DataFrame:
     """Candidate pairs (a, b, more) between the groups of each bucket.
 
-    ``members`` has key, node, sketch, n_shingles and component.  The rows of a very large
+    ``members`` has key, node and component, ``sketches`` has node, n_shingles,
+    sketch and tags; only members of buckets with several groups need them.  The rows of a very large
     bucket that belong to the group of its smallest node are dealt into tiles,
     and the others are copied to each tile, so every pair of groups meets.
     """
@@ -132,14 +141,16 @@ def _partners(members: DataFrame, percent: int, most: int) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), "n")
     tiles = F.when(F.col("component") == F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))
     dealt = (members.join(buckets, F.col("key") == F.col("mixed"))
-             .select("node", "sketch", "n_shingles", "component", "key", F.explode(tiles).alias("tile"))
-             .select("node", "sketch", "n_shingles", "component", F.xxhash64("key", "tile").alias("key")))
+             .select("node", "component", "key", F.explode(tiles).alias("tile")).join(sketches, "node")
+             .select("node", "sketch", "n_shingles", "tags", "component", _tag(F.col("key")).alias("own"),
+                     F.xxhash64("key", "tile").alias("key")))
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "key"):
             sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(group.num_rows, -1)
+            tags = np.frombuffer(b"".join(group.column("tags").to_pylist()), ">i4").reshape(-1, BANDS)
             a, b, more = close_pairs(group.column("key").to_numpy(), group.column("component").to_numpy(), sketches,
-                                     group.column("n_shingles").to_numpy(), percent, most)
+                                     group.column("n_shingles").to_numpy(), percent, most, tags, group.column("own").to_numpy())
             nodes = group.column("node").to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b]), pa.array(more)], ["a", "b", "more"])
 
@@ -206,16 +217,17 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = saved(keyed.join(shared.select("key", "first"), "key"), "shared-buckets")
     nodes = distinct.join(placed.select("node").distinct(), "node", "left_semi")
     sets = saved(_full_sets(rows, nodes.select("node", "source", "digest")), "full-sets")
-    members = saved(placed.select("key", "node").join(nodes.select("node", "n_shingles", "sketch"), "node"), "bucket-members")
+    tags = F.unhex(F.array_join(F.transform("keys", lambda key: F.lpad(F.hex(key.bitwiseAND(F.lit(2**32 - 1))), 8, "0")), ""))
+    sketches = saved(nodes.select("node", "n_shingles", "sketch", tags.alias("tags")), "set-sketches")
 
     links = _confirmed(placed.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a < b"), sets, percent)
     groups, most, untested, tested = connected_components(links), 4, True, None
     while untested:
-        grouped = (members.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left")
-                   .select("key", "node", "n_shingles", "sketch", F.coalesce("component", "node").alias("component")))
+        grouped = (placed.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left")
+                   .select("key", "node", F.coalesce("component", "node").alias("component")))
         # A set meets the same partners in many buckets; the limit holds for all of them together.
         in_turn = Window.partitionBy("a").orderBy("b")
-        found = materialize(_partners(grouped, percent, most).groupBy("a", "b").agg(F.max("more").alias("more")))
+        found = materialize(_partners(grouped, sketches, percent, most).groupBy("a", "b").agg(F.max("more").alias("more")))
         new = found.select("a", "b") if tested is None else found.select("a", "b").join(tested, ["a", "b"], "left_anti")
         ranked = materialize(new.withColumn("rank", F.row_number().over(in_turn)).where(F.col("rank") <= most + 1))
         pairs = ranked.where(F.col("rank") <= most).select("a", "b")

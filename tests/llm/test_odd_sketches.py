@@ -63,12 +63,24 @@ def test_sketches_tell_how_similar_sets_are():
 
 def test_close_pairs_stop_at_the_limit_and_say_so():
     keys, groups, sketches = np.zeros(6, np.int64), np.arange(6), np.zeros((6, 8), np.uint64)
-    a, b, more = odd_sketches.close_pairs(keys, groups, sketches, np.full(6, 9), 80, 2)
+    bands = np.zeros((6, odd_sketches.BANDS), np.int32), np.zeros(6, np.int32)
+    a, b, more = odd_sketches.close_pairs(keys, groups, sketches, np.full(6, 9), 80, 2, *bands)
     assert sorted(zip(a, b)) == [(0, 1), (0, 2), (1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (3, 5), (4, 5)]
     assert set(a[more]) == {0, 1, 2}
-    a, b, _ = odd_sketches.close_pairs(keys, groups, sketches, np.array([10, 8, 7, 20, 25, 31]), 80, 9)
+    a, b, _ = odd_sketches.close_pairs(keys, groups, sketches, np.array([10, 8, 7, 20, 25, 31]), 80, 9, *bands)
     assert sorted(zip(a, b)) == [(0, 1), (1, 2), (3, 4), (4, 5)]  # the others differ too much in size
 
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sets_that_share_buckets_are_a_pair_in_the_first_of_them():
+    tags = np.arange(3 * odd_sketches.BANDS, dtype=np.int32).reshape(3, -1)
+    tags[:2, 4], tags[:, 7] = -5, -8  # the first two share buckets 4 and 7, the third only bucket 7
+    found = {}
+    for band, rows in ((4, 2), (7, 3)):
+        a, b, _ = odd_sketches.close_pairs(np.zeros(rows, np.int64), np.arange(rows), np.zeros((rows, 8), np.uint64), np.full(rows, 9),
+                                           80, 9, tags[:rows], tags[:rows, band])
+        found[band] = sorted(zip(a.tolist(), b.tolist()))
+    assert found == {4: [(0, 1)], 7: [(0, 2), (1, 2)]}
