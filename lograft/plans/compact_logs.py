@@ -61,7 +61,7 @@ def compact_log_store(spark: SparkSession, data_dir: str, root: str | None = Non
     """Store ``log_lines`` compactly below ``root``, a new folder by default, and return the stored lines.
 
     All lines are restored from what was written and checked against the
-    input; a difference is an error.
+    input by count and checksums; a difference is an error.
     """
     root = root or work_dir(spark, "compact-logs")
     final_clusters(spark, data_dir).select("cluster_key", "template").write.parquet(f"{root}/templates")
