@@ -145,16 +145,6 @@ def result_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return mined_lines(spark, data_dir).select("seq", js.alias("json"))
 
 
-def _with_final(spark: SparkSession, data_dir: str, mined: DataFrame, cols: list[str]) -> DataFrame:
-    """Join the per-cluster columns ``cols`` onto mined rows.
-
-    The cluster table is broadcast when its size is proven small; otherwise a
-    shuffle join runs, with AQE splitting the partition of a hot cluster.
-    """
-    side = final_clusters(spark, data_dir).select("cluster_key", *cols)
-    return mined.join(broadcast_if_small(side), "cluster_key")
-
-
 def rare_template_lines(spark: SparkSession, data_dir: str, max_size: int = 2) -> DataFrame:
     """Lines of clusters that hold at most ``max_size`` lines at the end."""
     rare = final_clusters(spark, data_dir).filter(F.col("size") <= max_size).select("cluster_key", "size")
@@ -180,14 +170,15 @@ def template_examples(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
 
 def template_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token values at the wildcard positions of each line's final template."""
-    mined = _with_final(spark, data_dir, mined_lines(spark, data_dir).select(
-        "seq", "cluster_key", "message"), ["template"])
-    slots = mined.select(
-        "seq", "cluster_key", tokens("message").alias("_toks"),
-        F.posexplode(F.split(F.col("template"), " ")).alias("_i", "_t"))
-    return (slots.filter(F.col("_t") == WILDCARD)
-            .select("seq", "cluster_key", (F.col("_i") + 1).cast("int").alias("pos"),
-                    F.element_at("_toks", F.col("_i") + 1).alias("value")))
+    # Templates without a variable position give no rows; of real logs they are most, and the longest.
+    varied = (final_clusters(spark, data_dir).where(F.array_contains(F.split("template", " "), WILDCARD))
+              .select("cluster_key", "template"))
+    mined = mined_lines(spark, data_dir).select("seq", "cluster_key", "message").join(broadcast_if_small(varied), "cluster_key")
+    # Paired before they are exploded, so a message is cut into tokens once and not for each of them.
+    pairs = F.arrays_zip(F.split("template", " ").alias("part"), tokens("message").alias("value"))
+    slots = mined.select("seq", "cluster_key", F.posexplode(pairs).alias("at", "slot"))
+    return (slots.filter(F.col("slot.part") == WILDCARD)
+            .select("seq", "cluster_key", (F.col("at") + 1).cast("int").alias("pos"), "slot.value"))
 
 
 def template_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

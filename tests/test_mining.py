@@ -156,3 +156,10 @@ def test_hot_leaves_on_log_lines_equal_serial(spark, sf001):
     got = mine_templates(lines, "seq", "message", config=cfg, num_partitions=4).orderBy("seq").collect()
     assert [(g["seq"], g["change_type"], g["cluster_key"], g["cluster_size"], g["template"]) for g in got] == [
         (w["seq"], w["change_type"], w["cluster_key"], w["cluster_size"], w["template"]) for w in want]
+
+
+def test_messages_are_cut_into_tokens_once(spark, sf001, capsys):
+    mining.template_parameters(spark, sf001).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    after_explode = plan.split("Generate ")[0]
+    assert "Generate " in plan and "translate(" not in after_explode
