@@ -94,3 +94,9 @@ def test_block_alerts_do_not_depend_on_batches(spark, sf001, scratch):
     assert len(alerts) == len(set(alerts)) and set(alerts) >= {r.block_id for r in scores.where("score >= 0.5").collect()}
     again = live.live_block_alerts(spark, sf001, f"{scratch}/whole")
     assert sorted(again.collect()) == sorted(scores.collect())
+
+
+def test_lines_are_masked_once_for_all_thresholds(spark, sf001, capsys):
+    mining.mining_config_comparison(spark, sf001, (40, 50)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "regexp_replace" not in plan
