@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import re
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -154,3 +155,13 @@ def test_ties_go_to_the_cluster_founded_first(spark, scratch):
         mining_batches.start_mine_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
     got = {r.seq: r.cluster_key for r in spark.read.parquet(f"{scratch}/out/results").collect()}
     assert got == {100: 100, 50: 50, 200: 100}
+
+
+def test_long_messages_are_matched_in_little_time(spark):
+    long = [" ".join(f"w{i}" for i in range(4000)) + f" {n}" for n in range(300)]
+    index = template_match.template_index(spark.createDataFrame([(1, long[0]), (2, long[1].replace("w7 ", "<*> "))], "cluster_key long, template string"))
+    messages = spark.createDataFrame(list(enumerate(long)), "seq long, message string")
+    started = time.monotonic()
+    got = {r.seq: r.cluster_key for r in template_match.match_templates(messages, index, ["seq"]).collect()}
+    assert got == {i: {0: 1, 1: 2}.get(i) for i in range(300)}
+    assert time.monotonic() - started < 20
