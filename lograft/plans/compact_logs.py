@@ -9,7 +9,7 @@ space between tokens.  ``root/templates`` holds each template once,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lograft.functions.text import HEADER_SEPARATOR, TOKEN_PATTERN, rstrip_ws, tokens
@@ -39,11 +39,14 @@ def compact_lines(lines: DataFrame, templates: DataFrame) -> DataFrame:
 
 def restored_lines(compact: DataFrame, templates: DataFrame) -> DataFrame:
     """The lines (path, line_no, line) that :func:`compact_lines` was given."""
-    parts = templates.select("cluster_key", F.split("template", " ").alias("parts"))
-    places = parts.withColumn("variable", F.expr(f"filter(sequence(0, size(parts) - 1), i -> parts[i] = '{WILDCARD}')"))
+    parts = templates.select("cluster_key", F.posexplode(F.split("template", " ")).alias("at", "part"))
+    variable = F.col("part") == WILDCARD
+    before = Window.partitionBy("cluster_key").orderBy("at")
     # For each position of a template, the number of its value, or 0 if the token is fixed.
-    numbered = places.select("cluster_key", "parts", F.expr(
-        "transform(parts, (part, i) -> cast(array_position(variable, i) as int))").alias("value_no"))
+    number = F.when(variable, F.count_if(variable).over(before)).otherwise(0).cast("int")
+    numbered = (parts.select("cluster_key", F.struct("at", "part", number.alias("value_no")).alias("place"))
+                .groupBy("cluster_key").agg(F.array_sort(F.collect_list("place")).alias("places"))
+                .select("cluster_key", F.col("places.part").alias("parts"), F.col("places.value_no").alias("value_no")))
     message = F.expr("array_join(transform(parts, (part, i) -> concat("
                      "coalesce(get(gaps, i), if(i = 0, '', ' ')), "
                      "if(value_no[i] > 0, get(params, value_no[i] - 1), part))), '')")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -88,3 +89,14 @@ def test_leaf_of_many_clusters_equals_trying_each(similarity):
         got = [leaf.add(i, m.split()) for i, m in enumerate(messages, 1)]
         assert got == [(w["change_type"], w["cluster_key"], w["cluster_size"], w["template"])
                        for w in mine(messages, similarity=similarity)]
+
+
+def test_long_templates_are_restored_in_little_time(spark):
+    words = [[WILD if i % 7 == k % 7 else f"w{i}" for i in range(3000)] for k in range(40)]
+    templates = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(words)], "cluster_key long, template string")
+    text = ["t: " + " ".join(f"v{i}" if w == WILD else w for i, w in enumerate(t)) for t in words]
+    lines = spark.createDataFrame([("f", k, line, k) for k, line in enumerate(text)], "path string, line_no long, line string, cluster_key long")
+    started = time.monotonic()
+    back = compact_logs.restored_lines(compact_logs.compact_lines(lines, templates), templates).collect()
+    assert {r.line_no: r.line for r in back} == dict(enumerate(text))
+    assert time.monotonic() - started < 30
