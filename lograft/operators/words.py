@@ -41,7 +41,8 @@ def changelog(counts: DataFrame, word: str = "word", count: str = "count",
     rows depends only on the final counts, so it is built from them.  With
     ``previous`` (the count already emitted, NULL or 0 for none) only the
     steps after it are produced.  Steps are expanded in chunks so one
-    frequent word does not land in one task.
+    frequent word does not land in one task.  The number of tasks is given, as
+    the chunks are too small for Spark to see how many rows they become.
     """
     last = F.col(count) * 2 - 1
     prev = F.coalesce(F.col(previous), F.lit(0)) if previous else F.lit(0)
@@ -52,7 +53,7 @@ def changelog(counts: DataFrame, word: str = "word", count: str = "count",
         last.alias("_last"),
         F.explode(F.sequence(F.floor((first - 1) / CHANGELOG_CHUNK).cast("long"),
                              F.floor((last - 1) / CHANGELOG_CHUNK).cast("long"))).alias("_chunk"),
-    ).repartition("word", "_chunk")
+    ).repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word", "_chunk")
     lo = F.greatest(F.col("_chunk") * CHANGELOG_CHUNK + 1, F.col("_first"))
     hi = F.least(F.col("_chunk") * CHANGELOG_CHUNK + CHANGELOG_CHUNK, F.col("_last"))
     steps = chunks.select("word", F.explode(F.sequence(lo, hi)).alias("step"))

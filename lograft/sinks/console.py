@@ -4,18 +4,22 @@ driver."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _print_partition(rows) -> None:
-    for row in rows:
-        print(row[0], flush=False)
-
-
 def print_lines(df: DataFrame, column: str) -> None:
     """Print one text column of a batch DataFrame, one line per row."""
-    df.select(column).foreachPartition(_print_partition)
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                print("\n".join(map(str, batch.column(0).to_pylist())))
+        yield from ()
+
+    df.select(column).mapInArrow(show, "printed string").write.format("noop").mode("overwrite").save()
 
 
 class _LinePrinter:

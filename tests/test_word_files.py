@@ -91,3 +91,9 @@ def test_word_totals_merge_is_idempotent(spark, scratch):
     got = {r["word"]: (r["count"], r["files"]) for r in store.table().collect()}
     assert got == {"x": (3, 2), "y": (1, 1), "z": (1, 1), "w": (1, 1)}
     assert Counter(r["batch_id"] for r in store.ledger().collect()) == Counter({"p1": 1, "p2": 1})
+
+
+def test_few_words_are_expanded_by_many_tasks(spark):
+    counts = spark.createDataFrame([(f"w{i}", 50) for i in range(40)], "word string, count long")
+    sizes = words.changelog(counts).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1 and sum(r["count"] for r in sizes) == 40 * 99
