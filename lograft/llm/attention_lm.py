@@ -63,8 +63,28 @@ def windows(ids: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(-1, keepdims=True))
-    return e / e.sum(-1, keepdims=True)
+    # The last axis is short: its largest values are found across rows, its sums as a product.
+    rows = x.reshape(-1, x.shape[-1])
+    e = np.exp(rows - rows.T.copy().max(0)[:, None])
+    e *= 1 / (e @ np.ones((e.shape[1], 1), e.dtype))
+    return e.reshape(x.shape)
+
+
+def project(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` as one product of two matrices instead of one for each window."""
+    return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], weights.shape[1])
+
+
+def outer_sum(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The outer products of the last axes of ``x`` and ``y``, summed over all others."""
+    return x.reshape(-1, x.shape[-1]).T @ y.reshape(-1, y.shape[-1])
+
+
+def sums_by_number(numbers: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum the ``rows`` of each number below ``size``."""
+    width = rows.shape[-1]
+    places = numbers.reshape(-1, 1) * width + np.arange(width)
+    return np.bincount(places.ravel(), rows.ravel(), size * width).reshape(size, width)
 
 
 @dataclass
@@ -105,7 +125,7 @@ class AttentionModel:
         w, pad = self.weights, len(self.mixed)
         x = w["embed"][inputs]
         last = x[:, WINDOW - STEP:]
-        q, k, v = last @ w["query"], x @ w["key"], x @ w["value"]
+        q, k, v = project(last, w["query"]), project(x, w["key"]), project(x, w["value"])
         scores = q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5)
         place = np.arange(WINDOW - STEP, WINDOW)[:, None] - np.arange(WINDOW)
         scores += np.where(place < 0, np.float32(-1e9), w["distance"][np.maximum(place, 0)])
@@ -113,7 +133,7 @@ class AttentionModel:
         attention = softmax(scores)
         hidden = last + attention @ v
         return {"x": x, "q": q, "k": k, "v": v, "place": place, "attention": attention, "hidden": hidden,
-                "shares": softmax(hidden @ w["mix"] + w["bias"])}
+                "shares": softmax(project(hidden, w["mix"]) + w["bias"])}
 
     def scorer(self) -> Scorer:
         """For scoring only: each id's projections, multiplied out once."""
@@ -139,27 +159,26 @@ class Fitting:
         self.steps += 1
         f = model.forward(x_ids)
         explained = f["shares"] * model.mixed[y]
-        explained /= explained.sum(-1, keepdims=True)
+        explained /= project(explained, np.ones((MIXTURES, 1), explained.dtype))
         real = (y >= 0)[..., None]
-        np.add.at(self.seen, y[y >= 0], explained[y >= 0])
+        aims, aim = np.unique(y[y >= 0], return_inverse=True)
+        self.seen[aims] += sums_by_number(aim, explained[y >= 0], len(aims))
         d_mix = (f["shares"] - explained) * real / np.float32(len(y))
-        d_hidden = d_mix @ weights["mix"].T
+        d_hidden = project(d_mix, weights["mix"].T)
         a = f["attention"]
         d_a = d_hidden @ f["v"].transpose(0, 2, 1)
         d_scores = a * (d_a - (a * d_a).sum(-1, keepdims=True))
         d_q = d_scores @ f["k"] / np.float32(WIDTH ** 0.5)
         d_k = d_scores.transpose(0, 2, 1) @ f["q"] / np.float32(WIDTH ** 0.5)
         d_v = a.transpose(0, 2, 1) @ d_hidden
-        d_x = d_k @ weights["key"].T + d_v @ weights["value"].T
-        d_x[:, WINDOW - STEP:] += d_hidden + d_q @ weights["query"].T
+        d_x = project(d_k, weights["key"].T) + project(d_v, weights["value"].T)
+        d_x[:, WINDOW - STEP:] += d_hidden + project(d_q, weights["query"].T)
         last = f["x"][:, WINDOW - STEP:]
         used, at = np.unique(x_ids, return_inverse=True)
-        d_embed = np.zeros((len(used), WIDTH), np.float32)
-        np.add.at(d_embed, at.reshape(x_ids.shape), d_x)
-        slopes = {"embed": d_embed, "query": np.einsum("nsi,nsj->ij", last, d_q),
-                  "key": np.einsum("nsi,nsj->ij", f["x"], d_k), "value": np.einsum("nsi,nsj->ij", f["x"], d_v),
+        d_embed = sums_by_number(at, d_x, len(used)).astype(np.float32)
+        slopes = {"embed": d_embed, "query": outer_sum(last, d_q), "key": outer_sum(f["x"], d_k), "value": outer_sum(f["x"], d_v),
                   "distance": np.bincount(np.maximum(f["place"], 0).ravel(), d_scores.sum(0).ravel(), WINDOW),
-                  "mix": np.einsum("nsi,nsj->ij", f["hidden"], d_mix), "bias": d_mix.sum((0, 1))}
+                  "mix": outer_sum(f["hidden"], d_mix), "bias": d_mix.sum((0, 1))}
         rate = self.rate * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
         for k, slope in slopes.items():
             own = used if k == "embed" else slice(None)  # of the embeddings, only those in the batch move

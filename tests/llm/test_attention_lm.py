@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lograft.llm.attention_lm import (COPY, STEP, WINDOW, WordTable, fit_to_all, score_texts, train, windows,
+from lograft.llm.attention_lm import (COPY, STEP, WINDOW, WordTable, fit_to_all, outer_sum, score_texts, sums_by_number, train, windows,
                                       with_copies, word_scores)
 from lograft.llm.tokens import shared_encoder, tokenizer_file
 
@@ -102,3 +102,12 @@ def test_words_of_all_sizes_have_at_most_probability_one():
     total = sum(10 ** word_scores([np.array([w])], table, scorer, begun, kinds, by_size, int(begun.sum()))[0]
                 for w in range(len(spelled) + 1))
     assert 0.9 < total <= 1 + 1e-6
+
+
+def test_slopes_of_repeated_ids_are_summed():
+    rng = np.random.default_rng(5)
+    numbers, rows = rng.integers(0, 4, (6, 3)), rng.normal(size=(6, 3, 2)).astype(np.float32)
+    want = np.zeros((5, 2))
+    np.add.at(want, numbers, rows)
+    assert np.allclose(sums_by_number(numbers, rows, 5), want, atol=1e-5)
+    assert np.allclose(outer_sum(rows, rows), np.einsum("nsi,nsj->ij", rows, rows), atol=1e-5)
