@@ -11,9 +11,11 @@ the full sets.
 
 Documents with equal sets are collapsed first.  Then every set proposes one
 link, to the smallest set it shares a bucket with, which joins most groups at
-once.  Later turns only look at buckets that still hold several groups, and
-only at pairs from different groups that were not compared yet, until none is left.  So
-no group is expanded into all its pairs, and no link between groups is lost.
+once.  Groups that still have candidates in each other form a region.  The full
+sets of a region meet in one task, or in tiles if they are many, where they are
+compared until its groups are joined or told apart.  So no group is expanded
+into all its pairs, no link between groups is lost, and the number of Spark jobs
+does not depend on how groups hang together.
 
 Two sets with similarity 0.8 share no bucket in one of four million cases
 (1 - 0.8^6)^50, and as few similar pairs are dropped by their sketches.
@@ -21,17 +23,18 @@ Two sets with similarity 0.8 share no bucket in one of four million cases
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.llm.common import partitions, read_documents, saved, utf8, whole_groups
 from lograft.operators.components import connected_components
-from lograft.session import materialize, ship_package
+from lograft.session import ship_package
 
 BANDS, ROWS = 50, 6
 SAMPLES = BANDS * ROWS
@@ -40,6 +43,10 @@ SKETCH_BITS = 512
 MOST_BITS = 147
 # Members of a bucket that one task compares with each other; larger buckets are dealt into tiles.
 TILE_ROWS = 20_000
+# The same for full sets, by their number of shingles.
+TILE_SHINGLES = 1 << 19
+# Close partners of a member that are listed; buckets with more are searched group by group.
+PARTNERS = 4
 
 _DRAWN = np.random.default_rng(13)
 _FACTORS = _DRAWN.integers(0, 2**32, SAMPLES, np.uint32) | np.uint32(1)
@@ -127,35 +134,123 @@ def _tag(key: Column) -> Column:
     return F.shiftright(F.shiftleft(key, 32), 32).cast("int")
 
 
-def _partners(members: DataFrame, sketches: DataFrame, percent: int, most: int) -> DataFrame:
-    """Candidate pairs (a, b, more) between the groups of each bucket.
+def links_between(groups: np.ndarray, close: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links between ``groups`` (one per row) that join all those with close rows, directly or through others.
 
-    ``members`` has key, node and component, ``sketches`` has node, n_shingles,
-    sketch and tags; only members of buckets with several groups need them.  The rows of a very large
-    bucket that belong to the group of its smallest node are dealt into tiles,
-    and the others are copied to each tile, so every pair of groups meets.
+    ``close`` tells which of some rows are close to a given row.  Rows that are joined already are not compared.
+    """
+    names, own = np.unique(groups, return_inverse=True)
+    sizes, now, links = np.bincount(own), own.copy(), []
+    order = np.lexsort((own, sizes[own]))  # the largest group comes last and is only compared with others
+    for k in range(len(order) - sizes.max()):
+        row, later = order[k], order[k + 1:]
+        others = later[now[later] != now[row]]
+        if len(others):
+            for label in np.unique(now[others[close(row, others)]]):
+                links.append((names[now[row]], names[label]))
+                now[now == label] = now[row]
+    return links
+
+
+def _similar_sketches(sketches: np.ndarray, sizes: np.ndarray, percent: int, row: int, others: np.ndarray) -> np.ndarray:
+    alike = 100 * np.minimum(sizes[row], sizes[others]) >= percent * np.maximum(sizes[row], sizes[others])
+    return alike & (np.bitwise_count(sketches[row] ^ sketches[others]).sum(1) <= MOST_BITS)
+
+
+def _dealt(members: DataFrame, most: int) -> DataFrame:
+    """Deal the ``members`` (place, node, component, size) of places with several groups into tiles.
+
+    The largest group of a place and all its others are cut into blocks of about
+    ``most`` in size.  Two blocks meet in a tile, except two of the largest group,
+    so every two rows of different groups meet.  Returns place, node, component, tile.
+    """
+    total = (members.groupBy("place", "component").agg(F.sum("size").alias("size"))
+             .groupBy(F.col("place").alias("at")).agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"),
+                                                      F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("at", F.col("main.component").alias("main"), F.ceil(F.col("main.size") / most).alias("of_main"),
+                     F.ceil((F.col("size") - F.col("main.size")) / most).alias("of_others")))
+    drawn, is_main = F.xxhash64("node"), F.col("component") == F.col("main")
+    block = F.when(is_main, F.col("of_others") + F.pmod(drawn, "of_main")).otherwise(F.pmod(drawn, "of_others"))
+    met = F.sequence(F.lit(0).cast("long"), F.when(is_main, F.col("of_others")).otherwise(F.col("of_others") + F.col("of_main")) - 1)
+    return (members.join(total, F.col("place") == F.col("at")).withColumn("block", block)
+            .select("place", "node", "component", "block", F.explode(met).alias("other")).where("block <> other")
+            .select("place", "node", "component", F.xxhash64("place", F.least("block", "other"), F.greatest("block", "other")).alias("tile")))
+
+
+def _tiles(keys: np.ndarray) -> Iterator[slice]:
+    """The runs of equal keys."""
+    ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], True)) + 1
+    return map(slice, np.append(0, ends[:-1]).tolist(), ends.tolist())
+
+
+def _sketches(group: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(group.num_rows, -1)
+
+
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _neighbours(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join groups with similar sketches in a bucket.
+
+    ``members`` has place (the bucket's key), node, component and size; ``sketches`` has node, n_shingles,
+    sketch and tags.
     """
-    buckets = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"),
-                                          F.max("component").alias("largest"), F.min_by("component", "node").alias("main"))
-               .where("least <> largest").select(F.col("key").alias("mixed"), "main", F.ceil(F.col("n") / TILE_ROWS).alias("n")))
-    own = F.pmod(F.xxhash64("node"), "n")
-    tiles = F.when(F.col("component") == F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))
-    dealt = (members.join(buckets, F.col("key") == F.col("mixed"))
-             .select("node", "component", "key", F.explode(tiles).alias("tile")).join(sketches, "node")
-             .select("node", "sketch", "n_shingles", "tags", "component", _tag(F.col("key")).alias("own"),
-                     F.xxhash64("key", "tile").alias("key")))
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "key"):
-            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(group.num_rows, -1)
+        for group in whole_groups(batches, "tile"):
+            keys, groups, sizes = (group.column(c).to_numpy() for c in ("tile", "component", "n_shingles"))
+            sketches = _sketches(group)
             tags = np.frombuffer(b"".join(group.column("tags").to_pylist()), ">i4").reshape(-1, BANDS)
-            a, b, more = close_pairs(group.column("key").to_numpy(), group.column("component").to_numpy(), sketches,
-                                     group.column("n_shingles").to_numpy(), percent, most, tags, group.column("own").to_numpy())
-            nodes = group.column("node").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b]), pa.array(more)], ["a", "b", "more"])
+            a, b, more = close_pairs(keys, groups, sketches, sizes, percent, PARTNERS, tags, group.column("own").to_numpy())
+            found = list(zip(groups[a].tolist(), groups[b].tolist()))
+            crowded = set(keys[a[more]].tolist())
+            for tile in _tiles(keys) if crowded else ():
+                if keys[tile.start] in crowded:
+                    found += links_between(groups[tile], partial(_similar_sketches, sketches[tile], sizes[tile], percent))
+            yield _links(found)
+
+    return (_dealt(members, TILE_ROWS).join(sketches, "node")
+            .select("tile", "node", "component", "n_shingles", "sketch", "tags", _tag(F.col("place")).alias("own"))
+            .repartition(partitions(members.sparkSession), "tile").sortWithinPartitions("tile", "node")
+            .mapInArrow(pair_up, "a long, b long"))
 
-    return (dealt.repartition(partitions(members.sparkSession), "key").sortWithinPartitions("key", "node")
-            .mapInArrow(pair_up, "a long, b long, more boolean"))
+
+def _links_in_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all groups of a region with sets that are similar enough.
+
+    ``members`` has place (the region), node, component and size; ``sets`` has node, n_shingles, sketch and hashes.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "tile", 2_000):
+            keys, groups, sizes = (group.column(c).to_numpy() for c in ("tile", "component", "n_shingles"))
+            sketches, hashes, found = _sketches(group), group.column("hashes"), []
+            for tile in _tiles(keys):
+                joined = np.frombuffer(b"".join(hashes[tile.start:tile.stop].to_pylist()), np.uint64)
+                numbers = np.unique(joined, return_inverse=True)[1]
+                own = np.split(numbers, np.cumsum(sizes[tile])[:-1])
+                marked = np.zeros(len(numbers), bool)
+
+                def similar(row: int, others: np.ndarray, tile=tile, own=own, marked=marked) -> np.ndarray:
+                    near = _similar_sketches(sketches[tile], sizes[tile], percent, row, others)
+                    if near.any():
+                        asked = others[near]
+                        of = sizes[tile][asked]
+                        marked[own[row]] = True
+                        shared = np.add.reduceat(marked[np.concatenate([own[i] for i in asked])], np.cumsum(of) - of, dtype=np.int64)
+                        marked[own[row]] = False
+                        near[near] = 100 * shared >= percent * (len(own[row]) + of - shared)
+                    return near
+
+                found += links_between(groups[tile], similar)
+            yield _links(found)
+
+    return (_dealt(members, TILE_SHINGLES).join(sets, "node").select("tile", "component", "n_shingles", "sketch", "hashes")
+            .repartition(partitions(members.sparkSession), "tile").sortWithinPartitions("tile")
+            .mapInArrow(compare, "a long, b long"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -176,17 +271,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, hashes) for the sets in ``wanted`` (node, source, digest), made again from one text each."""
+    """``wanted`` (node, source, digest, n_shingles, sketch, tags) with the sets' hashes, made again from one text each."""
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py()).tobytes() for t in batch.column("text")]
             same = [xxhash.xxh3_128_digest(s) == d.as_py() for s, d in zip(sets, batch.column("digest"))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())],
-                                             ["node", "hashes"]).filter(pa.array(same, pa.bool_()))
+            names = ["node", "n_shingles", "sketch", "tags"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(sets, pa.binary())],
+                                             [*names, "hashes"]).filter(pa.array(same, pa.bool_()))
 
     return (docs.withColumnRenamed("source", "own").join(wanted, F.col("own") == F.col("source"))
-            .select("node", "digest", "text").dropDuplicates(["node"]).mapInArrow(rebuild, "node long, hashes binary"))
+            .select("node", "digest", "n_shingles", "sketch", "tags", "text").dropDuplicates(["node"])
+            .mapInArrow(rebuild, "node long, n_shingles long, sketch binary, tags binary, hashes binary"))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -212,30 +309,31 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.max_by(F.struct("source", "n_shingles", "sketch", "keys"), "source").alias("one"))
         .select("digest", "first_id", "copies", "one.*", F.monotonically_increasing_id().alias("node")), "distinct-sets")
 
-    keyed = distinct.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first")).where("n > 1")
-    placed = saved(keyed.join(shared.select("key", "first"), "key"), "shared-buckets")
-    nodes = distinct.join(placed.select("node").distinct(), "node", "left_semi")
-    sets = saved(_full_sets(rows, nodes.select("node", "source", "digest")), "full-sets")
+    keyed = distinct.select("node", F.posexplode("keys").alias("band", "key"))
+    # Similar sets meet in many buckets; of those with the same members, the first is enough.
+    shared = (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"), F.min("band").alias("band"),
+                                       F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
+              .groupBy("n", "first", "members").agg(F.min_by("key", "band").alias("key")))
+    placed = saved(keyed.select("node", "key").join(shared.select("key", "first"), "key"), "shared-buckets")
     tags = F.unhex(F.array_join(F.transform("keys", lambda key: F.lpad(F.hex(key.bitwiseAND(F.lit(2**32 - 1))), 8, "0")), ""))
-    sketches = saved(nodes.select("node", "n_shingles", "sketch", tags.alias("tags")), "set-sketches")
+    nodes = distinct.join(placed.select("node").distinct(), "node", "left_semi")
+    sets = saved(_full_sets(rows, nodes.select("node", "source", "digest", "n_shingles", "sketch", tags.alias("tags"))), "full-sets")
 
     links = _confirmed(placed.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a < b"), sets, percent)
-    groups, most, untested, tested = connected_components(links), 4, True, None
-    while untested:
-        grouped = (placed.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left")
-                   .select("key", "node", F.coalesce("component", "node").alias("component")))
-        # A set meets the same partners in many buckets; the limit holds for all of them together.
-        in_turn = Window.partitionBy("a").orderBy("b")
-        found = materialize(_partners(grouped, sketches, percent, most).groupBy("a", "b").agg(F.max("more").alias("more")))
-        new = found.select("a", "b") if tested is None else found.select("a", "b").join(tested, ["a", "b"], "left_anti")
-        ranked = materialize(new.withColumn("rank", F.row_number().over(in_turn)).where(F.col("rank") <= most + 1))
-        pairs = ranked.where(F.col("rank") <= most).select("a", "b")
-        tested = pairs if tested is None else tested.union(pairs)
-        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-            _confirmed(pairs, sets, percent))
-        untested = bool(found.where("more").head(1) or ranked.where(F.col("rank") > most).head(1))
-        groups, most = connected_components(links), 16 * most
+    stars = connected_components(links).withColumnRenamed("node", "own")
+    component = F.coalesce("component", "node").alias("component")
+    in_buckets = placed.join(stars, F.col("node") == F.col("own"), "left").select(
+        F.col("key").alias("place"), "node", component, F.lit(1).alias("size"))
+    regions = connected_components(_neighbours(in_buckets, sets.drop("hashes"), percent)).select(
+        F.col("node").alias("part"), F.col("component").alias("place"))
+    in_regions = (sets.select("node", F.col("n_shingles").alias("size")).join(stars, F.col("node") == F.col("own"), "left")
+                  .select("node", component, "size").join(regions, F.col("component") == F.col("part"))
+                  .select("place", "node", "component", "size"))
+    joined = connected_components(_links_in_regions(in_regions, sets, percent)).select(
+        F.col("node").alias("part"), F.col("component").alias("whole"))
+    groups = (sets.select("node").join(stars, F.col("node") == F.col("own"), "left").select("node", component)
+              .join(joined, F.col("component") == F.col("part"), "left")
+              .select("node", F.coalesce("whole", "component").alias("component")))
 
     grouped = distinct.join(groups.withColumnRenamed("node", "own"), F.col("node") == F.col("own"), "left").select(
         F.col("digest").alias("of"), "first_id", "copies", "component", F.coalesce("component", "node").alias("label"))

@@ -84,3 +84,22 @@ def test_sets_that_share_buckets_are_a_pair_in_the_first_of_them():
                                            80, 9, tags[:rows], tags[:rows, band])
         found[band] = sorted(zip(a.tolist(), b.tolist()))
     assert found == {4: [(0, 1)], 7: [(0, 2), (1, 2)]}
+
+
+@pytest.mark.parametrize("tile_shingles", [1 << 19, 300])
+def test_number_of_jobs_does_not_grow_with_chains(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(odd_sketches, "TILE_SHINGLES", tile_shingles)
+    components, calls = odd_sketches.connected_components, []
+    monkeypatch.setattr(odd_sketches, "connected_components", lambda links: calls.append(1) or components(links))
+    # Made up: windows over one long text, each similar to the next ones only, so most groups meet through others.
+    words = [f"w{i}" for i in range(500)]
+    rows = [(i * 37 % 101, " ".join(words[4 * i:4 * i + 100]), None, None, None) for i in range(100)]
+    got = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.kept) for r in got) == groups_by_all_pairs(rows)
+    assert len(calls) == 3
+
+
+def test_links_join_all_close_groups_once():
+    places, groups = np.array([0, 1, 2, 10, 11, 30, 12, 50]), np.array([7, 7, 5, 4, 3, 3, 9, 8])
+    links = odd_sketches.links_between(groups, lambda row, others: abs(places[others] - places[row]) <= 1)
+    assert sorted(sorted(map(int, link)) for link in links) in ([[3, 4], [3, 9], [5, 7]], [[3, 4], [4, 9], [5, 7]])
