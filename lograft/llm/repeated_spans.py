@@ -222,13 +222,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, frequent: int = 1_000_000)
 
     def rows(batches: Iterator[pa.RecordBatch], size: int = 12 << 20) -> Iterator[list[tuple[int, int, bytes]]]:
         held, total = [], 0
-        for batch in batches:
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for part in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+            for doc, text in zip(*(c.to_pylist() for c in part.columns)):
                 held.append((doc, zlib.crc32(text), text))
                 total += len(text)
                 if total >= size:
                     yield held
-                    held, total = [], 0
+                    held.clear()
+                    total = 0
         if held:
             yield held
 
@@ -250,7 +251,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, frequent: int = 1_000_000)
                     found.append((np.full(len(first), doc), np.full(len(first), check, np.uint32),
                                   (first + start).astype(np.int32), count.astype(np.int32), gram, whole))
             if found:
+                held.clear()  # only the runs are needed from here on
                 doc, check, first, count, gram, whole = map(np.concatenate, zip(*found))
+                found.clear()
                 order = np.lexsort((doc, whole))
                 new = np.append(True, (np.diff(whole[order]) != 0) | (np.diff(gram[order]) != 0))
                 settled = np.zeros(len(doc), bool)
@@ -318,7 +321,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, frequent: int = 1_000_000)
         for doc, check, text, runs in _texts_with_runs(batches):
             for first, count, gram in zip(*(r.tolist() for r in runs)):
                 held.append((doc, check, first, count, gram, text[first:first + count + length - 1]))
-            if len(held) >= 200_000:
+            if len(held) >= 50_000:
                 yield from send()
                 held = []
         if held:
@@ -375,7 +378,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, frequent: int = 1_000_000)
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
             held.append((None if doc == -(2**63) else doc, len(text), len(text) - len(kept), spans, check, kept))
             size += len(kept)
-            if size >= 16 << 20:
+            if size >= 4 << 20:
                 yield rows_out()
                 held, size = [], 0
         if held:
