@@ -205,8 +205,9 @@ def _neighbours(members: DataFrame, sketches: DataFrame, percent: int) -> DataFr
             sketches = _sketches(group)
             tags = np.frombuffer(b"".join(group.column("tags").to_pylist()), ">i4").reshape(-1, BANDS)
             a, b, more = close_pairs(keys, groups, sketches, sizes, percent, PARTNERS, tags, group.column("own").to_numpy())
-            found = list(zip(groups[a].tolist(), groups[b].tolist()))
             crowded = set(keys[a[more]].tolist())
+            once = ~np.isin(keys[a], keys[a[more]])  # crowded buckets give one link for each group they join
+            found = list(set(zip(groups[a[once]].tolist(), groups[b[once]].tolist())))
             for tile in _tiles(keys) if crowded else ():
                 if keys[tile.start] in crowded:
                     found += links_between(groups[tile], partial(_similar_sketches, sketches[tile], sizes[tile], percent))
