@@ -13,7 +13,8 @@ looks evenly at all earlier words of the text, however far back, and copies one.
 As a baseline, words are also scored by their counts alone.
 
 Texts are scored in blocks as numbers of their block's words, so that each task
-needs the counts and subwords of those words only.
+needs the counts and subwords of those words only.  The subword ids of the texts
+to learn from are stored with the blocks, so learning encodes nothing again.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -44,8 +46,11 @@ LEAN = 300
 COPY = 0.15
 # Bytes of text per block that is scored at a time.
 BLOCK_BYTES = 16 << 20
+# ``ids`` are the subword ids of a word, or of a text to learn from.
 CODED_FIELDS = pa.schema([("block", pa.int64()), ("word", pa.string()), ("at", pa.int32()), ("n", pa.int64()),
-                          ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary())])
+                          ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary()), ("ids", pa.binary())])
+# Pieces in which what the tasks have learned is added up.
+SUM_PARTS = 16
 
 
 def windows(ids: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,9 +87,19 @@ def outer_sum(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def sums_by_number(numbers: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Sum the ``rows`` of each number below ``size``."""
-    width = rows.shape[-1]
-    places = numbers.reshape(-1, 1) * width + np.arange(width)
-    return np.bincount(places.ravel(), rows.ravel(), size * width).reshape(size, width)
+    sums = np.zeros((size, rows.shape[-1]), rows.dtype)
+    used, own = sums_of_used(numbers, rows, size)
+    sums[used] = own
+    return sums
+
+
+def sums_of_used(numbers: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``numbers``, all below ``size``, and the sum of the ``rows`` of each."""
+    numbers = numbers.ravel().astype(np.min_scalar_type(size))  # short numbers are sorted digit by digit
+    order = np.argsort(numbers, kind="stable")
+    numbers = numbers[order]
+    starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1])[:len(numbers)])
+    return numbers[starts], np.add.reduceat(rows.reshape(-1, rows.shape[-1])[order], starts, axis=0)
 
 
 @dataclass
@@ -124,16 +139,20 @@ class AttentionModel:
     def forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         w, pad = self.weights, len(self.mixed)
         x = w["embed"][inputs]
-        last = x[:, WINDOW - STEP:]
-        q, k, v = project(last, w["query"]), project(x, w["key"]), project(x, w["value"])
-        scores = q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5)
+        across, last = x.transpose(0, 2, 1).copy(), x[:, WINDOW - STEP:].copy()
+        # Queries are put in terms of the embeddings, and values are taken of their mean: keys and values of
+        # every position are never needed.
+        match = w["query"] @ w["key"].T / np.float32(WIDTH ** 0.5)
+        q = project(last, match)
+        scores = q @ across
         place = np.arange(WINDOW - STEP, WINDOW)[:, None] - np.arange(WINDOW)
         scores += np.where(place < 0, np.float32(-1e9), w["distance"][np.maximum(place, 0)])
         scores -= np.float32(1e6) * (inputs == pad)[:, None]
         attention = softmax(scores)
-        hidden = last + attention @ v
-        return {"x": x, "q": q, "k": k, "v": v, "place": place, "attention": attention, "hidden": hidden,
-                "shares": softmax(project(hidden, w["mix"]) + w["bias"])}
+        mean = attention @ x
+        hidden = last + project(mean, w["value"])
+        return {"x": x, "across": across, "last": last, "match": match, "q": q, "place": place, "attention": attention,
+                "mean": mean, "hidden": hidden, "shares": softmax(project(hidden, w["mix"]) + w["bias"])}
 
     def scorer(self) -> Scorer:
         """For scoring only: each id's projections, multiplied out once."""
@@ -160,31 +179,33 @@ class Fitting:
         f = model.forward(x_ids)
         explained = f["shares"] * model.mixed[y]
         explained /= project(explained, np.ones((MIXTURES, 1), explained.dtype))
-        real = (y >= 0)[..., None]
-        aims, aim = np.unique(y[y >= 0], return_inverse=True)
-        self.seen[aims] += sums_by_number(aim, explained[y >= 0], len(aims))
-        d_mix = (f["shares"] - explained) * real / np.float32(len(y))
+        real = y >= 0
+        if real.any():
+            aims, sums = sums_of_used(y[real], explained[real], len(self.seen))
+            self.seen[aims] += sums
+        d_mix = (f["shares"] - explained) * (real[..., None] / np.float32(len(y)))
         d_hidden = project(d_mix, weights["mix"].T)
+        d_mean = project(d_hidden, weights["value"].T)
         a = f["attention"]
-        d_a = d_hidden @ f["v"].transpose(0, 2, 1)
-        d_scores = a * (d_a - (a * d_a).sum(-1, keepdims=True))
-        d_q = d_scores @ f["k"] / np.float32(WIDTH ** 0.5)
-        d_k = d_scores.transpose(0, 2, 1) @ f["q"] / np.float32(WIDTH ** 0.5)
-        d_v = a.transpose(0, 2, 1) @ d_hidden
-        d_x = project(d_k, weights["key"].T) + project(d_v, weights["value"].T)
-        d_x[:, WINDOW - STEP:] += d_hidden + project(d_q, weights["query"].T)
-        last = f["x"][:, WINDOW - STEP:]
-        used, at = np.unique(x_ids, return_inverse=True)
-        d_embed = sums_by_number(at, d_x, len(used)).astype(np.float32)
-        slopes = {"embed": d_embed, "query": outer_sum(last, d_q), "key": outer_sum(f["x"], d_k), "value": outer_sum(f["x"], d_v),
+        d_a = d_mean @ f["across"]
+        d_scores = a * (d_a - np.einsum("nst,nst->ns", a, d_a)[..., None])
+        d_q = d_scores @ f["x"]
+        d_x = a.transpose(0, 2, 1) @ d_mean
+        d_x += d_scores.transpose(0, 2, 1) @ f["q"]
+        d_x[:, WINDOW - STEP:] += d_hidden + project(d_q, f["match"].T)
+        used, d_embed = sums_of_used(x_ids, d_x, len(self.seen) + 1)
+        d_match = outer_sum(f["last"], d_q) / np.float32(WIDTH ** 0.5)
+        slopes = {"embed": d_embed, "query": d_match @ weights["key"], "key": d_match.T @ weights["query"],
+                  "value": outer_sum(f["mean"], d_hidden),
                   "distance": np.bincount(np.maximum(f["place"], 0).ravel(), d_scores.sum(0).ravel(), WINDOW),
                   "mix": outer_sum(f["hidden"], d_mix), "bias": d_mix.sum((0, 1))}
         rate = self.rate * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
         for k, slope in slopes.items():
             own = used if k == "embed" else slice(None)  # of the embeddings, only those in the batch move
-            first[k][own] += 0.1 * (slope - first[k][own])
-            second[k][own] += 0.01 * (slope ** 2 - second[k][own])
-            weights[k][own] -= (rate * first[k][own] / (np.sqrt(second[k][own]) + 1e-8)).astype(np.float32)
+            mean, square = first[k][own], second[k][own]
+            first[k][own] = mean = mean + np.float32(0.1) * (slope - mean)
+            second[k][own] = square = square + np.float32(0.01) * (slope ** 2 - square)
+            weights[k][own] -= (np.float32(rate) * mean / (np.sqrt(square) + np.float32(1e-8))).astype(np.float32)
 
 
 def overall_shares(corpus: np.ndarray) -> np.ndarray:
@@ -225,43 +246,69 @@ def train(texts: list[np.ndarray], corpus: np.ndarray, steps: int = 1200, batch:
 
 def fit_to_all(model: AttentionModel, texts: DataFrame, tokenizer_json: str, corpus: np.ndarray,
                rounds: int = 1, batch: int = 1024) -> AttentionModel:
-    """Go on fitting ``model`` to every row of ``texts`` (text as UTF-8 bytes), ``rounds`` times.
+    """Go on fitting ``model`` to every row of ``texts`` (text as UTF-8 bytes), ``rounds`` times."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(tokenizer_json)
+        for rows in batches:
+            ids = [b"".join(encoder[w] for w in _words(t)) for t in rows.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"ids": pa.array(ids, pa.binary())})
+
+    return fit_to_ids(model, texts.select("text").mapInArrow(encode, "ids binary"), corpus, rounds, batch)
+
+
+def fit_to_ids(model: AttentionModel, texts: DataFrame, corpus: np.ndarray, rounds: int = 1,
+               batch: int = 1024) -> AttentionModel:
+    """Go on fitting ``model`` to every row of ``texts`` (``ids``: packed subword ids), ``rounds`` times.
 
-    Each task passes over its own texts, starting from the same model.  The
-    weights are then averaged by the number of windows, and the tokens that each
-    distribution explains are summed; both have a fixed size and are added up in
-    a tree of tasks.
+    Each task passes over its own texts, starting from the same model.  What the
+    weights have moved is then averaged by the number of windows, and the tokens
+    that each distribution explains are summed; tasks add up a piece of the model each.
     """
     size, end = len(corpus), np.array([len(corpus) - 1], "<u4").tobytes()
     lean = overall_shares(corpus)[:, None] * np.float32(LEAN)
+    fields = "part int, n long, sums binary"
     for _ in range(rounds):
         sent = texts.sparkSession.sparkContext.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            encoder, rng, n = shared_encoder(tokenizer_json), np.random.default_rng(42), 0
-            own = AttentionModel({k: v.copy() for k, v in sent.value.weights.items()}, sent.value.mixed)
+            start, rng, n = sent.value, np.random.default_rng(42), 0
+            own = AttentionModel({k: v.copy() for k, v in start.weights.items()}, start.mixed)
             fitting = Fitting(own, np.zeros((size, MIXTURES)), rate=0.002)
             for rows in batches:
                 for i in range(0, rows.num_rows, 200):
-                    coded = (np.frombuffer(end + b"".join(encoder[w] for w in _words(t)) + end, "<u4").astype(np.int64)
-                             for t in rows.column("text")[i:i + 200].to_pylist())
+                    coded = (np.frombuffer(end + t + end, "<u4").astype(np.int64)
+                             for t in rows.column("ids")[i:i + 200].to_pylist())
                     inputs, targets = (np.concatenate(c) for c in zip(*(windows(t, size) for t in coded)))
                     order = rng.permutation(len(inputs))
                     for j in range(0, len(order), batch):
                         fitting.step(inputs[order[j:j + batch]], targets[order[j:j + batch]])
                     n += len(inputs)
-            sums = np.concatenate([[n], *(own.weights[k].ravel() * float(n) for k in sorted(own.weights)),
-                                   fitting.seen.ravel()])
-            yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
-
-        sums = (texts.select("text").mapInArrow(learn, "sums binary").rdd
-                .map(lambda r: np.frombuffer(bytes(r.sums))).treeReduce(np.add))
-        if not sums[0]:
+            if n:
+                moved = [(own.weights[k] - start.weights[k]).ravel() * np.float32(n) for k in sorted(own.weights)]
+                pieces = np.array_split(np.concatenate([*moved, fitting.seen.ravel().astype(np.float32)]), SUM_PARTS)
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(range(SUM_PARTS), pa.int32()), "n": pa.array([n] * SUM_PARTS, pa.int64()),
+                    "sums": pa.array([p.tobytes() for p in pieces], pa.binary())})
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n, sums = defaultdict(int), defaultdict(float)
+            for rows in batches:
+                for part, more, piece in zip(*(rows.column(c) for c in ("part", "n", "sums"))):
+                    n[part.as_py()] += more.as_py()
+                    sums[part.as_py()] += np.frombuffer(piece.as_buffer(), np.float32).astype(np.float64)
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(list(n), pa.int32()), "n": pa.array(list(n.values()), pa.int64()),
+                "sums": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+
+        parts = sorted(texts.select("ids").mapInArrow(learn, fields).repartition(SUM_PARTS, "part")
+                       .mapInArrow(add, fields).collect())
+        if not parts:
             return model
-        at, weights = 1, {}
+        sums = np.concatenate([np.frombuffer(p.sums) for p in parts])
+        at, weights = 0, {}
         for k in sorted(model.weights):
             old = model.weights[k]
-            weights[k] = (sums[at:at + old.size] / sums[0]).astype(np.float32).reshape(old.shape)
+            weights[k] = (old + sums[at:at + old.size].reshape(old.shape) / parts[0].n).astype(np.float32)
             at += old.size
         seen = sums[at:].reshape(size, MIXTURES) + lean
         model = AttentionModel(weights, (seen / seen.sum(0)).astype(np.float32))
@@ -340,32 +387,47 @@ def with_copies(texts: list[np.ndarray], scores: np.ndarray) -> np.ndarray:
     return np.where(before > 0, high + np.log10(10 ** (copied - high) + 10 ** (kept - high)), scores)
 
 
-def code_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: a row per word with its number and training count, and a row per text with its word numbers."""
-    block, held, size = TaskContext.get().partitionId() << 32, [], 0
+def code_texts(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: a row per word with its number, training count and ids, and a row per text with its word numbers."""
+    encoder, block, size = shared_encoder(tokenizer_json), TaskContext.get().partitionId() << 32, 0
+    numbers: dict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    held: list[tuple[int, bool, np.ndarray]] = []
+
+    def rows(**columns) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        columns["block"] = np.full(n, block)
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(n, f.type)
+                                           for f in CODED_FIELDS], schema=CODED_FIELDS)
 
     def coded() -> Iterator[pa.RecordBatch]:
-        numbers: dict[bytes, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        codes = [np.array([*map(numbers.__getitem__, text.lower().split())], "<i4") for _, text, _ in held]
-        learned = [c for c, (_, _, out) in zip(codes, held) if not out]
-        counts = np.bincount(np.concatenate(learned), minlength=len(numbers)) if learned else np.zeros(len(numbers))
-        docs, _, outs = zip(*held)
-        for columns in ({"word": [w.decode() for w in numbers], "at": np.arange(len(numbers)), "n": counts},
-                        {"doc_id": docs, "held_out": outs, "codes": [c.tobytes() for c in codes]}):
-            rows = len(next(iter(columns.values())))
-            columns["block"] = np.full(rows, block)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(rows, f.type)
-                for f in CODED_FIELDS], schema=CODED_FIELDS)
+        counts = np.zeros(len(numbers), np.int64)
+        for _, out, codes in held:
+            if not out:
+                own, n = np.unique(codes, return_counts=True)
+                counts[own] += n
+        packed: list[bytes] = []
+        waiting = iter(numbers)
+        while words := [w.decode() for w in islice(waiting, 50_000)]:
+            at = np.arange(len(packed), len(packed) + len(words))
+            packed += [encoder[w] for w in words]
+            yield rows(word=words, at=at, n=counts[at], ids=packed[at[0]:])
+        table = WordTable.of(counts, packed)
+        for i in range(0, len(held), 500):
+            docs, outs, codes = zip(*held[i:i + 500])
+            yield rows(doc_id=docs, held_out=outs, codes=[c.tobytes() for c in codes],
+                       ids=[None if out else table.spell(c).astype("<u4").tobytes() for out, c in zip(outs, codes)])
 
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "held_out"))):
-            held.append(row)
-            size += len(row[1])
-            if size >= BLOCK_BYTES:
-                yield from coded()
-                block, held, size = block + 1, [], 0
+        for i in range(0, batch.num_rows, 200):
+            for doc, text, out in zip(*(batch.column(c)[i:i + 200].to_pylist() for c in ("doc_id", "text", "held_out"))):
+                held.append((doc, out, np.array([*map(numbers.__getitem__, text.lower().split())], "<i4")))
+                size += len(text)
+                if size >= BLOCK_BYTES:
+                    yield from coded()
+                    numbers.clear()
+                    held.clear()
+                    block, size = block + 1, 0
     if held:
         yield from coded()
 
@@ -395,20 +457,16 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
     closing = np.array([end], "<u4").tobytes()
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), held_out.alias("held_out"))
 
-    def with_ids(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(tokenizer_json)
-        for frame in frames:
-            yield frame.assign(ids=[encoder[w] for w in frame.word])
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return code_texts(batches, tokenizer_json)
 
     folder = work_dir(spark, "word-counts")
     schema = from_arrow_schema(CODED_FIELDS)
-    texts.mapInArrow(code_texts, schema).write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    texts.mapInArrow(code, schema).write.option("compression", "zstd").parquet(f"{folder}/blocks")
     in_blocks, coded_texts = (spark.read.schema(schema).parquet(f"{folder}/blocks").where(f"{c} IS NOT NULL")
                               for c in ("word", "codes"))
     ends = coded_texts.where("NOT held_out").count()
-    # Each word is encoded once, however many blocks have it.
-    (in_blocks.groupBy("word").agg(F.sum("n").alias("n"))
-     .mapInPandas(with_ids, "word string, n long, ids binary").write.parquet(f"{folder}/words"))
+    in_blocks.groupBy("word").agg(F.sum("n").alias("n"), F.first("ids").alias("ids")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     known = words.where("n > 0")
     sums = known.agg(F.sum("n").alias("n"), F.count("n").alias("v")).first()
@@ -443,7 +501,7 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
     model = train([np.frombuffer(closing + b"".join(encoder[w] for w in _words(bytes(r.text))) + closing, "<u4")
                    .astype(np.int64) for r in sample.collect()], corpus)
     if ends:
-        model = fit_to_all(model, texts.where(~F.col("held_out")), tokenizer_json, corpus)
+        model = fit_to_ids(model, coded_texts.where("NOT held_out"), corpus)
     sent = spark.sparkContext.broadcast((model.scorer(), begun, kinds, by_size))
     scale = np.log10(train_tokens + distinct + 1)
 

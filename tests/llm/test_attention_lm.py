@@ -2,14 +2,18 @@
 
 import itertools
 import math
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lograft.llm.attention_lm import (COPY, STEP, WINDOW, WordTable, fit_to_all, outer_sum, score_texts, sums_by_number, train, windows,
+from lograft.llm import attention_lm
+from lograft.llm.attention_lm import (COPY, STEP, WINDOW, WordTable, code_texts, fit_to_all, outer_sum, score_texts, sums_by_number, train, windows,
                                       with_copies, word_scores)
 from lograft.llm.tokens import shared_encoder, tokenizer_file
 
@@ -111,3 +115,25 @@ def test_slopes_of_repeated_ids_are_summed():
     np.add.at(want, numbers, rows)
     assert np.allclose(sums_by_number(numbers, rows, 5), want, atol=1e-5)
     assert np.allclose(outer_sum(rows, rows), np.einsum("nsi,nsj->ij", rows, rows), atol=1e-5)
+
+
+def test_texts_are_not_held_while_their_block_fills(monkeypatch):
+    monkeypatch.setattr(attention_lm, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    shared_encoder(tokenizer)
+    text = b"the cat sat " + b" " * 12_000  # made up: far more bytes than words
+
+    def batches():
+        for i in range(20):
+            yield pa.RecordBatch.from_pydict({"doc_id": range(i * 50, i * 50 + 50), "text": [text] * 50, "held_out": [i == 0] * 50})
+
+    tracemalloc.start()
+    rows = [r for b in code_texts(batches(), tokenizer) for r in b.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    words, texts = ([r for r in rows if r[c] is not None] for c in ("word", "codes"))
+    assert {r["word"]: r["n"] for r in words} == dict.fromkeys(("the", "cat", "sat"), 950)
+    spelled = b"".join(r["ids"] for r in words)
+    assert [r["ids"] for r in texts] == [None] * 50 + [spelled] * 950
+    assert peak < 6_000_000  # of 12 MB of text
