@@ -71,13 +71,28 @@ class MergedTable:
         ids = fresh.select(F.col(batch_id).cast("string").alias("batch_id")).distinct()
         if ids.limit(1).count() == 0:
             return
+        self._add(fresh, done.unionByName(ids).distinct())
+
+    def merge_batch(self, batch: DataFrame, batch_id: str) -> None:
+        """Merge all rows of ``batch`` under one id, computing them once.
+
+        The rows of a micro-batch update the state of its stream whenever they
+        are computed.  If the id is in the ledger, they are computed for that alone.
+        """
+        done = self.ledger()
+        if done.filter(F.col("batch_id") == batch_id).limit(1).count():
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        self._add(batch, done.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id string")))
+
+    def _add(self, rows: DataFrame, ledger: DataFrame) -> None:
         combine = [_AGGS[how](c).alias(c) for c, how in self.values.items()]
-        incoming = fresh.groupBy(*self.keys).agg(*combine)
+        incoming = rows.groupBy(*self.keys).agg(*combine)
         merged = self.table().unionByName(incoming.select(*self.schema.fieldNames())).groupBy(*self.keys).agg(*combine)
         version = (self._versions() or [0])[-1] + 1
         target = self._path(version)
         merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{target}/table")
-        done.unionByName(ids).distinct().write.mode("overwrite").parquet(f"{target}/ledger")
+        ledger.write.mode("overwrite").parquet(f"{target}/ledger")
         fs, _, jvm = _fs(self.spark, target)
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{_MARKER}")).close()
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +37,7 @@ def running_totals(spark, root: str, keys: list[str], value: str, key_types: dic
 def merge_updates(table: MergedTable) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink merging update-mode rows into ``table`` once per batch."""
     def sink(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch.withColumn("_batch", F.lit(str(epoch))), "_batch")
+        table.merge_batch(batch, str(epoch))
     return sink
 
 

@@ -12,6 +12,8 @@ from lograft.operators import words
 from lograft.operators.upserts import WordTotals
 from lograft.plans import word_files
 from lograft.sources.csv_words import parse_word_records
+from lograft.streaming.common import merge_updates
+from lograft.streaming.word_counts import count_table
 
 
 def _parse(spark, records):
@@ -97,3 +99,19 @@ def test_few_words_are_expanded_by_many_tasks(spark):
     counts = spark.createDataFrame([(f"w{i}", 50) for i in range(40)], "word string, count long")
     sizes = words.changelog(counts).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 1 and sum(r["count"] for r in sizes) == 40 * 99
+
+
+def test_a_micro_batch_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def noted(word):
+        computed.add(1)
+        return word is not None
+
+    counts = spark.createDataFrame([("a", 1), ("b", 2)], "word string, count long").where(noted("word"))
+    table = count_table(spark, str(tmp_path / "totals"))
+    for times in (1, 2):  # a retried batch only brings the stream's state up to date
+        merge_updates(table)(counts, 0)
+        assert computed.value == 2 * times
+        assert sorted(map(tuple, table.table().collect())) == [("a", 1), ("b", 2)]
