@@ -25,7 +25,7 @@ from lograft.operators.hot_leaves import mine_hot_leaves, mine_with_states
 from lograft.operators.joins import broadcast_if_small
 from lograft.operators.mining import WILDCARD, MinerConfig, group_codes
 from lograft.operators.upserts import _MARKER, _fs
-from lograft.session import materialize
+from lograft.session import materialize, work_dir
 from lograft.streaming.common import start
 
 
@@ -89,7 +89,10 @@ def mine_micro_batch(batch: DataFrame, store: MinerStore, seq: str, message: str
     staged = (batch.withColumn("_toks", tokens(F.coalesce(F.col(message), F.lit(""))))
               .withColumn("n_tokens", F.size("_toks").cast("int"))
               .withColumn("_first", F.get(F.col("_toks"), 0)).drop("_toks"))
-    staged = materialize(staged)
+    # Stored by column: routes and leaf sizes are found without reading the messages again.
+    folder = work_dir(store.spark, "micro-batch")
+    staged.write.parquet(folder)
+    staged = store.spark.read.schema(staged.schema).parquet(folder)
     old_routes = store.routes()
     eligible = (F.col("n_tokens") > 0) & ~F.col("_first").rlike("[0-9]") & (F.col("_first") != WILDCARD)
     seen = (staged.filter(eligible).groupBy(*keys, "_first").agg(F.min(seq).alias("_first_seq"))
@@ -110,7 +113,7 @@ def mine_micro_batch(batch: DataFrame, store: MinerStore, seq: str, message: str
     touched = routed.select(*leaf).distinct()
     start_states = old.join(touched, leaf, "left_semi")
     carry = [c for c in carry if c not in (seq, message, *group)]
-    rows = materialize(routed.select(*leaf, seq, message, *carry))
+    rows = routed.select(*leaf, seq, message, *carry)
     sizes = rows.groupBy(*leaf).agg(F.count(F.lit(1)).alias("_n"))
     total = sizes.agg(F.sum("_n")).first()[0] or 0
     bound = max(config.hot_leaf_min_lines, total // max(num_partitions, 1))

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lograft.operators import topics as t
+from lograft.operators.mining import MinerConfig
 from lograft.plans import masked, streams, topics, word_files
 from lograft.sinks import rolling_text
 from lograft.sinks.topics import write_topic
 from lograft.streaming import mining as mining_stream
-from lograft.streaming import topic_streams, word_counts
+from lograft.streaming import mining_batches, topic_streams, word_counts
 from lograft.streaming.common import start
 
 from tests.brute import mine, strip_header
@@ -318,3 +319,14 @@ def test_publishing_miner_goes_on_after_a_restart(spark, sf001, scratch):
     # A cluster founded before the restart keeps growing after it.
     sizes = got.groupBy("cluster_key").agg(F.max("cluster_size").alias("largest"), F.count("*").alias("n"))
     assert sizes.where("largest <> n").count() == 0 and got.where("change_type = 'none'").count() > 0
+
+
+def test_messages_of_a_micro_batch_are_stored_by_column(spark, tmp_path, monkeypatch):
+    cut = []
+    monkeypatch.setattr(mining_batches, "materialize", lambda df: cut.append(df.columns) or df.localCheckpoint())
+    batch = spark.createDataFrame([(i, f"took {i} ms", "web") for i in range(9)], "seq long, message string, service string")
+    store = mining_batches.MinerStore(spark, str(tmp_path / "model"))
+    lines, _, clusters = mining_batches.mine_micro_batch(batch, store, "seq", "message", ["service"], MinerConfig(), 2)
+    assert [r.cluster_size for r in lines.orderBy("seq").collect()] == list(range(1, 10))
+    assert [r._tpl for r in clusters.collect()] == [["took", "<*>", "ms"]]
+    assert cut and not any("message" in columns for columns in cut)
