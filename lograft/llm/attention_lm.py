@@ -22,11 +22,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,12 @@ BLOCK_BYTES = 16 << 20
 # ``ids`` are the subword ids of a word, or of a text to learn from.
 CODED_FIELDS = pa.schema([("block", pa.int64()), ("word", pa.string()), ("at", pa.int32()), ("n", pa.int64()),
                           ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary()), ("ids", pa.binary())])
+# As stored, a row has one of these: packed ``words`` of one ``part`` of all words, all words of the block ``spelled``,
+# packed ``texts`` as word numbers, or the ``ids`` of a text to learn from.
+STORED_FIELDS = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("words", pa.binary()), ("spelled", pa.binary()),
+                           ("texts", pa.binary()), ("ids", pa.binary())])
+# Parts into which words are dealt to be counted over all blocks, each in the memory of a task.
+WORD_PARTS = 512
 # Pieces in which what the tasks have learned is added up.
 SUM_PARTS = 16
 
@@ -325,9 +331,14 @@ class WordTable:
     ids: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray, packed: list[bytes]) -> WordTable:
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return cls(counts, sizes, np.cumsum(sizes) - sizes, np.frombuffer(b"".join(packed), "<u4").astype(np.int64))
+    def of(cls, counts: np.ndarray, packed: list[bytes] | pa.Array) -> WordTable:
+        packed = packed if isinstance(packed, pa.Array) else pa.array(packed, pa.binary())
+        if not len(packed):
+            return cls(counts, *np.zeros((3, 0), np.int64))
+        _, offsets, data = packed.buffers()
+        bounds = np.frombuffer(offsets, "<i4")[packed.offset:packed.offset + len(packed) + 1].astype(np.int64)
+        ids = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]].view("<u4").astype(np.int64)
+        return cls(counts, np.diff(bounds) // 4, (bounds[:-1] - bounds[0]) // 4, ids)
 
     def spell(self, words: np.ndarray) -> np.ndarray:
         """The subword ids of a sequence of words."""
@@ -387,51 +398,129 @@ def with_copies(texts: list[np.ndarray], scores: np.ndarray) -> np.ndarray:
     return np.where(before > 0, high + np.log10(10 ** (copied - high) + 10 ** (kept - high)), scores)
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut ``batch`` into slices of about a megabyte of text."""
+    piece = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64) >> 20
+    starts = [*np.flatnonzero(np.diff(piece, prepend=-1)), batch.num_rows]
+    for start, stop in zip(starts, starts[1:]):
+        yield batch.slice(start, stop - start)
+
+
+def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two of ``bounds``."""
+    offsets = ((bounds - bounds[0]) * values.itemsize).astype("<i4")
+    data = np.ascontiguousarray(values[bounds[0]:bounds[-1]])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def code_texts(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: a row per word with its number, training count and ids, and a row per text with its word numbers."""
+    """Blocks of texts: a row per word with its number, training count and ids, and a row per text with its word numbers.
+
+    Each block is one batch of words, followed by batches of texts.
+    """
     encoder, block, size = shared_encoder(tokenizer_json), TaskContext.get().partitionId() << 32, 0
-    numbers: dict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    held: list[tuple[int, bool, np.ndarray]] = []
-
-    def rows(**columns) -> pa.RecordBatch:
-        n = len(next(iter(columns.values())))
-        columns["block"] = np.full(n, block)
-        return pa.RecordBatch.from_arrays([pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(n, f.type)
+    held: list[tuple[pa.Array, pa.Array, np.ndarray, pa.Array]] = []
+
+    def rows(length: int, **columns) -> pa.RecordBatch:
+        columns["block"] = np.full(length, block)
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(length, f.type)
                                            for f in CODED_FIELDS], schema=CODED_FIELDS)
 
     def coded() -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(numbers), np.int64)
-        for _, out, codes in held:
-            if not out:
-                own, n = np.unique(codes, return_counts=True)
-                counts[own] += n
-        packed: list[bytes] = []
-        waiting = iter(numbers)
-        while words := [w.decode() for w in islice(waiting, 50_000)]:
-            at = np.arange(len(packed), len(packed) + len(words))
-            packed += [encoder[w] for w in words]
-            yield rows(word=words, at=at, n=counts[at], ids=packed[at[0]:])
-        table = WordTable.of(counts, packed)
-        for i in range(0, len(held), 500):
-            docs, outs, codes = zip(*held[i:i + 500])
-            yield rows(doc_id=docs, held_out=outs, codes=[c.tobytes() for c in codes],
-                       ids=[None if out else table.spell(c).astype("<u4").tobytes() for out, c in zip(outs, codes)])
+        docs, outs, lengths, words = zip(*held)
+        docs, outs, lengths = pa.concat_arrays(docs), pa.concat_arrays(outs), np.concatenate(lengths)
+        numbered = pa.concat_arrays(words).dictionary_encode()
+        codes, words = numbered.indices.to_numpy().astype("<i4"), numbered.dictionary
+        learned = np.repeat(~outs.to_numpy(zero_copy_only=False), lengths)
+        counts = np.bincount(codes[learned], minlength=len(words))
+        packed = pa.array([encoder[w] for w in words.to_numpy(zero_copy_only=False)], pa.binary())
+        yield rows(len(words), word=words, at=np.arange(len(words)), n=counts, ids=packed)
+        table, bounds = WordTable.of(counts, packed), np.append(0, np.cumsum(lengths))
+        for i in range(0, len(docs), 500):
+            own = bounds[i:i + 501]
+            part = codes[own[0]:own[-1]]
+            upto = np.append(0, np.cumsum(table.sizes[part]))
+            ids = cut_bytes(table.spell(part).astype("<u4"), upto[own - own[0]])
+            out = outs[i:i + 500]
+            yield rows(len(out), doc_id=docs[i:i + 500], held_out=out, codes=cut_bytes(codes, own),
+                       ids=pc.if_else(out, pa.scalar(None, pa.binary()), ids))
 
     for batch in batches:
-        for i in range(0, batch.num_rows, 200):
-            for doc, text, out in zip(*(batch.column(c)[i:i + 200].to_pylist() for c in ("doc_id", "text", "held_out"))):
-                held.append((doc, out, np.array([*map(numbers.__getitem__, text.lower().split())], "<i4")))
-                size += len(text)
-                if size >= BLOCK_BYTES:
-                    yield from coded()
-                    numbers.clear()
-                    held.clear()
-                    block, size = block + 1, 0
+        for texts in text_slices(batch):
+            parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.column("text").cast(pa.string())))
+            words = parts.flatten()
+            real = pc.not_equal(words, "")
+            lengths = np.bincount(pc.list_parent_indices(parts).filter(real).to_numpy(), minlength=len(parts))
+            held.append((texts.column("doc_id"), texts.column("held_out"), lengths, words.filter(real)))
+            size += pc.sum(pc.binary_length(texts.column("text"))).as_py()
+            if size >= BLOCK_BYTES:
+                yield from coded()
+                held.clear()
+                block, size = block + 1, 0
     if held:
         yield from coded()
 
 
+def packed_rows(**columns) -> bytes:
+    """Rows as one compressed value, so that Spark moves many words at a time."""
+    rows, sink = pa.RecordBatch.from_pydict(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked_rows(value: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+
+
+def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``code_texts`` as they are stored: many words or texts in a row, and the ids to learn from."""
+    for rows in batches:
+        if not rows.num_rows:
+            continue
+        columns = {}
+        if rows.column("codes").null_count:
+            words, n, ids = (rows.column(c) for c in ("word", "n", "ids"))
+            part = np.fromiter(map(crc32, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64, len(words)) % WORD_PARTS
+            order = np.argsort(part, kind="stable")
+            table = WordTable.of(n.to_numpy(), ids)
+            first = np.append(table.ids, 0)[table.starts]  # of no use for words without ids
+            used, starts = np.unique(part[order], return_index=True)
+            dealt = np.split(order, starts[1:])
+            columns["part"] = [None, *used]
+            columns["words"] = [None, *(packed_rows(
+                word=words.take(pa.array(own)), step=np.diff(own, prepend=0).astype(np.int32), n=table.counts[own],
+                first=first[own].astype(np.int32), size=table.sizes[own].astype(np.int32)) for own in dealt)]
+            columns["spelled"] = [packed_rows(n=n, ids=ids), *[None] * len(dealt)]
+        else:
+            ids = rows.column("ids").drop_null()
+            columns["texts"] = [packed_rows(**{c: rows.column(c) for c in ("doc_id", "held_out", "codes")}), *[None] * len(ids)]
+            columns["ids"] = pa.concat_arrays([pa.nulls(1, pa.binary()), ids])
+        size = len(next(iter(columns.values())))
+        columns["block"] = [rows.column("block")[0].as_py()] * size
+        yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+                                          for f in STORED_FIELDS], schema=STORED_FIELDS)
+
+
+def count_words(rows: pa.Table) -> pa.Table:
+    """Training counts, over all blocks, of one part of all words: a row for each block.
+
+    A row without a block has the different training words.
+    """
+    found = [unpacked_rows(w) for w in rows["words"]]
+    word, step, n, first, size = (pa.concat_arrays([f.column(c) for f in found]) for c in ("word", "step", "n", "first", "size"))
+    numbered = word.dictionary_encode()
+    numbers = numbered.indices.to_numpy()
+    sums = np.bincount(numbers, n.to_numpy()).astype(np.int64)
+    place = np.empty(len(sums), np.int64)
+    place[numbers] = np.arange(len(numbers))  # any of a word's places will do
+    known = place[sums > 0]
+    totals, ends = sums[numbers], np.cumsum([len(f) for f in found])
+    counted = [packed_rows(first=first.to_numpy()[known], size=size.to_numpy()[known], n=totals[known]),
+               *(packed_rows(step=step[e - len(f):e], n=totals[e - len(f):e]) for e, f in zip(ends, found))]
+    return pa.table({"block": pa.array([None, *rows["block"].to_pylist()], pa.int64()), "counts": pa.array(counted, pa.binary())})
+
+
 def _words(text: bytes) -> list[str]:
     """Words between ASCII white space, A-Z in lower case."""
     return [w.decode() for w in text.lower().split()]
@@ -458,42 +547,52 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), held_out.alias("held_out"))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return code_texts(batches, tokenizer_json)
+        return pack_blocks(code_texts(batches, tokenizer_json))
 
     folder = work_dir(spark, "word-counts")
-    schema = from_arrow_schema(CODED_FIELDS)
+    schema = from_arrow_schema(STORED_FIELDS)
     texts.mapInArrow(code, schema).write.option("compression", "zstd").parquet(f"{folder}/blocks")
-    in_blocks, coded_texts = (spark.read.schema(schema).parquet(f"{folder}/blocks").where(f"{c} IS NOT NULL")
-                              for c in ("word", "codes"))
-    ends = coded_texts.where("NOT held_out").count()
-    in_blocks.groupBy("word").agg(F.sum("n").alias("n"), F.first("ids").alias("ids")).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    known = words.where("n > 0")
-    sums = known.agg(F.sum("n").alias("n"), F.count("n").alias("v")).first()
-    train_tokens, distinct = (sums.n or 0) + ends, sums.v + (ends > 0)
-
-    def count_ids(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((3, size))
-        for frame in frames:
-            table, n = WordTable.of(frame.n.to_numpy(), frame.ids.tolist()), frame.n.to_numpy()
-            first = table.ids[table.starts[table.sizes > 0]]
-            counts += [np.bincount(table.ids, np.repeat(n, table.sizes), size),
-                       np.bincount(first, n[table.sizes > 0], size), np.bincount(first, minlength=size)]
-        used = np.flatnonzero(counts[0])
-        yield pd.DataFrame({"id": used, "n": counts[0][used], "begun": counts[1][used], "kinds": counts[2][used]})
-
-    corpus, begun, kinds = np.zeros((3, size))
-    corpus[end], begun[end], kinds[end] = ends, ends, ends > 0
-    by_id = known.select("n", "ids").mapInPandas(count_ids, "id int, n double, begun double, kinds double")
-    for row in by_id.groupBy("id").sum("n", "begun", "kinds").collect():  # one row per id of the vocabulary at most
-        corpus[row.id] += row[1]
-        begun[row.id] += row[2]
-        kinds[row.id] += row[3]
-
-    by_size = np.zeros(65)  # longer words are too rare to count
-    for row in known.groupBy(F.least(F.octet_length("ids") / 4, F.lit(65)).cast("int").alias("size")).count().collect():
-        if 0 < row.size < 65:
-            by_size[row.size] = row["count"]
+    blocks = spark.read.schema(schema).parquet(f"{folder}/blocks")
+    learned = blocks.where("ids IS NOT NULL")
+    ends = learned.count()
+    (blocks.where("words IS NOT NULL").select("part", "block", "words").groupBy("part")
+     .applyInArrow(count_words, "block long, counts binary").write.parquet(f"{folder}/words"))
+    words = spark.read.schema("block long, counts binary").parquet(f"{folder}/words")
+
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size)
+        for rows in batches:
+            for own in map(unpacked_rows, rows.column("spelled")):
+                table = WordTable.of(own["n"].to_numpy(), own["ids"])
+                counts += np.bincount(table.ids, np.repeat(table.counts, table.sizes), size)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"id": pa.array(used, pa.int32()), "n": counts[used]})
+
+    def count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # By first id, then by number of ids; longer words are too rare to tell apart.
+        n, kinds = np.zeros((2, size + 66))
+        for rows in batches:
+            for own in map(unpacked_rows, rows.column("counts")):
+                first, sizes, counts = (own[c].to_numpy() for c in ("first", "size", "n"))
+                for key, some in ((first, sizes > 0), (size + np.minimum(sizes, 65), slice(None))):
+                    n += np.bincount(key[some], counts[some], len(n))
+                    kinds += np.bincount(key[some], minlength=len(n))
+        used = np.flatnonzero(kinds)
+        yield pa.RecordBatch.from_pydict({"id": pa.array(used, pa.int32()), "n": n[used], "kinds": kinds[used]})
+
+    # One row per id of the vocabulary at most.
+    corpus, (begun, kinds) = np.zeros(size), np.zeros((2, size + 66))
+    for row in blocks.where("spelled IS NOT NULL").select("spelled").mapInArrow(count_ids, "id int, n double").groupBy("id").sum("n").collect():
+        corpus[row.id] = row[1]
+    for row in words.where("block IS NULL").select("counts").mapInArrow(
+            count_kinds, "id int, n double, kinds double").groupBy("id").sum("n", "kinds").collect():
+        begun[row.id], kinds[row.id] = row[1:]
+    train_tokens, distinct = int(begun[size:].sum()) + ends, int(kinds[size:].sum()) + (ends > 0)
+    by_size = kinds[size:].copy()
+    by_size[[0, 65]] = 0
+    begun, kinds = begun[:size], kinds[:size]
+    for counts, n in ((corpus, ends), (begun, ends), (kinds, ends > 0)):
+        counts[end] += n
 
     share = min(1.0, examples / max(ends, 1))
     sample = texts.where(~F.col("held_out")).where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
@@ -501,17 +600,23 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
     model = train([np.frombuffer(closing + b"".join(encoder[w] for w in _words(bytes(r.text))) + closing, "<u4")
                    .astype(np.int64) for r in sample.collect()], corpus)
     if ends:
-        model = fit_to_ids(model, coded_texts.where("NOT held_out"), corpus)
+        model = fit_to_ids(model, learned, corpus)
     sent = spark.sparkContext.broadcast((model.scorer(), begun, kinds, by_size))
     scale = np.log10(train_tokens + distinct + 1)
 
-    def score(texts: pa.Table, own: pa.Table) -> pa.Table:
+    def score(rows: pa.Table, words: pa.Table) -> pa.Table:
         scorer, begun, kinds, by_size = sent.value
-        own = own.sort_by("at")
-        table = WordTable.of(np.append(own["n"].to_numpy(), ends), [*own["ids"].to_pylist(), closing])
+        # A block of empty texts has no words of its own.
+        ids = pa.concat_arrays([*(unpacked_rows(s)["ids"] for s in rows["spelled"].drop_null()), pa.array([closing], pa.binary())])
+        texts = pa.Table.from_batches(map(unpacked_rows, rows["texts"].drop_null()))
+        counts = np.zeros(len(ids), np.int64)
+        for found in map(unpacked_rows, words["counts"]):
+            counts[np.cumsum(found["step"].to_numpy())] = found["n"].to_numpy()
+        counts[-1] = ends
+        table = WordTable.of(counts, ids)
         parts = []
         for i in range(0, len(texts), 100):
-            found = [np.append(np.frombuffer(c, "<i4"), len(own)) for c in texts["codes"][i:i + 100].to_pylist()]
+            found = [np.append(np.frombuffer(c, "<i4"), len(ids) - 1) for c in texts["codes"][i:i + 100].to_pylist()]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             starts, counts = np.cumsum(sizes) - sizes, table.counts[np.concatenate(found)]
             scores = with_copies(found, word_scores(found, table, scorer, begun, kinds, by_size, train_tokens))
@@ -523,10 +628,8 @@ def score_texts(docs: DataFrame, held_out, tokenizer_path: str, examples: int =
         return pa.table([texts["doc_id"], texts["held_out"], *(pa.array(c).cast(t) for c, t in zip(columns, types))],
                         ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    # A frequent word is in every block; Spark splits such keys of a join.
-    tables = in_blocks.select("block", "at", "word").join(words, "word").select("block", "at", "n", "ids")
-    return coded_texts.select("block", "doc_id", "held_out", "codes").groupBy("block").cogroup(
-        tables.groupBy("block")).applyInArrow(
+    scored = blocks.where("texts IS NOT NULL OR spelled IS NOT NULL").select("block", "texts", "spelled")
+    return scored.groupBy("block").cogroup(words.where("block IS NOT NULL").groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double")
 

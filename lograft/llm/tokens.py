@@ -8,6 +8,7 @@ words go through the ``tokenizers`` library.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 
 import numpy as np
@@ -18,6 +19,15 @@ from pyspark.sql import functions as F
 # Python workers keep these words from task to task; they take about 50 MB.
 CACHED_WORDS = 300_000
 MARKS = (".", ",")
+# Letters of European scripts. The capital sigma is left out: its small form depends on its place.
+LETTERS = "".join(c for c in map(chr, range(0x500)) if c.isalpha() and c.lower().isalpha() and c != "Σ")
+# Byte-level tokenizers write these bytes as other characters, to have a visible one for each.
+BYTE_CHARS = {128 + i: 290 + i for i in range(33)} | {173: 323}
+
+
+def as_bytes(word: str) -> str:
+    """A word without marks, digits or white space as byte-level tokenizers write it."""
+    return word.encode().decode("latin-1").translate(BYTE_CHARS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,11 +50,25 @@ class WordIds(dict):
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), limit
         self.code = {2: "H", 4: "I"}[np.dtype(dtype).itemsize]
         self.lowers = self.tokenizer.normalizer.normalize_str("A") == "a"
+        small = unicodedata.normalize("NFC", LETTERS).lower()
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(small) if self.tokenizer.pre_tokenizer else []
+        self.accents = self.tokenizer.normalizer.normalize_str(LETTERS) == small and [p for p, _ in pieces] == [as_bytes(small)]
         self.marks = {m: self.encode(m) for m in MARKS}
 
+    def letters(self, word: str) -> str | None:
+        """A word of letters only, as the tokenizer's model reads it; None if the tokenizer has to normalise or split it."""
+        if word.isascii():
+            return (word.lower() if self.lowers else word) if word.isalpha() else None
+        if self.accents and "Σ" not in word:
+            small = unicodedata.normalize("NFC", word).lower()
+            if small.isalpha() and max(small) < "\u0500":
+                return as_bytes(small)
+        return None
+
     def encode(self, word: str) -> bytes:
-        if word.isalpha() and word.isascii():  # nothing to normalise or split
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower() if self.lowers else word)]
+        letters = self.letters(word)
+        if letters is not None:
+            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return array(self.code, ids).tobytes()
@@ -52,8 +76,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        # ASCII letters never share a piece with the mark after them, so "word," is "word" and ",".
-        if word[-1:] in self.marks and word[:-1].isascii() and word[:-1].isalpha():
+        # Letters never share a piece with the mark after them, so "word," is "word" and ",".
+        if word[-1:] in self.marks and self.letters(word[:-1]) is not None:
             ids = self[word[:-1]] + self.marks[word[-1]]
         else:
             ids = self.encode(word)

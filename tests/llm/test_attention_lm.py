@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lograft.llm import attention_lm
-from lograft.llm.attention_lm import (COPY, STEP, WINDOW, WordTable, code_texts, fit_to_all, outer_sum, score_texts, sums_by_number, train, windows,
-                                      with_copies, word_scores)
+from lograft.llm.attention_lm import (COPY, STEP, WINDOW, WordTable, code_texts, count_words, fit_to_all, outer_sum, pack_blocks, score_texts,
+                                      sums_by_number, train, unpacked_rows, windows, with_copies, word_scores)
 from lograft.llm.tokens import shared_encoder, tokenizer_file
 
 
@@ -137,3 +137,31 @@ def test_texts_are_not_held_while_their_block_fills(monkeypatch):
     spelled = b"".join(r["ids"] for r in words)
     assert [r["ids"] for r in texts] == [None] * 50 + [spelled] * 950
     assert peak < 6_000_000  # of 12 MB of text
+
+
+def test_stored_words_are_small_and_counted_over_all_blocks(monkeypatch):
+    monkeypatch.setattr(attention_lm, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    monkeypatch.setattr(attention_lm, "BLOCK_BYTES", 1 << 20)
+    monkeypatch.setattr(attention_lm, "WORD_PARTS", 3)
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    # Made-up words, each of three syllables.
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    rng = np.random.default_rng(1)
+    texts = [" ".join("".join(w) for w in rng.choice(syllables, (500, 3))).encode() for _ in range(900)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(900), "text": texts, "held_out": [i % 7 == 0 for i in range(900)]})
+    plain = list(code_texts(iter([batch]), tokenizer))
+    stored = pa.Table.from_batches(pack_blocks(iter(plain)))
+    assert len(set(stored["block"].to_pylist())) > 2
+    packed = sum(len(v) for c in ("words", "texts") for v in stored[c].drop_null().to_pylist())
+    assert packed < 0.6 * sum(rows.column(c).nbytes for rows in plain for c in ("word", "at", "n", "codes"))
+    want = Counter(w for i, t in enumerate(texts) if i % 7 for w in t.split())
+    different = 0
+    for part in range(3):
+        rows = stored.filter(pa.compute.equal(stored["part"], part))
+        counted = count_words(rows)["counts"]
+        different += len(unpacked_rows(counted[0]))
+        for words, counts in zip(rows["words"], counted[1:]):
+            found = zip(unpacked_rows(words)["word"].to_pylist(), unpacked_rows(counts)["n"].to_pylist())
+            assert all(want[w.encode()] == n for w, n in found)
+    assert different == len(want)

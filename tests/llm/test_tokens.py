@@ -29,6 +29,13 @@ def test_words_give_the_ids_of_whole_texts(tokenizer):
         assert found == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_letters_of_all_european_scripts(tokenizer):
+    encoder = WordIds(tokenizer.to_str(), "<u4")
+    for letter in filter(str.isalpha, map(chr, range(0x80, 0x600))):
+        for word in (letter, f"a{letter}e", f"{letter}{letter}.", f"e\u0301{letter},"):
+            assert np.frombuffer(encoder[word], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_files_give_documents_back(spark, tokenizer):
     rows = [(i * 3 % 31, t) for i, t in enumerate(TEXTS)] + [(None, "no id"), (3, TEXTS[0])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
